@@ -364,3 +364,14 @@ f AS (SELECT {CLEAN_OUT},
         coalesce(CAST(tx_time_seconds AS DOUBLE) > 100 * q_tx_time_seconds, false) AS seconds_outlier,
         coalesce(CAST(tx_time_days AS DOUBLE) > 100 * q_tx_time_days, false) AS days_outlier FROM j)
 SELECT * FROM f WHERE amount_outlier OR seconds_outlier OR days_outlier"""
+
+# Daily gateway files, with the file as the batch.
+from payprep.sources.sql import DAILY_BATCH_ROWS_SQL
+
+CLEAN_CAPPED_FILE_ROWS_SQL = f"""
+WITH raw AS ({DAILY_BATCH_ROWS_SQL}), kept AS {kept_rows('raw')}
+{capped('kept', by='source_file')}"""
+
+FILE_FAILING_FINDINGS_SQL = f"WITH raw AS ({DAILY_BATCH_ROWS_SQL}) " + findings(
+    "raw", CHECKS, by="source_file, batch_date", only_bad=True
+).replace("WITH j AS", ", j AS", 1)
