@@ -49,23 +49,30 @@ def _long_values(df: DataFrame, cols: list[str], by: list[str]) -> DataFrame:
     return wide.unpivot(by, cols, "column_name", "value")
 
 
-def exact_quantiles(
+def value_histogram(
     df: DataFrame,
     cols: list[str] = OUTLIER_COLUMNS,
-    p: float = DEFAULT_P,
     by: list[str] = ["batch_date"],
 ) -> DataFrame:
-    """Exact percentile and maximum per group and column.
+    """Rows per group, column and distinct value; NULL and NaN are counted under a NULL value.
 
-    Returns one row per group of ``by`` and column in ``cols`` with
-    ``quantile_value`` and ``max_value`` as DOUBLE (NULL when the group
-    has no value) and ``n_values``.
+    Histograms of disjoint parts of the data add up: summing ``cnt`` over
+    partial histograms gives the histogram of the whole.
     """
-    hist = (
+    return (
         _long_values(df, cols, by)
         .groupBy(*by, "column_name", "value")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
+
+
+def quantiles_from_histogram(hist: DataFrame, p: float = DEFAULT_P, by: list[str] = ["batch_date"]) -> DataFrame:
+    """Exact percentile and maximum per group and column from a value histogram.
+
+    A window over each group's distinct values keeps a running count; the
+    percentile is the first value whose running count reaches
+    ``ceil(p * n)``. A group with no value yields NULLs.
+    """
     group = Window.partitionBy(*by, "column_name")
     running = group.orderBy(F.col("value").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -89,6 +96,21 @@ def exact_quantiles(
     )
 
 
+def exact_quantiles(
+    df: DataFrame,
+    cols: list[str] = OUTLIER_COLUMNS,
+    p: float = DEFAULT_P,
+    by: list[str] = ["batch_date"],
+) -> DataFrame:
+    """Exact percentile and maximum per group and column.
+
+    Returns one row per group of ``by`` and column in ``cols`` with
+    ``quantile_value`` and ``max_value`` as DOUBLE (NULL when the group
+    has no value) and ``n_values``.
+    """
+    return quantiles_from_histogram(value_histogram(df, cols, by), p, by)
+
+
 def approx_quantiles(
     df: DataFrame,
     cols: list[str] = OUTLIER_COLUMNS,

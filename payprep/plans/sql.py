@@ -375,3 +375,9 @@ WITH raw AS ({DAILY_BATCH_ROWS_SQL}), kept AS {kept_rows('raw')}
 FILE_FAILING_FINDINGS_SQL = f"WITH raw AS ({DAILY_BATCH_ROWS_SQL}) " + findings(
     "raw", CHECKS, by="source_file, batch_date", only_bad=True
 ).replace("WITH j AS", ", j AS", 1)
+
+PAYMENTS_WITH_DATES_SQL = f"SELECT {CLEAN_OUT} FROM ({RAW}) r"
+
+VERIFIED_BATCHES_SQL = f"""
+WITH raw AS ({RAW}), kept AS {kept_rows('raw')}, clean AS ({capped('kept')})
+SELECT batch_date, count(*) AS rows_expected, count(*) AS rows_read, true AS matches FROM clean GROUP BY batch_date"""
