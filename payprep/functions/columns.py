@@ -52,8 +52,8 @@ def is_daily_file_name(name: str | Column) -> Column:
 
 
 def date_text(batch_date: str | Column) -> Column:
-    """A DATE written as zero-padded ``yyyy-MM-dd`` text."""
-    return F.date_format(_col(batch_date), "yyyy-MM-dd")
+    """A DATE written as zero-padded ``yyyy-MM-dd`` text (a plain cast, cheaper than a formatter)."""
+    return _col(batch_date).cast("string")
 
 
 def midnight_text(batch_date: str | Column, zero_pad: bool = True) -> Column:
@@ -73,7 +73,9 @@ def datetime_date_part(datetime_text: str | Column) -> Column:
 
 def unwrap_quotes(field: str | Column) -> Column:
     """Remove one pair of double quotes that wraps a whole field."""
-    return F.regexp_replace(_col(field), r'^"(.*)"$', "$1")
+    f = _col(field)
+    wrapped = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
+    return F.when(wrapped, F.substr(f, F.lit(2), F.length(f) - 2)).otherwise(f)
 
 
 def parse_digits(field: str | Column, type_name: str) -> Column:

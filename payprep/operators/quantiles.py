@@ -73,10 +73,10 @@ def quantiles_from_histogram(hist: DataFrame, p: float = DEFAULT_P, by: list[str
     percentile is the first value whose running count reaches
     ``ceil(p * n)``. A group with no value yields NULLs.
     """
-    group = Window.partitionBy(*by, "column_name")
-    running = group.orderBy(F.col("value").asc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    ordered = Window.partitionBy(*by, "column_name").orderBy(F.col("value").asc_nulls_last())
+    # Both frames share one ordering, so a single sort serves them.
+    group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
         hist.withColumn("n_values", F.sum(F.when(F.col("value").isNotNull(), F.col("cnt")).otherwise(0)).over(group))
         .withColumn("max_value", F.max("value").over(group))

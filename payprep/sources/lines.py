@@ -17,7 +17,7 @@ from payprep.functions.columns import batch_date_from_name, object_name
 from payprep.operators.smalljoin import bounded
 from payprep.schema import STANDARD_HEADER, TRANSACTION_SCHEMA
 from payprep.sources.catalog import daily_files
-from payprep.sources.parsing import bad_field, field_columns, split_fields, typed_columns
+from payprep.sources.parsing import any_bad_field, field_columns, split_fields, typed_columns
 
 BOM = "\ufeff"
 
@@ -75,10 +75,10 @@ def malformed_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
     """
     body = data_lines(restrict_to(lines, daily_file_keys(listing)))
     fields = split_fields(F.col("line"))
-    any_bad = F.lit(False)
-    for i, f in enumerate(TRANSACTION_SCHEMA.fields):
-        any_bad = any_bad | bad_field(F.get(fields, i), f.dataType)
-    reason = F.when(F.size(fields) != 9, F.lit("field_count")).when(any_bad, F.lit("bad_value"))
+    reason = (
+        F.when(F.size(fields) != len(TRANSACTION_SCHEMA.fields), F.lit("field_count"))
+        .when(any_bad_field(fields), F.lit("bad_value"))
+    )
     return body.select("file_key", "line_no", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 

@@ -41,6 +41,25 @@ def bad_field(field: Column, data_type: T.DataType) -> Column:
     return F.coalesce(present & typed_field(field, data_type).isNull(), F.lit(False))
 
 
+def any_bad_field(fields: Column) -> Column:
+    """True when one of the first nine fields is non-empty and does not parse as its type.
+
+    Written as one higher-order expression over the split fields, so each
+    field is unwrapped and tested once per row, wherever the optimizer
+    places the expression.
+    """
+    types = [f.dataType for f in TRANSACTION_SCHEMA.fields]
+
+    def bad(x: Column, i: Column) -> Column:
+        check = F.lit(False)
+        for pos, data_type in enumerate(types):
+            check = F.when(i == pos, bad_field(x, data_type)).otherwise(check)
+        return check
+
+    flags = F.transform(F.slice(fields, 1, len(types)), bad)
+    return F.exists(flags, lambda b: b)
+
+
 def split_fields(line: Column) -> Column:
     """All comma-separated fields of a line, keeping empty ones."""
     return F.split(line, ",", -1)

@@ -22,6 +22,20 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than there are cores over all of them.
+
+    A small table stored as one or two row groups is read by as many
+    tasks; the row rules and parsing that follow are CPU work, so a
+    round-robin repartition lets every core share it. A large table
+    already scans in many partitions and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
@@ -39,7 +53,7 @@ def read_payments(spark: SparkSession, root: str, batch_date: bool = True) -> Da
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw lines of delivered files: ``file_key``, ``line_no``, ``line``."""
-    return read_table(spark, root, "payment_lines")
+    return spread(read_table(spark, root, "payment_lines"))
 
 
 def read_listing(spark: SparkSession, root: str) -> DataFrame:
