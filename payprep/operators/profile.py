@@ -97,3 +97,34 @@ def late_rows(df: DataFrame) -> DataFrame:
         .where(F.col("event_date").isNotNull() & (F.col("event_date") != F.col("batch_date")))
         .withColumn("days_late", F.datediff(F.col("batch_date"), F.col("event_date")).cast("int"))
     )
+
+
+def customer_concentration(df: DataFrame, by: list[str] = ["batch_date"]) -> DataFrame:
+    """Per batch: rows, distinct customers, and the busiest customer with its share of rows.
+
+    Rows are first counted per (batch, customer) with map-side partial
+    aggregation, so an account holding a large share of all rows is
+    combined inside each task before anything is shuffled. Ties for the
+    busiest customer go to the smallest id; rows without a customer count
+    toward ``n_rows`` only.
+    """
+    per_customer = df.groupBy(*by, "customer_id").agg(F.count(F.lit(1)).alias("cnt"))
+    top = F.max(
+        F.when(
+            F.col("customer_id").isNotNull(),
+            F.struct(F.col("cnt").alias("n"), (-F.col("customer_id")).alias("neg_id")),
+        )
+    )
+    agg = per_customer.groupBy(*by).agg(
+        F.sum("cnt").cast("long").alias("n_rows"),
+        F.count("customer_id").cast("long").alias("n_customers"),
+        top.alias("top"),
+    )
+    return agg.select(
+        *by,
+        "n_rows",
+        "n_customers",
+        (-F.col("top.neg_id")).alias("top_customer_id"),
+        F.col("top.n").cast("long").alias("top_customer_rows"),
+        (F.col("top.n").cast("double") / F.col("n_rows")).alias("top_share"),
+    )

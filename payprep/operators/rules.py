@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from payprep.functions.columns import datetime_date_part, date_text, midnight_text
 from payprep.schema import REQUIRED_COLUMNS, SECONDS_PER_DAY, TIME_COLUMNS
@@ -65,8 +66,18 @@ def seconds_from_days(days: str = "tx_time_days") -> Column:
 # Operators.
 
 def drop_missing(df: DataFrame, cols: list[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """Drop rows where any of ``cols`` is missing."""
-    return df.dropna(how="any", subset=cols)
+    """Drop rows where any of ``cols`` is missing (NULL, or NaN in a floating-point column).
+
+    Written as one ``IS NOT NULL`` predicate per column so the Parquet
+    reader receives them as pushed filters.
+    """
+    keep = []
+    for c in cols:
+        present = F.col(c).isNotNull()
+        if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType)):
+            present = present & ~F.isnan(F.col(c))
+        keep.append(present)
+    return df.where(_all(keep))
 
 
 def require_not_null(df: DataFrame, col: str = "customer_id") -> DataFrame:

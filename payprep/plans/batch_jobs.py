@@ -316,3 +316,8 @@ def manifest_check(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("n_listed"), F.lit(0)).cast("long").alias("n_listed"),
         F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
     )
+
+
+def customer_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch, how concentrated payments are on the busiest account."""
+    return profile.customer_concentration(_payments(spark, root))

@@ -93,3 +93,14 @@ def lines_of_txt_files(spark: SparkSession, root: str) -> DataFrame:
 def read_text_split_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines holding a comma of every ``.txt`` object, as nine text fields, from the lines table."""
     return lines.split_text_lines(read_lines(spark, root))
+
+
+def gateway_arrival_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Hours each daily file arrived after the end of its day."""
+    return catalog.arrival_delay(_listing(spark, root))
+
+
+def clean_trimmed_files(spark: SparkSession, files_root: str) -> DataFrame:
+    """Every daily file read as delivered, cleaned and trimmed with the file as the batch."""
+    rows = files.read_batches(spark, files_root)
+    return cleaning.clean_trimmed(rows, by=["source_file"]).select(*CLEAN_COLUMNS)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from payprep.operators import sampling
 from payprep.plans import cleaning
 from payprep.plans.batch_jobs import first_batch_name, select_listed
+from payprep.operators.smalljoin import MAX_BROADCAST_ROWS
 from payprep.schema import CLEAN_COLUMNS
 from payprep.session import scratch_path
 from payprep.sources import files, sinks
@@ -30,7 +31,11 @@ class JobResult:
 
 
 def _processed_dates(rows: DataFrame) -> list:
-    return [r[0] for r in rows.select("batch_date").distinct().collect() if r[0] is not None]
+    """The distinct batch dates of ``rows``: one value per day, checked against the bound."""
+    dates = rows.select("batch_date").distinct()
+    if dates.count() > MAX_BROADCAST_ROWS:
+        raise ValueError("too many batch dates for one run")
+    return [r[0] for r in dates.collect() if r[0] is not None]
 
 
 def run_clean_capped(spark: SparkSession, files_root: str, out_root: str, exact: bool = True) -> JobResult:

@@ -381,3 +381,18 @@ PAYMENTS_WITH_DATES_SQL = f"SELECT {CLEAN_OUT} FROM ({RAW}) r"
 VERIFIED_BATCHES_SQL = f"""
 WITH raw AS ({RAW}), kept AS {kept_rows('raw')}, clean AS ({capped('kept')})
 SELECT batch_date, count(*) AS rows_expected, count(*) AS rows_read, true AS matches FROM clean GROUP BY batch_date"""
+
+CUSTOMER_CONCENTRATION_SQL = f"""
+WITH raw AS ({RAW}),
+per AS (SELECT batch_date, customer_id, count(*) AS c FROM raw GROUP BY ALL),
+tot AS (SELECT batch_date, sum(c) AS n_rows, count(customer_id) AS n_customers FROM per GROUP BY batch_date),
+top AS (SELECT batch_date, customer_id, c,
+               row_number() OVER (PARTITION BY batch_date ORDER BY c DESC, customer_id) AS rn
+        FROM per WHERE customer_id IS NOT NULL)
+SELECT t.batch_date, CAST(t.n_rows AS BIGINT) AS n_rows, t.n_customers, p.customer_id AS top_customer_id,
+       p.c AS top_customer_rows, p.c / t.n_rows AS top_share
+FROM tot t LEFT JOIN (SELECT * FROM top WHERE rn = 1) p USING (batch_date)"""
+
+CLEAN_TRIMMED_FILE_ROWS_SQL = f"""
+WITH raw AS ({DAILY_BATCH_ROWS_SQL}), kept AS {kept_rows('raw')}
+{trimmed('kept', by='source_file').replace('WITH t1 AS', ', t1 AS', 1)}"""

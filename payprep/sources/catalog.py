@@ -100,3 +100,15 @@ def new_files(listing: DataFrame, since) -> DataFrame:
         "arrival_rank",
     )
     return ranked.select("path", "batch_date", "last_modified", "arrival_rank")
+
+
+def arrival_delay(listing: DataFrame) -> DataFrame:
+    """Hours between the end of each daily file's day (midnight UTC) and its arrival."""
+    day_end = F.to_timestamp(F.date_add(F.col("batch_date"), 1))
+    delay = (F.unix_micros(F.col("modificationTime")) - F.unix_micros(day_end)) / F.lit(3.6e9)
+    return daily_files(listing).select(
+        "path",
+        "batch_date",
+        F.col("modificationTime").alias("last_modified"),
+        delay.alias("delay_hours"),
+    )

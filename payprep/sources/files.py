@@ -61,6 +61,15 @@ def read_csv_typed(spark: SparkSession, root: str, glob: str = "*.txt") -> DataF
     return typed_columns(text, keep=["file_key"])
 
 
+def read_csv_inferred(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Comma-separated files with a header, column types inferred from the data.
+
+    Inference reads the files an extra time and types depend on the data
+    seen, so the typed readers with the fixed schema are preferred for jobs.
+    """
+    return spark.read.option("header", "true").option("inferSchema", "true").csv(paths)
+
+
 def read_text_split(spark: SparkSession, root: str, glob: str = "*.txt") -> DataFrame:
     """Every line holding a comma, split into nine text fields, headers included."""
     lines = (
@@ -80,19 +89,24 @@ def batch_paths(spark: SparkSession, root: str) -> list[str]:
     return [r["path"] for r in listing.collect()]
 
 
-def read_batches(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
+def read_batches(
+    spark: SparkSession, root: str, names: list[str] | None = None, first: int | None = None
+) -> DataFrame:
     """Typed rows of every daily batch file under ``root`` in one scan.
 
     The bucket is listed first and only names ``yyyy-MM-dd.txt`` that
     name a real date (and optionally appear in ``names``) are read, so the
     training extract, unfinished uploads, impossible dates and empty
-    objects never reach the reader. ``source_file`` is the object key
+    objects never reach the reader. ``first=n`` keeps only the ``n``
+    files with the smallest names. ``source_file`` is the object key
     relative to ``root`` and ``batch_date`` the date in its name.
     """
     paths = batch_paths(spark, root)
     if names is not None:
         wanted = set(names)
         paths = [p for p in paths if p.rsplit("/", 1)[-1] in wanted]
+    if first is not None:
+        paths = sorted(paths, key=lambda p: (p.rsplit("/", 1)[-1], p))[:first]
     schema_cols = TRANSACTION_COLUMNS
     if not paths:
         empty = spark.createDataFrame([], RAW_TEXT_SCHEMA).withColumn("file_key", F.lit(None).cast("string"))

@@ -99,3 +99,9 @@ NEW_FILES_SINCE_SQL = f"""
 SELECT file_key AS path, CAST(substr({NAME}, 1, 10) AS DATE) AS batch_date, last_modified,
        CAST(row_number() OVER (ORDER BY last_modified, file_key) AS INTEGER) AS arrival_rank
 FROM batch_files WHERE {DAILY} AND last_modified > TIMESTAMPTZ '2021-07-01 00:00:00+00'"""
+
+ARRIVAL_DELAY_SQL = f"""
+SELECT file_key AS path, CAST(substr({NAME}, 1, 10) AS DATE) AS batch_date, last_modified,
+       (epoch_us(last_modified) - epoch_us(CAST(CAST(substr({NAME}, 1, 10) AS DATE) + 1 AS TIMESTAMP) AT TIME ZONE 'UTC')) / 3.6e9
+         AS delay_hours
+FROM batch_files WHERE {DAILY}"""

@@ -49,6 +49,7 @@ CASES = {
     "manifest_check": (q.manifest_check, sql.MANIFEST_CHECK_SQL),
     "read_manifest_batches": (q.read_manifest_batches, sql.MANIFEST_ROWS_SQL),
     "clean_manifest_batches": (q.clean_manifest_batches, sql.CLEAN_MANIFEST_ROWS_SQL),
+    "customer_concentration": (q.customer_concentration, sql.CUSTOMER_CONCENTRATION_SQL),
 }
 
 
