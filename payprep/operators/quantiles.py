@@ -96,19 +96,115 @@ def quantiles_from_histogram(hist: DataFrame, p: float = DEFAULT_P, by: list[str
     )
 
 
+def _keys_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on ``keys`` with NULL matching NULL, keeping ``left``'s key columns."""
+    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        term = left[k].eqNullSafe(renamed[f"__r_{k}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
+
+
+def bracketed_quantiles(
+    df: DataFrame,
+    cols: list[str] = OUTLIER_COLUMNS,
+    p: float = DEFAULT_P,
+    by: list[str] = ["batch_date"],
+    accuracy: int = DEFAULT_ACCURACY,
+    margin: float | None = None,
+) -> DataFrame:
+    """Exact percentiles found inside a bracket given by a mergeable sketch.
+
+    1. One aggregate per batch computes, for every column, the sketch's
+       values at ``p - 3/accuracy`` and ``p + 3/accuracy`` (the bracket),
+       the maximum and the count ``n``. Only sketches cross the shuffle.
+    2. A second aggregate puts each value below, inside or above its
+       bracket and counts rows per (batch, column, side) - and per
+       distinct value only inside the bracket, where few values lie.
+    3. A window over those few rows per batch and column finds the first
+       value whose running count reaches ``ceil(p * n)``.
+
+    A group whose bracket misses that rank (the sketch is never wrong by
+    more than its error bound, so this is a safeguard) is recomputed from
+    its full value histogram. The result equals ``quantiles_from_histogram``.
+    ``margin`` is the bracket's half-width as a fraction of ``n``
+    (``3 / accuracy`` by default, three times the sketch's error bound).
+    """
+    from payprep.operators.smalljoin import bounded, materialize
+
+    delta = 3.0 / accuracy if margin is None else margin
+    lo_p, hi_p = (min(1.0, max(0.0, x)) for x in (p - delta, p + delta))
+    aggs = []
+    for c in cols:
+        v = valid_value(c)
+        aggs += [
+            F.percentile_approx(v, [lo_p, hi_p], accuracy).alias(f"b__{c}"),
+            F.max(v).alias(f"m__{c}"),
+            F.count(v).alias(f"n__{c}"),
+        ]
+    per_column = F.inline(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.col(f"b__{c}")[0].cast("double").alias("lo"),
+                    F.col(f"b__{c}")[1].cast("double").alias("hi"),
+                    F.col(f"m__{c}").alias("max_value"),
+                    F.col(f"n__{c}").cast("long").alias("n_values"),
+                )
+                for c in cols
+            ]
+        )
+    )
+    sketch = bounded(df.groupBy(*by).agg(*aggs).select(*by, per_column))
+    keys = [*by, "column_name"]
+    values = _long_values(df, cols, by).where(F.col("value").isNotNull())
+    placed = _keys_join(values, sketch.select(*keys, "lo", "hi"), keys, "inner")
+    side = F.when(F.col("value") < F.col("lo"), 0).when(F.col("value") > F.col("hi"), 2).otherwise(1)
+    counted = placed.groupBy(*keys, side.alias("side"), F.when(side == 1, F.col("value")).alias("value")).agg(
+        F.count(F.lit(1)).alias("cnt")
+    )
+    running = Window.partitionBy(*keys).orderBy("side", "value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = _keys_join(counted, sketch.select(*keys, "n_values"), keys, "inner")
+    ranked = ranked.withColumn("cum", F.sum("cnt").over(running)).withColumn("k", target_rank(F.col("n_values"), p))
+    picked = ranked.where(
+        (F.col("side") == 1) & (F.col("cum") >= F.col("k")) & (F.col("cum") - F.col("cnt") < F.col("k"))
+    ).select(*keys, F.col("value").alias("quantile_value"))
+    result = materialize(
+        _keys_join(sketch.select(*keys, "max_value", "n_values"), picked, keys, "left")
+    )
+    missed = result.where((F.col("n_values") > 0) & F.col("quantile_value").isNull())
+    shaped = result.select(*by, "column_name", "quantile_value", "max_value", "n_values")
+    if missed.count() == 0:
+        return shaped
+    redo_keys = missed.select(*keys)
+    redo = quantiles_from_histogram(
+        _keys_join(value_histogram(df, cols, by), redo_keys, keys, "left_semi"), p, by
+    )
+    kept = _keys_join(shaped, redo_keys, keys, "left_anti")
+    return kept.unionByName(redo)
+
+
 def exact_quantiles(
     df: DataFrame,
     cols: list[str] = OUTLIER_COLUMNS,
     p: float = DEFAULT_P,
     by: list[str] = ["batch_date"],
+    strategy: str = "bracketed",
 ) -> DataFrame:
     """Exact percentile and maximum per group and column.
 
     Returns one row per group of ``by`` and column in ``cols`` with
     ``quantile_value`` and ``max_value`` as DOUBLE (NULL when the group
-    has no value) and ``n_values``.
+    has no value) and ``n_values``. ``strategy="bracketed"`` (default)
+    shuffles only sketches and the few values near the percentile;
+    ``"histogram"`` shuffles every distinct value and ranks them in one
+    window per group, which suits small value domains.
     """
-    return quantiles_from_histogram(value_histogram(df, cols, by), p, by)
+    if strategy == "histogram":
+        return quantiles_from_histogram(value_histogram(df, cols, by), p, by)
+    return bracketed_quantiles(df, cols, p, by)
 
 
 def approx_quantiles(

@@ -143,3 +143,27 @@ def test_approximate_jobs_keep_exact_row_counts(spark):
     approx_trim = batch_jobs.trim_outliers_approx(spark, root)
     raw = batch_jobs.read_payments(spark, root).select(*CLEAN_COLUMNS)
     assert approx_trim.exceptAll(raw).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_bracketed_equals_histogram(spark, scale):
+    from payprep.operators.quantiles import exact_quantiles
+
+    raw = batch_jobs.read_payments(spark, data_dir(scale))
+    for by in (["batch_date"], ["customer_id"]):
+        a = exact_quantiles(raw, by=by)
+        h = exact_quantiles(raw, by=by, strategy="histogram")
+        assert a.exceptAll(h).count() == 0 and h.exceptAll(a).count() == 0
+
+
+def test_bracket_that_misses_falls_back_to_histogram(spark):
+    from payprep.operators.quantiles import bracketed_quantiles, exact_quantiles
+
+    df = batch(spark, [float(v) for v in range(1, 1001)]).unionByName(
+        batch(spark, [float(v) for v in range(1, 11)], dt.date(2021, 6, 2))
+    )
+    # A negative margin puts the bracket below the percentile, so every group misses it.
+    missed = bracketed_quantiles(df, ["tx_amount"], margin=-0.3)
+    exact = exact_quantiles(df, ["tx_amount"], strategy="histogram")
+    assert missed.exceptAll(exact).count() == 0 and exact.exceptAll(missed).count() == 0
+    assert {r["quantile_value"] for r in missed.collect()} == {990.0, 10.0}
