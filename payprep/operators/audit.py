@@ -117,7 +117,7 @@ def run_checks(
         stats = thresholds_wide(
             batch_quantiles(df, threshold_cols, p, by, exact, accuracy), threshold_cols, by
         )
-        rows = join_stats(df, stats, by)
+        rows = join_stats(df, stats, by, materialized=True)
     counts = rows.groupBy(*by).agg(
         *[F.count_if(F.coalesce(c.predicate, F.lit(False))).alias(f"c{i}") for i, c in enumerate(checks)]
     )
@@ -226,7 +226,7 @@ def row_defect_flags(
     audit's counts.
     """
     stats = thresholds_wide(batch_quantiles(df, ["tx_amount"], p, by, exact), ["tx_amount"], by)
-    joined = join_stats(df, stats, by)
+    joined = join_stats(df, stats, by, materialized=True)
 
     def flag(c: Column) -> Column:
         return F.coalesce(c, F.lit(False))
@@ -254,7 +254,7 @@ def outlier_rows(
 ) -> DataFrame:
     """Raw rows with at least one value above ``factor`` times its batch percentile."""
     stats = thresholds_wide(batch_quantiles(df, cols, p, by, exact), cols, by)
-    joined = join_stats(df, stats, by)
+    joined = join_stats(df, stats, by, materialized=True)
     names = {"tx_amount": "amount_outlier", "tx_time_seconds": "seconds_outlier", "tx_time_days": "days_outlier"}
     flags = {names.get(c, f"{c}_outlier"): F.coalesce(outlier_check(c, factor).predicate, F.lit(False)) for c in cols}
     flagged = joined.select(*df.columns, *[v.alias(k) for k, v in flags.items()])

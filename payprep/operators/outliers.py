@@ -38,7 +38,7 @@ def cap_outliers(
     not shuffled.
     """
     stats = thresholds_wide(batch_quantiles(df, cols, p, by, exact, accuracy), cols, by)
-    joined = join_stats(df, stats, by)
+    joined = join_stats(df, stats, by, materialized=True)
     capped = {}
     for c in cols:
         q = F.col(f"q__{c}")
@@ -82,7 +82,7 @@ def trim_outliers(
     out = df
     for c in cols:
         stats = thresholds_wide(batch_quantiles(out, [c], p, by, exact, accuracy), [c], by)
-        joined = join_stats(out, stats, by)
+        joined = join_stats(out, stats, by, materialized=True)
         q = F.col(f"q__{c}").cast(df.schema[c].dataType)
         keep = F.col(c) < q
         if _is_float(df, c):

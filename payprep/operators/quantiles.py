@@ -183,7 +183,7 @@ def bracketed_quantiles(
         _keys_join(value_histogram(df, cols, by), redo_keys, keys, "left_semi"), p, by
     )
     kept = _keys_join(shaped, redo_keys, keys, "left_anti")
-    return kept.unionByName(redo)
+    return materialize(kept.unionByName(redo))
 
 
 def exact_quantiles(
@@ -203,7 +203,9 @@ def exact_quantiles(
     window per group, which suits small value domains.
     """
     if strategy == "histogram":
-        return quantiles_from_histogram(value_histogram(df, cols, by), p, by)
+        from payprep.operators.smalljoin import materialize
+
+        return materialize(quantiles_from_histogram(value_histogram(df, cols, by), p, by))
     return bracketed_quantiles(df, cols, p, by)
 
 
@@ -252,10 +254,16 @@ def batch_quantiles(
     exact: bool = True,
     accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
-    """Percentile and maximum of ``cols`` per batch, exact or approximate."""
+    """Percentile and maximum of ``cols`` per batch, exact or approximate, materialised.
+
+    The result is small (one row per batch and column) and is computed
+    once, so joining it back or reshaping it never repeats the scan.
+    """
+    from payprep.operators.smalljoin import materialize
+
     if exact:
         return exact_quantiles(df, cols, p, by)
-    return approx_quantiles(df, cols, p, by, accuracy)
+    return materialize(approx_quantiles(df, cols, p, by, accuracy))
 
 
 def thresholds_wide(stats: DataFrame, cols: list[str], by: list[str], prefix: str = "q__") -> DataFrame:

@@ -22,17 +22,27 @@ MAX_BROADCAST_ROWS = 200_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a small DataFrame once and cut its lineage where possible."""
-    if checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
+    """Compute a small DataFrame once and cut its lineage where possible.
+
+    The frame is cached first so that writing the checkpoint reads the
+    cached rows instead of computing them a second time.
+    """
     cached = df.cache()
     cached.count()
-    return cached
+    if not checkpoint_root(df.sparkSession):
+        return cached
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
 
 
-def bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialise ``df`` and mark it for broadcast only if it has at most ``max_rows`` rows."""
-    small = materialize(df)
+def bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, materialized: bool = False) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+
+    ``df`` is materialised first unless it is already cheap to recompute
+    (``materialized=True``: it derives from materialised statistics).
+    """
+    small = df if materialized else materialize(df)
     if small.count() <= max_rows:
         return F.broadcast(small)
     return small
@@ -43,12 +53,18 @@ def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str]) -> C
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
-def join_stats(rows: DataFrame, stats: DataFrame, keys: list[str], max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def join_stats(
+    rows: DataFrame,
+    stats: DataFrame,
+    keys: list[str],
+    max_rows: int = MAX_BROADCAST_ROWS,
+    materialized: bool = False,
+) -> DataFrame:
     """Left-join per-batch ``stats`` onto ``rows`` by ``keys``, NULL keys matching NULL.
 
     The statistics' own key columns are dropped from the result.
     """
-    side = bounded(stats, max_rows)
+    side = bounded(stats, max_rows, materialized)
     renamed = side.select(
         *[F.col(k).alias(f"__key_{k}") for k in keys],
         *[c for c in side.columns if c not in keys],

@@ -127,7 +127,7 @@ def clean_repair_counts(
     )
     kept = filled.where(F.col("__reason").isNull())
     stats = thresholds_wide(batch_quantiles(kept, OUTLIER_COLUMNS, p, by, exact), OUTLIER_COLUMNS, by)
-    joined = join_stats(filled, stats, by)
+    joined = join_stats(filled, stats, by, materialized=True)
     flags = cap_flags(filled, OUTLIER_COLUMNS)
     is_kept = F.col("__reason").isNull()
     return joined.groupBy(*by).agg(

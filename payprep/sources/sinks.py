@@ -72,19 +72,25 @@ def read_written(spark: SparkSession, root: str, columns: list[str] | None = Non
 def compare_batches(expected: DataFrame, actual: DataFrame, by: str = "batch_date") -> DataFrame:
     """Per batch: expected rows, rows read, and whether both are equal as multisets.
 
-    Multiset differences are taken with ``exceptAll`` in both directions,
-    which treats NULL as equal to NULL and NaN as equal to NaN.
+    Each side is read once and collapsed to distinct rows with their
+    multiplicity (grouping treats NULL as equal to NULL and NaN as equal to
+    NaN); the two are joined on every column with NULL-safe equality, and
+    a batch matches when every distinct row has the same multiplicity on
+    both sides.
     """
     cols = expected.columns
-    actual = actual.select(*cols)
-    counts_e = expected.groupBy(by).agg(F.count(F.lit(1)).alias("rows_expected"))
-    counts_a = actual.groupBy(by).agg(F.count(F.lit(1)).alias("rows_read"))
-    diff = expected.exceptAll(actual).unionByName(actual.exceptAll(expected)).select(by).distinct()
-    bad = diff.withColumn("__differs", F.lit(True))
-    joined = counts_e.join(counts_a, by, "full_outer").join(bad, by, "left")
-    return joined.select(
-        by,
-        F.coalesce(F.col("rows_expected"), F.lit(0)).cast("long").alias("rows_expected"),
-        F.coalesce(F.col("rows_read"), F.lit(0)).cast("long").alias("rows_read"),
-        F.col("__differs").isNull().alias("matches"),
+    left = expected.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n_expected"))
+    right = actual.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("__n_read"))
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") for c in cols], "__n_read")
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(renamed[f"__r_{c}"])
+        cond = term if cond is None else cond & term
+    joined = left.join(renamed, cond, "full_outer")
+    n_e = F.coalesce(F.col("__n_expected"), F.lit(0))
+    n_r = F.coalesce(F.col("__n_read"), F.lit(0))
+    return joined.groupBy(F.coalesce(F.col(by), F.col(f"__r_{by}")).alias(by)).agg(
+        F.sum(n_e).cast("long").alias("rows_expected"),
+        F.sum(n_r).cast("long").alias("rows_read"),
+        F.bool_and(n_e == n_r).alias("matches"),
     )
