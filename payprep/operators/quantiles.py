@@ -131,7 +131,7 @@ def bracketed_quantiles(
     ``margin`` is the bracket's half-width as a fraction of ``n``
     (``3 / accuracy`` by default, three times the sketch's error bound).
     """
-    from payprep.operators.smalljoin import bounded, materialize
+    from payprep.operators.smalljoin import bounded, small_table
 
     delta = 3.0 / accuracy if margin is None else margin
     lo_p, hi_p = (min(1.0, max(0.0, x)) for x in (p - delta, p + delta))
@@ -171,9 +171,7 @@ def bracketed_quantiles(
     picked = ranked.where(
         (F.col("side") == 1) & (F.col("cum") >= F.col("k")) & (F.col("cum") - F.col("cnt") < F.col("k"))
     ).select(*keys, F.col("value").alias("quantile_value"))
-    result = materialize(
-        _keys_join(sketch.select(*keys, "max_value", "n_values"), picked, keys, "left")
-    )
+    result, _ = small_table(_keys_join(sketch.select(*keys, "max_value", "n_values"), picked, keys, "left"))
     missed = result.where((F.col("n_values") > 0) & F.col("quantile_value").isNull())
     shaped = result.select(*by, "column_name", "quantile_value", "max_value", "n_values")
     if missed.count() == 0:
@@ -183,7 +181,7 @@ def bracketed_quantiles(
         _keys_join(value_histogram(df, cols, by), redo_keys, keys, "left_semi"), p, by
     )
     kept = _keys_join(shaped, redo_keys, keys, "left_anti")
-    return materialize(kept.unionByName(redo))
+    return small_table(kept.unionByName(redo))[0]
 
 
 def exact_quantiles(
@@ -203,9 +201,9 @@ def exact_quantiles(
     window per group, which suits small value domains.
     """
     if strategy == "histogram":
-        from payprep.operators.smalljoin import materialize
+        from payprep.operators.smalljoin import small_table
 
-        return materialize(quantiles_from_histogram(value_histogram(df, cols, by), p, by))
+        return small_table(quantiles_from_histogram(value_histogram(df, cols, by), p, by))[0]
     return bracketed_quantiles(df, cols, p, by)
 
 
@@ -254,16 +252,16 @@ def batch_quantiles(
     exact: bool = True,
     accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
-    """Percentile and maximum of ``cols`` per batch, exact or approximate, materialised.
+    """Percentile and maximum of ``cols`` per batch, exact or approximate, computed once.
 
-    The result is small (one row per batch and column) and is computed
-    once, so joining it back or reshaping it never repeats the scan.
+    The result is small (one row per batch and column), so joining it back
+    or reshaping it never repeats the scan.
     """
-    from payprep.operators.smalljoin import materialize
+    from payprep.operators.smalljoin import small_table
 
     if exact:
         return exact_quantiles(df, cols, p, by)
-    return materialize(approx_quantiles(df, cols, p, by, accuracy))
+    return small_table(approx_quantiles(df, cols, p, by, accuracy))[0]
 
 
 def thresholds_wide(stats: DataFrame, cols: list[str], by: list[str], prefix: str = "q__") -> DataFrame:

@@ -22,7 +22,7 @@ MAX_BROADCAST_ROWS = 200_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a small DataFrame once and cut its lineage where possible.
+    """Compute a DataFrame once and cut its lineage where possible.
 
     The frame is cached first so that writing the checkpoint reads the
     cached rows instead of computing them a second time.
@@ -36,16 +36,27 @@ def materialize(df: DataFrame) -> DataFrame:
     return saved
 
 
+def small_table(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Compute a statistics table once; returns it and whether it is within ``max_rows``.
+
+    At most ``max_rows + 1`` rows are fetched in one job. A table within
+    the bound is rebuilt from those rows, so it has no lineage back to the
+    scan and its size is known; a larger one is materialised in place.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        return df.sparkSession.createDataFrame(rows, df.schema), True
+    return materialize(df), False
+
+
 def bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, materialized: bool = False) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+    """``df`` computed once, marked for broadcast only if it has at most ``max_rows`` rows.
 
-    ``df`` is materialised first unless it is already cheap to recompute
-    (``materialized=True``: it derives from materialised statistics).
+    ``materialized`` is accepted for callers that pass tables derived from
+    already computed statistics; the size is checked either way.
     """
-    small = df if materialized else materialize(df)
-    if small.count() <= max_rows:
-        return F.broadcast(small)
-    return small
+    table, small = small_table(df, max_rows)
+    return F.broadcast(table) if small else table
 
 
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
