@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from payprep.operators import audit, outliers, profile, rules, sampling
 from payprep.operators.quantiles import batch_quantiles as _batch_quantiles
-from payprep.operators.smalljoin import MAX_BROADCAST_ROWS
+from payprep.operators.smalljoin import MAX_BROADCAST_ROWS, small_table
 from payprep.plans import cleaning
 from payprep.schema import CLEAN_COLUMNS, TRANSACTION_COLUMNS
 from payprep.sources.tables import read_manifest, read_payments, with_batch_date
@@ -229,16 +229,20 @@ def first_batch_name(df: DataFrame) -> str | None:
     return row["name"] if row else None
 
 
+def first_batch(payments: DataFrame) -> DataFrame:
+    """Rows of the batch with the smallest file name, selected by a literal (pushed-down) filter."""
+    return payments.where(F.col("source_file") == F.lit(first_batch_name(payments)))
+
+
 def clean_trimmed_first_batch(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
     """The scheduled job: the earliest batch's first ``n`` rows, cleaned and trimmed.
 
     The batch is picked by name with one aggregate, and its name is then a
-    literal filter that the Parquet scan pushes down.
+    literal filter that the Parquet scan pushes down. The ``n`` rows are
+    taken once (a top-n, not a sort of the batch) and the cleaning passes
+    run over them, not over the batch again.
     """
-    payments = _payments(spark, root)
-    name = first_batch_name(payments)
-    batch = payments.where(F.col("source_file") == F.lit(name))
-    head = sampling.first_rows(batch, n)
+    head, _ = small_table(sampling.first_rows(first_batch(_payments(spark, root)), n), max_rows=n)
     return cleaning.clean_trimmed(head).select(*CLEAN_COLUMNS)
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from payprep.operators import sampling
 from payprep.plans import cleaning
-from payprep.plans.batch_jobs import first_batch_name, select_listed
-from payprep.operators.smalljoin import MAX_BROADCAST_ROWS
+from payprep.plans.batch_jobs import first_batch, select_listed
+from payprep.operators.smalljoin import MAX_BROADCAST_ROWS, small_table
 from payprep.schema import CLEAN_COLUMNS
 from payprep.session import scratch_path
 from payprep.sources import files, sinks
@@ -98,9 +98,7 @@ def run_trimmed_first_batch(spark: SparkSession, root: str, out_root: str, n: in
     It overwrites only that batch's partition, so a failed run can simply
     be retried.
     """
-    payments = read_payments(spark, root)
-    name = first_batch_name(payments)
-    head = sampling.first_rows(payments.where(F.col("source_file") == F.lit(name)), n)
+    head, _ = small_table(sampling.first_rows(first_batch(read_payments(spark, root)), n), max_rows=n)
     dates = _processed_dates(head)
     out = cleaning.clean_trimmed(head).select(*CLEAN_COLUMNS)
     emptied = sinks.write_batches(out, out_root, batches=dates)

@@ -41,5 +41,6 @@ def test_manifest_filter_reaches_the_scan(spark):
 
 
 def test_first_batch_filter_reaches_the_scan(spark):
-    text = plan_text(batch_jobs.clean_trimmed_first_batch(spark, data_dir("sf0.001")))
+    payments = batch_jobs.read_payments(spark, data_dir("sf0.001"))
+    text = plan_text(batch_jobs.first_batch(payments))
     assert "EqualTo(source_file" in text
