@@ -49,12 +49,8 @@ def small_table(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[Data
     return materialize(df), False
 
 
-def bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, materialized: bool = False) -> DataFrame:
-    """``df`` computed once, marked for broadcast only if it has at most ``max_rows`` rows.
-
-    ``materialized`` is accepted for callers that pass tables derived from
-    already computed statistics; the size is checked either way.
-    """
+def bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` computed once, marked for broadcast only if it has at most ``max_rows`` rows."""
     table, small = small_table(df, max_rows)
     return F.broadcast(table) if small else table
 
@@ -69,13 +65,12 @@ def join_stats(
     stats: DataFrame,
     keys: list[str],
     max_rows: int = MAX_BROADCAST_ROWS,
-    materialized: bool = False,
 ) -> DataFrame:
     """Left-join per-batch ``stats`` onto ``rows`` by ``keys``, NULL keys matching NULL.
 
     The statistics' own key columns are dropped from the result.
     """
-    side = bounded(stats, max_rows, materialized)
+    side = bounded(stats, max_rows)
     renamed = side.select(
         *[F.col(k).alias(f"__key_{k}") for k in keys],
         *[c for c in side.columns if c not in keys],

@@ -112,3 +112,19 @@ def verify_written_batches(spark: SparkSession, root: str, out_root: str | None
     sinks.write_batches(clean, target)
     back = sinks.read_written(spark, target, CLEAN_COLUMNS)
     return sinks.compare_batches(clean, back)
+
+
+def run_audit_report(spark: SparkSession, root: str, out_root: str) -> None:
+    """Write the failing checks of the raw payments batches as a findings table."""
+    from payprep.operators import audit
+
+    findings = audit.audit_report(read_payments(spark, root))
+    findings.repartition(1).write.mode("overwrite").parquet(out_root)
+
+
+def run_audit_files(spark: SparkSession, files_root: str, out_root: str) -> None:
+    """Write the failing checks of every delivered daily file as a findings table."""
+    from payprep.operators import audit
+
+    findings = audit.audit_report(files.read_batches(spark, files_root), by=["source_file", "batch_date"])
+    findings.repartition(1).write.mode("overwrite").parquet(out_root)

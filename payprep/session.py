@@ -14,6 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Remove checkpointed statistics once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -10,6 +10,8 @@ NULL. Any Hadoop URI works as a root.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +22,9 @@ from payprep.sources.parsing import field_columns, split_fields, typed_columns
 
 
 def _relative_key(path_col: F.Column, root: str) -> F.Column:
-    """The part of a file's URI after ``root`` (its object key)."""
+    """The part of a file's URI after ``root`` (its object key), whatever scheme prefixes it."""
     base = root.rstrip("/").split(":", 1)[-1].lstrip("/")
-    return F.regexp_extract(path_col, r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?/*" + _escape(base) + r"/(.*)$", 1)
-
-
-def _escape(text: str) -> str:
-    import re
-
-    return re.escape(text)
+    return F.regexp_extract(path_col, r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?/*" + re.escape(base) + r"/(.*)$", 1)
 
 
 def read_text_fields(spark: SparkSession, paths: list[str] | str) -> DataFrame:
