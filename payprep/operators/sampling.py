@@ -1,4 +1,4 @@
-"""Reproducible per-batch samples."""
+"""Reproducible first-n rows per batch, without any task ranking a whole batch."""
 
 from __future__ import annotations
 
@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from payprep.schema import TRANSACTION_COLUMNS
 
-# Number of hash buckets a batch is split into for the first top-n pass.
-SAMPLE_SPLIT = 64
+# Number of buckets the per-task partial results are merged through.
+SAMPLE_SPLIT = 256
+
+# Spark inserts a map-side partial limit for ranked windows up to this many rows.
+GROUP_LIMIT_CONF = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def total_order(cols: list[str] = TRANSACTION_COLUMNS) -> list[Column]:
@@ -20,6 +23,13 @@ def total_order(cols: list[str] = TRANSACTION_COLUMNS) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in cols]
 
 
+def _allow_partial_limit(df: DataFrame, n: int) -> None:
+    """Let the optimizer apply a per-task partial top-``n`` before the shuffle."""
+    conf = df.sparkSession.conf
+    if int(conf.get(GROUP_LIMIT_CONF, "1000")) < n:
+        conf.set(GROUP_LIMIT_CONF, str(n))
+
+
 def sample_batches(
     df: DataFrame,
     n: int = 10000,
@@ -27,26 +37,32 @@ def sample_batches(
     order_cols: list[str] = TRANSACTION_COLUMNS,
     split: int = SAMPLE_SPLIT,
 ) -> DataFrame:
-    """The first ``n`` rows of every batch under a total order.
+    """The first ``n`` rows of every batch (of the whole frame when ``by`` is empty) under a total order.
+
+    Three levels, so that no task ranks a whole batch:
+
+    1. every input task keeps its own first ``n`` rows per batch (Spark's
+       partial window group limit, before any shuffle);
+    2. the tasks' results are merged in ``split`` buckets per batch, each
+       keeping its first ``n``;
+    3. at most ``split * n`` rows per batch are ranked for the final ``n``.
 
-    Runs as two top-n passes so that no task sees a whole batch: rows are
-    spread over ``split`` buckets per batch by a hash of their values and
-    each bucket keeps its first ``n``; the second pass ranks at most
-    ``split * n`` rows per batch. The first ``n`` of a batch are always
-    among the first ``n`` of their own bucket, so the result is exact.
+    The first ``n`` of a batch are among the first ``n`` of whichever
+    task and bucket they came from, so the result is exact.
     """
+    _allow_partial_limit(df, n)
     order = total_order(order_cols)
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in order_cols]), F.lit(split))
-    first = (
+    bucket = F.pmod(F.spark_partition_id(), F.lit(split))
+    merged = (
         df.withColumn("__bucket", bucket)
         .withColumn("__rn", F.row_number().over(Window.partitionBy(*by, "__bucket").orderBy(*order)))
         .where(F.col("__rn") <= n)
         .drop("__bucket", "__rn")
     )
-    second = first.withColumn("__rn", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    return second.where(F.col("__rn") <= n).drop("__rn")
+    final = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
+    return merged.withColumn("__rn", F.row_number().over(final)).where(F.col("__rn") <= n).drop("__rn")
 
 
 def first_rows(df: DataFrame, n: int, order_cols: list[str] = TRANSACTION_COLUMNS) -> DataFrame:
-    """The first ``n`` rows under the total order (a top-n, not a full sort)."""
-    return df.orderBy(*total_order(order_cols)).limit(n)
+    """The first ``n`` rows of the frame under the total order, merged in levels like ``sample_batches``."""
+    return sample_batches(df, n, by=[], order_cols=order_cols)

@@ -44,3 +44,8 @@ def test_first_batch_filter_reaches_the_scan(spark):
     payments = batch_jobs.read_payments(spark, data_dir("sf0.001"))
     text = plan_text(batch_jobs.first_batch(payments))
     assert "EqualTo(source_file" in text
+
+
+def test_sampling_limits_each_task_before_the_shuffle(spark):
+    text = plan_text(batch_jobs.sample_batches(spark, data_dir("sf0.001")))
+    assert text.count("WindowGroupLimit") >= 2
