@@ -28,21 +28,26 @@ def write_batches(
     root: str,
     batches: list | None = None,
     by: str = "batch_date",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> list:
     """Write ``df`` under ``root`` partitioned by ``by``, replacing only the batches written.
 
     ``batches`` lists the processed batch values; any of them without rows
-    in ``df`` is overwritten with an empty partition. Each batch is written
-    by ``files_per_batch`` tasks (one file each): one file per batch by
-    default, more to spread a very large batch over several tasks.
-    Returns the emptied batch values.
+    in ``df`` is overwritten with an empty partition. By default rows are
+    rebalanced on the batch key: adaptive execution keeps each batch in one
+    task, so an ordinary batch is written as one file, and splits only a
+    batch far larger than the advisory partition size over several tasks.
+    ``files_per_batch=k`` instead salts every batch over ``k`` keys, so
+    each batch is written by up to ``k`` tasks. Returns the emptied batch
+    values.
     """
-    if files_per_batch > 1:
+    if files_per_batch:
         spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_batch))
-        placed = df.repartition(F.col(by), spread)
+        # An explicit partition count keeps adaptive execution from merging the salted parts.
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        placed = df.repartition(max(n, files_per_batch), F.col(by), spread)
     else:
-        placed = df.repartition(F.col(by))
+        placed = df.hint("rebalance", by)
     (
         placed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

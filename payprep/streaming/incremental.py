@@ -54,7 +54,7 @@ def typed_daily_rows(text: DataFrame, watch_root: str) -> DataFrame:
 def write_file_partitions(clean: DataFrame, out_root: str) -> None:
     """Write clean rows partitioned by batch date and file, replacing only those files' partitions."""
     (
-        clean.repartition("batch_date", "source_file")
+        clean.hint("rebalance", "batch_date", "source_file")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_date", "source_file")

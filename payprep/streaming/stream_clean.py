@@ -49,6 +49,7 @@ def stage_rows(batch: DataFrame, epoch_id: int, rows_root: str) -> None:
     (
         with_batch_date(batch)
         .withColumn(EPOCH, F.lit(int(epoch_id)))
+        .hint("rebalance", "batch_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_date", EPOCH)

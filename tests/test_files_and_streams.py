@@ -147,3 +147,14 @@ def test_stream_audit_equals_batch_audit(spark, scratch):
     expected = audit.audit_findings(with_batch_date(payments))
     result = stream_audit.stream_audit_findings(spark, state)
     assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
+
+
+def test_salted_writer_spreads_each_batch(spark, scratch):
+    src = os.path.join(scratch, "in")
+    write_file(src, "2021-06-01.txt", day_lines("2021-06-01", 60, 1))
+    rows = files.read_batches(spark, src)
+    out = os.path.join(scratch, "out")
+    sinks.write_batches(rows, out, files_per_batch=3)
+    part = os.path.join(out, "batch_date=2021-06-01")
+    assert 2 <= len([n for n in os.listdir(part) if n.endswith(".parquet")]) <= 3
+    assert sinks.read_written(spark, out, CLEAN_COLUMNS).count() == 60
