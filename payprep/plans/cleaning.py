@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payprep.operators.sampling import sample_batches
 from payprep.operators.outliers import cap_flags, cap_outliers, fill_mean, trim_outliers
 from payprep.operators.quantiles import DEFAULT_ACCURACY, DEFAULT_P, batch_quantiles, thresholds_wide
 from payprep.operators.rules import (
@@ -57,8 +58,15 @@ def clean_trimmed(
     by: list[str] = ["batch_date"],
     cols: list[str] = TRIM_COLUMNS,
     accuracy: int = DEFAULT_ACCURACY,
+    limit: int | None = None,
 ) -> DataFrame:
-    """Clean rows and drop per-batch outliers of amount, then seconds."""
+    """Clean rows and drop per-batch outliers of amount, then seconds.
+
+    ``limit=n`` first keeps each batch's first ``n`` raw rows under the
+    total order (before any rule), as the scheduled job does.
+    """
+    if limit is not None:
+        df = sample_batches(df, limit, by=by)
     kept = apply_row_rules(df)
     return trim_outliers(kept, cols, p, by, exact, accuracy)
 

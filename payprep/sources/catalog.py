@@ -67,15 +67,15 @@ def daily_files(listing: DataFrame) -> DataFrame:
     )
 
 
-def list_batches(listing: DataFrame) -> DataFrame:
-    """Delivered objects without the training extract and empty objects, by path.
+def list_batches(listing: DataFrame, exclude: tuple[str, ...] = (TRAINING_EXTRACT,)) -> DataFrame:
+    """Delivered objects without the excluded names (the training extract) and empty objects, by path.
 
     ``batch_date`` is NULL when the name's first ten characters are not a
     real ``yyyy-MM-dd`` date.
     """
     name = object_name(F.col("path"))
     return (
-        listing.where((F.col("length") > 0) & (name != F.lit(TRAINING_EXTRACT)))
+        listing.where((F.col("length") > 0) & ~name.isin(list(exclude)))
         .select(
             name.alias("source_file"),
             batch_date_from_name(name).alias("batch_date"),

@@ -167,3 +167,14 @@ def test_bracket_that_misses_falls_back_to_histogram(spark):
     exact = exact_quantiles(df, ["tx_amount"], strategy="histogram")
     assert missed.exceptAll(exact).count() == 0 and exact.exceptAll(missed).count() == 0
     assert {r["quantile_value"] for r in missed.collect()} == {990.0, 10.0}
+
+
+def test_trimming_with_a_row_limit_equals_the_scheduled_job(spark):
+    from payprep.plans import cleaning
+
+    root = data_dir("sf0.01")
+    payments = batch_jobs.read_payments(spark, root)
+    first = batch_jobs.first_batch(payments)
+    limited = cleaning.clean_trimmed(first, limit=1000).select(*CLEAN_COLUMNS)
+    scheduled = batch_jobs.clean_trimmed_first_batch(spark, root)
+    assert limited.exceptAll(scheduled).count() == 0 and scheduled.exceptAll(limited).count() == 0
