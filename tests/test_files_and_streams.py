@@ -158,3 +158,36 @@ def test_salted_writer_spreads_each_batch(spark, scratch):
     part = os.path.join(out, "batch_date=2021-06-01")
     assert 2 <= len([n for n in os.listdir(part) if n.endswith(".parquet")]) <= 3
     assert sinks.read_written(spark, out, CLEAN_COLUMNS).count() == 60
+
+
+def test_replayed_micro_batches_change_nothing(spark, scratch):
+    """A micro-batch run again after a failure (same id, same rows) rewrites only its own output."""
+    from payprep.sources.tables import with_batch_date
+
+    payments = _payment_rows(spark, ["2021-06-01", "2021-06-02"])
+    state_audit = os.path.join(scratch, "audit")
+    stream_audit.audit_partials(payments, 0, state_audit)
+    stream_audit.audit_partials(payments, 0, state_audit)
+    expected = audit.audit_findings(with_batch_date(payments))
+    result = stream_audit.stream_audit_findings(spark, state_audit)
+    assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
+
+    state_rows, out = os.path.join(scratch, "rows"), os.path.join(scratch, "out")
+    stream_clean.stage_rows(payments, 0, os.path.join(state_rows, "rows"))
+    stream_clean.stage_rows(payments, 0, os.path.join(state_rows, "rows"))
+    stream_clean.emit_complete(spark, state_rows, out, finished=True)
+    stream_clean.emit_complete(spark, state_rows, out, finished=True)
+    clean = sinks.read_written(spark, out, CLEAN_COLUMNS)
+    expected_clean = cleaning.clean_capped(with_batch_date(payments)).select(*CLEAN_COLUMNS)
+    assert clean.exceptAll(expected_clean).count() == 0 and expected_clean.exceptAll(clean).count() == 0
+
+
+def test_replayed_file_batch_changes_nothing(spark, scratch):
+    watch, out = os.path.join(scratch, "watch"), os.path.join(scratch, "out")
+    write_file(watch, "gw/2021-06-01.txt", day_lines("2021-06-01", 10, 1))
+    text = files.read_text_fields(spark, [os.path.join(watch, "gw/2021-06-01.txt")])
+    incremental.clean_files_batch(text, watch, out)
+    incremental.clean_files_batch(text, watch, out)
+    result = incremental.read_incremental_output(spark, out)
+    expected = cleaning.clean_capped(files.read_batches(spark, watch), by=["source_file"]).select(*CLEAN_COLUMNS)
+    assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
