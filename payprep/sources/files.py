@@ -21,7 +21,7 @@ from payprep.sources.catalog import daily_files, list_objects
 from payprep.sources.parsing import field_columns, split_fields, typed_columns
 
 
-def _relative_key(path_col: F.Column, root: str) -> F.Column:
+def relative_key(path_col: F.Column, root: str) -> F.Column:
     """The part of a file's URI after ``root`` (its object key), whatever scheme prefixes it."""
     base = root.rstrip("/").split(":", 1)[-1].lstrip("/")
     return F.regexp_extract(path_col, r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?/*" + re.escape(base) + r"/(.*)$", 1)
@@ -52,7 +52,7 @@ def read_csv_typed(spark: SparkSession, root: str, glob: str = "*.txt") -> DataF
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .csv(root)
-        .select(*TRANSACTION_COLUMNS, _relative_key(F.col("_metadata.file_path"), root).alias("file_key"))
+        .select(*TRANSACTION_COLUMNS, relative_key(F.col("_metadata.file_path"), root).alias("file_key"))
     )
     return typed_columns(text, keep=["file_key"])
 
@@ -72,7 +72,7 @@ def read_text_split(spark: SparkSession, root: str, glob: str = "*.txt") -> Data
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
         .text(root)
-        .select("value", _relative_key(F.col("_metadata.file_path"), root).alias("file_key"))
+        .select("value", relative_key(F.col("_metadata.file_path"), root).alias("file_key"))
     )
     return lines.where(F.col("value").contains(",")).select(
         *field_columns(split_fields(F.col("value"))), "file_key"
@@ -109,7 +109,7 @@ def read_batches(
         text = empty
     else:
         text = read_text_fields(spark, paths).select(
-            *schema_cols, _relative_key(F.col("file_path"), root).alias("file_key")
+            *schema_cols, relative_key(F.col("file_path"), root).alias("file_key")
         )
     rows = typed_columns(text, keep=["file_key"])
     return rows.withColumnRenamed("file_key", "source_file").withColumn(

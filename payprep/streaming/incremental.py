@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from payprep.functions.columns import batch_date_from_name, is_daily_file_name, object_name
 from payprep.plans import cleaning
 from payprep.schema import CLEAN_COLUMNS, RAW_TEXT_SCHEMA, TRANSACTION_COLUMNS
-from payprep.sources.files import _relative_key
+from payprep.sources.files import relative_key
 from payprep.sources.parsing import typed_columns
 
 DAILY_GLOB = "????-??-??.txt"
@@ -45,7 +45,7 @@ def daily_file_stream(spark: SparkSession, watch_root: str, max_files_per_trigge
 
 def typed_daily_rows(text: DataFrame, watch_root: str) -> DataFrame:
     """Typed rows with ``source_file`` and ``batch_date``; files whose name is no real date are dropped."""
-    keyed = text.select(*TRANSACTION_COLUMNS, _relative_key(F.col("file_path"), watch_root).alias("source_file"))
+    keyed = text.select(*TRANSACTION_COLUMNS, relative_key(F.col("file_path"), watch_root).alias("source_file"))
     rows = typed_columns(keyed, keep=["source_file"])
     rows = rows.where(is_daily_file_name(object_name(F.col("source_file"))))
     return rows.withColumn("batch_date", batch_date_from_name(object_name(F.col("source_file"))))
