@@ -14,18 +14,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payprep.operators.quantiles import (
     DEFAULT_ACCURACY,
     DEFAULT_P,
+    _keys_join,
+    _long_values,
     batch_quantiles,
+    target_rank,
     thresholds_wide,
+    valid_value,
 )
 from payprep.operators.rules import date_mismatch, missing_any
-from payprep.operators.smalljoin import join_stats
+from payprep.operators.smalljoin import bounded, join_stats, small_table
 from payprep.schema import (
     FRAUD_LABELS,
     NUMERIC_COLUMNS,
@@ -46,6 +50,7 @@ class Check:
     column_name: str
     predicate: Column
     needs_threshold: bool = False
+    factor: float | None = None
 
 
 def nan_check(col: str = "tx_amount") -> Check:
@@ -87,7 +92,7 @@ def outlier_check(col: str, factor: float = OUTLIER_FACTOR) -> Check:
     """
     v = F.col(col).cast("double")
     pred = ~F.isnan(v) & (v > F.lit(float(factor)) * F.col(f"q__{col}"))
-    return Check("outlier", col, pred, needs_threshold=True)
+    return Check("outlier", col, pred, needs_threshold=True, factor=float(factor))
 
 
 def all_checks(factor: float = OUTLIER_FACTOR, zero_pad: bool = True) -> list[Check]:
@@ -102,15 +107,26 @@ def all_checks(factor: float = OUTLIER_FACTOR, zero_pad: bool = True) -> list[Ch
     )
 
 
-def run_checks(
-    df: DataFrame,
-    checks: list[Check],
-    by: list[str] = ["batch_date"],
-    p: float = DEFAULT_P,
-    exact: bool = True,
-    accuracy: int = DEFAULT_ACCURACY,
+def _long_findings(counts: DataFrame, checks: list[Check], by: list[str]) -> DataFrame:
+    findings = F.inline(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(c.check_name).alias("check_name"),
+                    F.lit(c.column_name).alias("column_name"),
+                    F.col(f"c{i}").cast("long").alias("n_bad"),
+                )
+                for i, c in enumerate(checks)
+            ]
+        )
+    )
+    return counts.select(*by, findings)
+
+
+def _counted_with_thresholds(
+    df: DataFrame, checks: list[Check], by: list[str], p: float, exact: bool, accuracy: int
 ) -> DataFrame:
-    """Count bad values per batch for every check, zeros included, in long form."""
+    """Thresholds from their own aggregate, joined back, then every check counted in one pass."""
     threshold_cols = [c.column_name for c in checks if c.needs_threshold]
     rows = df
     if threshold_cols:
@@ -121,19 +137,110 @@ def run_checks(
     counts = rows.groupBy(*by).agg(
         *[F.count_if(F.coalesce(c.predicate, F.lit(False))).alias(f"c{i}") for i, c in enumerate(checks)]
     )
-    findings = F.inline(
+    return _long_findings(counts, checks, by)
+
+
+def _two_pass_counts(df: DataFrame, checks: list[Check], by: list[str], p: float, accuracy: int) -> DataFrame | None:
+    """Every check with exact outlier thresholds in two scans, or None if a bracket missed.
+
+    Pass 1 counts the plain checks and builds, per batch and outlier
+    column, a sketch bracket ``[lo, hi]`` around the percentile. Pass 2
+    counts, per batch and column, the rows below / inside / above the
+    bracket (inside: per distinct value) and, for the outlier bound
+    ``factor * p99`` that must lie in ``[factor*lo, factor*hi]``, the rows
+    certainly above it and the distinct values in between. The exact
+    percentile then settles the in-between values. Only sketches and
+    per-value counts near the two bounds cross the shuffle.
+    """
+    plain = [c for c in checks if not c.needs_threshold]
+    outliers = [c for c in checks if c.needs_threshold]
+    cols = [c.column_name for c in outliers]
+    factors = {c.column_name: c.factor for c in outliers}
+    delta = 3.0 / accuracy
+    lo_p, hi_p = (min(1.0, max(0.0, x)) for x in (p - delta, p + delta))
+    aggs = [F.count_if(F.coalesce(c.predicate, F.lit(False))).alias(f"p{i}") for i, c in enumerate(plain)]
+    for c in cols:
+        v = valid_value(c)
+        aggs += [F.percentile_approx(v, [lo_p, hi_p], accuracy).alias(f"b__{c}"), F.count(v).alias(f"n__{c}")]
+    first, _ = small_table(df.groupBy(*by).agg(*aggs))
+
+    keys = [*by, "column_name"]
+    brackets = first.select(
+        *by,
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("column_name"),
+                        F.col(f"b__{c}")[0].cast("double").alias("lo"),
+                        F.col(f"b__{c}")[1].cast("double").alias("hi"),
+                        F.col(f"n__{c}").cast("long").alias("n_values"),
+                        F.lit(factors[c]).alias("factor"),
+                    )
+                    for c in cols
+                ]
+            )
+        ),
+    )
+    side = bounded(brackets)
+    values = _long_values(df, cols, by).where(F.col("value").isNotNull())
+    placed = _keys_join(values, side.select(*keys, "lo", "hi", "factor"), keys, "inner")
+    v, lo, hi, fac = F.col("value"), F.col("lo"), F.col("hi"), F.col("factor")
+    rank_side = F.when(v < lo, 0).when(v > hi, 2).otherwise(1)
+    out_side = F.when(v > fac * hi, 2).when(v > fac * lo, 1).otherwise(0)
+    records = F.inline(
         F.array(
-            *[
-                F.struct(
-                    F.lit(c.check_name).alias("check_name"),
-                    F.lit(c.column_name).alias("column_name"),
-                    F.col(f"c{i}").cast("long").alias("n_bad"),
-                )
-                for i, c in enumerate(checks)
-            ]
+            F.struct(F.lit("rank").alias("family"), rank_side.alias("side"), F.when(rank_side == 1, v).alias("v")),
+            F.struct(F.lit("bound").alias("family"), out_side.alias("side"), F.when(out_side == 1, v).alias("v")),
         )
     )
-    return counts.select(*by, findings)
+    counted = placed.select(*keys, records).groupBy(*keys, "family", "side", "v").agg(F.count(F.lit(1)).alias("cnt"))
+    counted, _ = small_table(counted)
+
+    running = Window.partitionBy(*keys).orderBy("side", "v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranks = _keys_join(counted.where(F.col("family") == "rank"), side.select(*keys, "n_values"), keys, "inner")
+    ranks = ranks.withColumn("cum", F.sum("cnt").over(running)).withColumn("k", target_rank(F.col("n_values"), p))
+    q = ranks.where(
+        (F.col("side") == 1) & (F.col("cum") >= F.col("k")) & (F.col("cum") - F.col("cnt") < F.col("k"))
+    ).select(*keys, F.col("v").alias("q"))
+    resolved = _keys_join(side.select(*keys, "n_values", "factor"), q, keys, "left")
+    if resolved.where((F.col("n_values") > 0) & F.col("q").isNull()).count() > 0:
+        return None
+    bound = _keys_join(counted.where(F.col("family") == "bound"), resolved, keys, "inner")
+    above = (F.col("side") == 2) | ((F.col("side") == 1) & (F.col("v") > F.col("factor") * F.col("q")))
+    outlier_counts = bound.groupBy(*keys).agg(F.sum(F.when(above, F.col("cnt")).otherwise(0)).cast("long").alias("n"))
+    per_group = _keys_join(brackets.select(*keys), outlier_counts, keys, "left").select(
+        *by,
+        F.lit("outlier").alias("check_name"),
+        "column_name",
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_bad"),
+    )
+    if not plain:
+        return per_group
+    plain_long = _long_findings(first.select(*by, *[F.col(f"p{i}").alias(f"c{i}") for i in range(len(plain))]), plain, by)
+    return plain_long.unionByName(per_group)
+
+
+def run_checks(
+    df: DataFrame,
+    checks: list[Check],
+    by: list[str] = ["batch_date"],
+    p: float = DEFAULT_P,
+    exact: bool = True,
+    accuracy: int = DEFAULT_ACCURACY,
+) -> DataFrame:
+    """Count bad values per batch for every check, zeros included, in long form.
+
+    Plain checks cost one grouped aggregate. With exact outlier checks the
+    whole audit takes two scans (``_two_pass_counts``); approximate
+    thresholds, or a sketch bracket that misses, use thresholds joined back
+    before one counting pass.
+    """
+    if exact and any(c.needs_threshold for c in checks):
+        fused = _two_pass_counts(df, checks, by, p, accuracy)
+        if fused is not None:
+            return fused
+    return _counted_with_thresholds(df, checks, by, p, exact, accuracy)
 
 
 def audit_findings(

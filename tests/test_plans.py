@@ -29,12 +29,16 @@ def test_no_python_in_plans(spark, query):
     assert not any(node in text for node in PYTHON_NODES)
 
 
-@pytest.mark.parametrize("query", [batch_jobs.clean_capped_batches, batch_jobs.audit_findings])
-def test_one_parquet_scan_after_statistics(spark, query):
-    text = plan_text(query(spark, data_dir("sf0.001")))
+def test_main_pass_is_one_scan_after_statistics(spark):
+    text = plan_text(batch_jobs.clean_capped_batches(spark, data_dir("sf0.001")))
     assert text.count("FileScan parquet") == 1
 
 
+def test_audit_needs_no_scan_after_its_two_passes(spark):
+    text = plan_text(batch_jobs.audit_findings(spark, data_dir("sf0.001")))
+    assert text.count("FileScan parquet") == 0
+
+
 def test_manifest_filter_reaches_the_scan(spark):
     text = plan_text(batch_jobs.read_manifest_batches(spark, data_dir("sf0.001")))
     assert "PushedFilters: [In(source_file" in text or "PushedFilters: [IsNotNull(source_file), In(source_file" in text

@@ -99,3 +99,31 @@ def test_bracketed_percentile_is_exact(spark, groups, p):
         if not values:
             continue
         assert got[day] == brute_force(values, p), (values, p)
+
+
+@SETTINGS
+@given(
+    st.dictionaries(st.integers(min_value=0, max_value=3), st.lists(VALUES, max_size=150), min_size=1, max_size=3),
+    st.sampled_from([0.0, 0.5, 0.99, 1.0]),
+    st.sampled_from([1.0, 2.0, 100.0]),
+)
+def test_two_pass_outlier_counts_are_exact(spark, groups, p, factor):
+    from payprep.operators import audit
+
+    rows = [(dt.date(2021, 6, 1 + g), v) for g, values in groups.items() for v in values]
+    if not rows:
+        return
+    df = spark.createDataFrame(rows, "batch_date date, tx_amount double")
+    checks = [audit.nan_check("tx_amount"), audit.outlier_check("tx_amount", factor)]
+    # A coarse sketch makes the bracket wide and its edges land on ties.
+    fused = audit._two_pass_counts(df, checks, ["batch_date"], p, accuracy=20)
+    got = {(r["batch_date"], r["check_name"]): r["n_bad"] for r in fused.collect()}
+    for g, values in groups.items():
+        if not values:
+            continue
+        day = dt.date(2021, 6, 1 + g)
+        q, _ = brute_force(values, p)
+        finite = [v for v in values if v is not None and not math.isnan(v)]
+        want = 0 if q is None else sum(1 for v in finite if v > factor * q)
+        assert got[(day, "outlier")] == want, (values, p, factor)
+        assert got[(day, "nan")] == sum(1 for v in values if v is not None and math.isnan(v))
