@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payprep.functions.columns import datetime_date_part, real_date
@@ -128,3 +128,35 @@ def customer_concentration(df: DataFrame, by: list[str] = ["batch_date"]) -> Dat
         F.col("top.n").cast("long").alias("top_customer_rows"),
         (F.col("top.n").cast("double") / F.col("n_rows")).alias("top_share"),
     )
+
+
+# Lower edges of the decade bands amounts are counted in: 0.01, 0.1, 1, ..., 1e9.
+AMOUNT_DECADES = [10.0**k for k in range(-2, 10)]
+
+
+def amount_band_names() -> list[str]:
+    """Band names in ascending order of amount, after the three special bands."""
+    edges = AMOUNT_DECADES + [float("inf")]
+    return [f"{lo:g} to {hi:g}" for lo, hi in zip(edges, edges[1:])]
+
+
+def amount_distribution(df: DataFrame, by: list[str] = ["batch_date"]) -> DataFrame:
+    """Rows per batch and amount band, with each band's share of the batch.
+
+    Bands: ``missing`` (NULL or NaN), ``negative``, ``zero``,
+    ``below 0.01``, then one band per decade from 0.01 upwards. Counting
+    is one grouped aggregate with map-side partial aggregation.
+    """
+    a = F.col("tx_amount")
+    names = amount_band_names()
+    band = (
+        F.when(a.isNull() | F.isnan(a), F.lit("missing"))
+        .when(a < 0, F.lit("negative"))
+        .when(a == 0, F.lit("zero"))
+        .when(a < AMOUNT_DECADES[0], F.lit(f"below {AMOUNT_DECADES[0]:g}"))
+    )
+    for lo, name in reversed(list(zip(AMOUNT_DECADES, names))):
+        band = band.when(a >= lo, F.lit(name))
+    counts = df.groupBy(*by, band.alias("band")).agg(F.count(F.lit(1)).alias("n_rows"))
+    totals = F.sum("n_rows").over(Window.partitionBy(*by))
+    return counts.select(*by, "band", F.col("n_rows").cast("long"), (F.col("n_rows") / totals).alias("share"))

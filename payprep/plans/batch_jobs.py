@@ -322,3 +322,8 @@ def manifest_check(spark: SparkSession, root: str) -> DataFrame:
 def customer_concentration(spark: SparkSession, root: str) -> DataFrame:
     """Per batch, how concentrated payments are on the busiest account."""
     return profile.customer_concentration(_payments(spark, root))
+
+
+def audit_amount_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per batch and amount band, to compare the shape of amounts across days."""
+    return profile.amount_distribution(_payments(spark, root))

@@ -396,3 +396,22 @@ FROM tot t LEFT JOIN (SELECT * FROM top WHERE rn = 1) p USING (batch_date)"""
 CLEAN_TRIMMED_FILE_ROWS_SQL = f"""
 WITH raw AS ({DAILY_BATCH_ROWS_SQL}), kept AS {kept_rows('raw')}
 {trimmed('kept', by='source_file').replace('WITH t1 AS', ', t1 AS', 1)}"""
+
+
+def _amount_bands() -> str:
+    from payprep.operators.profile import AMOUNT_DECADES, amount_band_names
+
+    whens = " ".join(
+        f"WHEN tx_amount >= {lo!r} THEN '{name}'"
+        for lo, name in reversed(list(zip(AMOUNT_DECADES, amount_band_names())))
+    )
+    return (
+        "CASE WHEN tx_amount IS NULL OR isnan(tx_amount) THEN 'missing' WHEN tx_amount < 0 THEN 'negative' "
+        f"WHEN tx_amount = 0 THEN 'zero' WHEN tx_amount < {AMOUNT_DECADES[0]!r} THEN 'below {AMOUNT_DECADES[0]:g}' "
+        f"{whens} END"
+    )
+
+
+AMOUNT_DISTRIBUTION_SQL = f"""
+SELECT batch_date, band, n_rows, n_rows / sum(n_rows) OVER (PARTITION BY batch_date) AS share
+FROM (SELECT batch_date, {_amount_bands()} AS band, count(*) AS n_rows FROM ({RAW}) r GROUP BY ALL) x"""

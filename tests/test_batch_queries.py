@@ -50,6 +50,7 @@ CASES = {
     "read_manifest_batches": (q.read_manifest_batches, sql.MANIFEST_ROWS_SQL),
     "clean_manifest_batches": (q.clean_manifest_batches, sql.CLEAN_MANIFEST_ROWS_SQL),
     "customer_concentration": (q.customer_concentration, sql.CUSTOMER_CONCENTRATION_SQL),
+    "audit_amount_distribution": (q.audit_amount_distribution, sql.AMOUNT_DISTRIBUTION_SQL),
 }
 
 
