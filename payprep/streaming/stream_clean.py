@@ -4,8 +4,10 @@ A batch can only be capped once all of its rows are known. Each
 micro-batch therefore lands its rows in a staging table partitioned by
 batch date and micro-batch id (dynamic overwrite, so a replayed
 micro-batch rewrites its own partition and nothing is counted twice).
-A batch date is emitted - cleaned, capped over all its staged rows and
-written with dynamic partition overwrite - once it is complete: when the
+The dates each micro-batch carried go to a small arrivals table, so
+deciding completeness never reads the staged rows. A batch date is
+emitted - cleaned, capped over all its staged rows (read by partition)
+and written with dynamic partition overwrite - once it is complete: when the
 stream has seen rows ``lateness_days`` past it, or when the caller
 declares the input finished. A date that receives rows after it was
 emitted is emitted again, replacing its partition, so the final output
@@ -31,6 +33,7 @@ EPOCH = "_epoch"
 def _paths(state_root: str) -> dict:
     return {
         "rows": os.path.join(state_root, "rows"),
+        "arrivals": os.path.join(state_root, "arrivals"),
         "emitted": os.path.join(state_root, "emitted"),
         "checkpoint": os.path.join(state_root, "checkpoint"),
     }
@@ -44,26 +47,44 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def stage_rows(batch: DataFrame, epoch_id: int, rows_root: str) -> None:
-    """Land one micro-batch's rows under (batch_date, micro-batch id), replacing a replay."""
-    (
-        with_batch_date(batch)
-        .withColumn(EPOCH, F.lit(int(epoch_id)))
-        .hint("rebalance", "batch_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_date", EPOCH)
-        .parquet(rows_root)
-    )
+def stage_rows(batch: DataFrame, epoch_id: int, rows_root: str, arrivals_root: str | None = None) -> None:
+    """Land one micro-batch's rows under (batch_date, micro-batch id), replacing a replay.
+
+    The batch dates the micro-batch carried are recorded in a small
+    arrivals table, so deciding which dates are complete never reads the
+    staged rows.
+    """
+    rows = with_batch_date(batch).withColumn(EPOCH, F.lit(int(epoch_id)))
+    rows.persist()
+    try:
+        (
+            rows.hint("rebalance", "batch_date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_date", EPOCH)
+            .parquet(rows_root)
+        )
+        arrivals_root = arrivals_root or os.path.join(os.path.dirname(rows_root.rstrip("/")), "arrivals")
+        (
+            rows.select("batch_date", EPOCH)
+            .distinct()
+            .coalesce(1)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(EPOCH)
+            .parquet(arrivals_root)
+        )
+    finally:
+        rows.unpersist()
 
 
 def emit_complete(spark: SparkSession, state_root: str, out_root: str, lateness_days: int = 2, finished: bool = False) -> list:
     """Clean and write every complete batch date whose staged rows changed since it was emitted."""
     paths = _paths(state_root)
-    staged = _read_if_present(spark, paths["rows"])
-    if staged is None:
+    arrivals = _read_if_present(spark, paths["arrivals"])
+    if arrivals is None:
         return []
-    latest = staged.groupBy("batch_date").agg(F.max(EPOCH).alias("through"))
+    latest = arrivals.groupBy("batch_date").agg(F.max(EPOCH).alias("through"))
     emitted = _read_if_present(spark, paths["emitted"])
     if emitted is not None:
         done = emitted.groupBy("batch_date").agg(F.max("through").alias("done"))
@@ -72,13 +93,13 @@ def emit_complete(spark: SparkSession, state_root: str, out_root: str, lateness_
         latest = latest.withColumn("done", F.lit(None).cast("long"))
     pending = latest.where(F.col("done").isNull() | (F.col("through") > F.col("done")))
     if not finished:
-        horizon = staged.agg(F.max("batch_date")).first()[0]
+        horizon = arrivals.agg(F.max("batch_date")).first()[0]
         pending = pending.where(F.col("batch_date") <= F.date_sub(F.lit(horizon), lateness_days))
     todo = pending.select("batch_date", "through").collect()
     if not todo:
         return []
     dates = [r["batch_date"] for r in todo]
-    rows = staged.where(F.col("batch_date").isin(dates)).drop(EPOCH)
+    rows = spark.read.parquet(paths["rows"]).where(F.col("batch_date").isin(dates)).drop(EPOCH)
     clean = cleaning.clean_capped(rows).select(*CLEAN_COLUMNS)
     sinks.write_batches(clean, out_root, batches=dates)
     marks = spark.createDataFrame([(r["batch_date"], int(r["through"])) for r in todo], "batch_date date, through long")
@@ -109,7 +130,7 @@ def run_stream_clean(
     paths = _paths(state_root)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        stage_rows(batch, epoch_id, paths["rows"])
+        stage_rows(batch, epoch_id, paths["rows"], paths["arrivals"])
         emit_complete(spark, state_root, out_root, lateness_days)
 
     query = (
