@@ -103,9 +103,13 @@ def new_files(listing: DataFrame, since) -> DataFrame:
 
 
 def arrival_delay(listing: DataFrame) -> DataFrame:
-    """Hours between the end of each daily file's day (midnight UTC) and its arrival."""
-    day_end = F.to_timestamp(F.date_add(F.col("batch_date"), 1))
-    delay = (F.unix_micros(F.col("modificationTime")) - F.unix_micros(day_end)) / F.lit(3.6e9)
+    """Hours between the end of each daily file's day (midnight UTC) and its arrival.
+
+    Both ends are absolute instants in microseconds, so the session's time
+    zone does not move the result.
+    """
+    day_end_micros = (F.unix_date(F.col("batch_date")).cast("long") + 1) * F.lit(86_400_000_000)
+    delay = (F.unix_micros(F.col("modificationTime")) - day_end_micros) / F.lit(3.6e9)
     return daily_files(listing).select(
         "path",
         "batch_date",
