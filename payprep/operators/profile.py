@@ -160,3 +160,22 @@ def amount_distribution(df: DataFrame, by: list[str] = ["batch_date"]) -> DataFr
     counts = df.groupBy(*by, band.alias("band")).agg(F.count(F.lit(1)).alias("n_rows"))
     totals = F.sum("n_rows").over(Window.partitionBy(*by))
     return counts.select(*by, "band", F.col("n_rows").cast("long"), (F.col("n_rows") / totals).alias("share"))
+
+
+def terminal_activity(df: DataFrame, by: list[str] = ["batch_date"]) -> DataFrame:
+    """Per batch and terminal: rows, distinct customers and fraud-labelled rows.
+
+    Rows are first collapsed to (batch, terminal, customer) with their
+    counts by a partial aggregate, so a busy terminal or account is
+    combined map-side; the second aggregate counts customers per terminal
+    from those few rows instead of a distinct over raw rows.
+    """
+    per_customer = df.groupBy(*by, "terminal_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("cnt"),
+        F.count_if(F.col("tx_fraud") == 1).alias("fraud"),
+    )
+    return per_customer.groupBy(*by, "terminal_id").agg(
+        F.sum("cnt").cast("long").alias("n_rows"),
+        F.count("customer_id").cast("long").alias("n_customers"),
+        F.sum("fraud").cast("long").alias("n_fraud"),
+    )

@@ -327,3 +327,8 @@ def customer_concentration(spark: SparkSession, root: str) -> DataFrame:
 def audit_amount_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Rows per batch and amount band, to compare the shape of amounts across days."""
     return profile.amount_distribution(_payments(spark, root))
+
+
+def terminal_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct customers and fraud rows per batch and terminal."""
+    return profile.terminal_activity(_payments(spark, root))

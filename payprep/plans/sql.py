@@ -415,3 +415,8 @@ def _amount_bands() -> str:
 AMOUNT_DISTRIBUTION_SQL = f"""
 SELECT batch_date, band, n_rows, n_rows / sum(n_rows) OVER (PARTITION BY batch_date) AS share
 FROM (SELECT batch_date, {_amount_bands()} AS band, count(*) AS n_rows FROM ({RAW}) r GROUP BY ALL) x"""
+
+TERMINAL_ACTIVITY_SQL = f"""
+SELECT batch_date, terminal_id, count(*) AS n_rows, count(DISTINCT customer_id) AS n_customers,
+       count(*) FILTER (WHERE tx_fraud = 1) AS n_fraud
+FROM ({RAW}) r GROUP BY batch_date, terminal_id"""

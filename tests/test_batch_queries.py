@@ -51,6 +51,7 @@ CASES = {
     "clean_manifest_batches": (q.clean_manifest_batches, sql.CLEAN_MANIFEST_ROWS_SQL),
     "customer_concentration": (q.customer_concentration, sql.CUSTOMER_CONCENTRATION_SQL),
     "audit_amount_distribution": (q.audit_amount_distribution, sql.AMOUNT_DISTRIBUTION_SQL),
+    "terminal_activity": (q.terminal_activity, sql.TERMINAL_ACTIVITY_SQL),
 }
 
 
