@@ -138,6 +138,8 @@ def test_stream_audit_equals_batch_audit(spark, scratch):
     shutil.copy(parts[0], watch)
     source = spark.readStream.schema(PAYMENT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(watch)
     stream_audit.run_stream_audit(spark, source, state)
+    assert stream_audit.compact(spark, state) is not None
+    assert stream_audit.compact(spark, state) is None
     for p in parts[1:]:
         shutil.copy(p, watch)
     stream_audit.run_stream_audit(spark, source, state)
