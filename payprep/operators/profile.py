@@ -179,3 +179,27 @@ def terminal_activity(df: DataFrame, by: list[str] = ["batch_date"]) -> DataFram
         F.count("customer_id").cast("long").alias("n_customers"),
         F.sum("fraud").cast("long").alias("n_fraud"),
     )
+
+
+def fraud_by_hour(df: DataFrame) -> DataFrame:
+    """Rows, labelled rows, fraud rows and fraud share per hour of day, across all batches.
+
+    The hour is read from datetime text of the exact form
+    ``yyyy-MM-dd HH:mm:ss`` with an hour from 00 to 23; other rows fall
+    under a NULL hour.
+    """
+    text = F.col("tx_datetime")
+    hour = F.when(
+        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+        F.substring(text, 12, 2).try_cast("int"),
+    )
+    hour = F.when((hour >= 0) & (hour <= 23), hour)
+    agg = df.groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("tx_fraud").isin(0, 1)).alias("n_labelled"),
+        F.count_if(F.col("tx_fraud") == 1).alias("n_fraud"),
+    )
+    return agg.withColumn(
+        "fraud_rate",
+        F.when(F.col("n_labelled") > 0, F.col("n_fraud").cast("double") / F.col("n_labelled")),
+    )

@@ -332,3 +332,8 @@ def audit_amount_distribution(spark: SparkSession, root: str) -> DataFrame:
 def terminal_activity(spark: SparkSession, root: str) -> DataFrame:
     """Rows, distinct customers and fraud rows per batch and terminal."""
     return profile.terminal_activity(_payments(spark, root))
+
+
+def fraud_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud share per hour of day across all batches."""
+    return profile.fraud_by_hour(_payments(spark, root, batch_date=False))

@@ -420,3 +420,16 @@ TERMINAL_ACTIVITY_SQL = f"""
 SELECT batch_date, terminal_id, count(*) AS n_rows, count(DISTINCT customer_id) AS n_customers,
        count(*) FILTER (WHERE tx_fraud = 1) AS n_fraud
 FROM ({RAW}) r GROUP BY batch_date, terminal_id"""
+
+FRAUD_BY_HOUR_SQL = """
+SELECT hour, count(*) AS n_rows, count(*) FILTER (WHERE tx_fraud IN (0, 1)) AS n_labelled,
+       count(*) FILTER (WHERE tx_fraud = 1) AS n_fraud,
+       CASE WHEN count(*) FILTER (WHERE tx_fraud IN (0, 1)) > 0
+            THEN CAST(count(*) FILTER (WHERE tx_fraud = 1) AS DOUBLE) / count(*) FILTER (WHERE tx_fraud IN (0, 1)) END
+         AS fraud_rate
+FROM (SELECT tx_fraud,
+             CASE WHEN regexp_full_match(tx_datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                       AND CAST(substr(tx_datetime, 12, 2) AS INTEGER) BETWEEN 0 AND 23
+                  THEN CAST(substr(tx_datetime, 12, 2) AS INTEGER) END AS hour
+      FROM payments) x
+GROUP BY hour"""

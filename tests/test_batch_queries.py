@@ -52,6 +52,7 @@ CASES = {
     "customer_concentration": (q.customer_concentration, sql.CUSTOMER_CONCENTRATION_SQL),
     "audit_amount_distribution": (q.audit_amount_distribution, sql.AMOUNT_DISTRIBUTION_SQL),
     "terminal_activity": (q.terminal_activity, sql.TERMINAL_ACTIVITY_SQL),
+    "fraud_by_hour": (q.fraud_by_hour, sql.FRAUD_BY_HOUR_SQL),
 }
 
 
