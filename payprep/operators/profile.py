@@ -203,3 +203,37 @@ def fraud_by_hour(df: DataFrame) -> DataFrame:
         "fraud_rate",
         F.when(F.col("n_labelled") > 0, F.col("n_fraud").cast("double") / F.col("n_labelled")),
     )
+
+
+def scenario_amount_profile(df: DataFrame) -> DataFrame:
+    """Per fraud scenario: rows, exact median and 99th percentile of amounts, and the night share.
+
+    Percentiles follow the package's definition (rank ``ceil(p * n)``
+    among non-NULL, non-NaN amounts) with the scenario as the group; night
+    is hours 00 to 05 of datetimes of the exact ``yyyy-MM-dd HH:mm:ss``
+    form, as a share of the scenario's rows with such a datetime.
+    """
+    from payprep.operators.quantiles import exact_quantiles
+    from payprep.operators.smalljoin import join_stats
+
+    key = ["tx_fraud_scenario"]
+    text = F.col("tx_datetime")
+    hour = F.when(
+        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+        F.substring(text, 12, 2).try_cast("int"),
+    )
+    counts = df.groupBy(*key).agg(
+        F.count(F.lit(1)).cast("long").alias("n_rows"),
+        F.count_if(hour.between(0, 23)).alias("n_timed"),
+        F.count_if(hour.between(0, 5)).alias("n_night"),
+    )
+    median = exact_quantiles(df, ["tx_amount"], 0.5, key).select(*key, F.col("quantile_value").alias("median_amount"))
+    p99 = exact_quantiles(df, ["tx_amount"], 0.99, key).select(*key, F.col("quantile_value").alias("p99_amount"))
+    joined = join_stats(join_stats(counts, median, key), p99, key)
+    return joined.select(
+        *key,
+        "n_rows",
+        "median_amount",
+        "p99_amount",
+        F.when(F.col("n_timed") > 0, F.col("n_night") / F.col("n_timed")).alias("night_share"),
+    )

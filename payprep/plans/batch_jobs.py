@@ -337,3 +337,8 @@ def terminal_activity(spark: SparkSession, root: str) -> DataFrame:
 def fraud_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Fraud share per hour of day across all batches."""
     return profile.fraud_by_hour(_payments(spark, root, batch_date=False))
+
+
+def scenario_amount_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How each labelled fraud scenario differs in amount and time of day."""
+    return profile.scenario_amount_profile(_payments(spark, root, batch_date=False))

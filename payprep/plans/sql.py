@@ -433,3 +433,19 @@ FROM (SELECT tx_fraud,
                   THEN CAST(substr(tx_datetime, 12, 2) AS INTEGER) END AS hour
       FROM payments) x
 GROUP BY hour"""
+
+SCENARIO_AMOUNT_PROFILE_SQL = f"""
+WITH h AS (SELECT tx_fraud_scenario, tx_amount,
+                  CASE WHEN regexp_full_match(tx_datetime, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                       THEN CAST(substr(tx_datetime, 12, 2) AS INTEGER) END AS hour
+           FROM payments),
+c AS (SELECT tx_fraud_scenario, count(*) AS n_rows,
+             count(*) FILTER (WHERE hour BETWEEN 0 AND 23) AS n_timed,
+             count(*) FILTER (WHERE hour BETWEEN 0 AND 5) AS n_night
+      FROM h GROUP BY tx_fraud_scenario),
+m AS {percentiles('h', ['tx_amount'], by='tx_fraud_scenario', p='0.5')},
+q AS {percentiles('h', ['tx_amount'], by='tx_fraud_scenario', p='0.99')}
+SELECT c.tx_fraud_scenario, c.n_rows, m.q_tx_amount AS median_amount, q.q_tx_amount AS p99_amount,
+       CASE WHEN n_timed > 0 THEN n_night / n_timed END AS night_share
+FROM c LEFT JOIN m ON c.tx_fraud_scenario IS NOT DISTINCT FROM m.tx_fraud_scenario
+       LEFT JOIN q ON c.tx_fraud_scenario IS NOT DISTINCT FROM q.tx_fraud_scenario"""

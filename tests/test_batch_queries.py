@@ -53,6 +53,7 @@ CASES = {
     "audit_amount_distribution": (q.audit_amount_distribution, sql.AMOUNT_DISTRIBUTION_SQL),
     "terminal_activity": (q.terminal_activity, sql.TERMINAL_ACTIVITY_SQL),
     "fraud_by_hour": (q.fraud_by_hour, sql.FRAUD_BY_HOUR_SQL),
+    "scenario_amount_profile": (q.scenario_amount_profile, sql.SCENARIO_AMOUNT_PROFILE_SQL),
 }
 
 
