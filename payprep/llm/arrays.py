@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 #: Text bytes that one numpy step works on. A longer text is a step of its own.
-STEP_BYTES = 4_000_000
+STEP_BYTES = 2_000_000
 
 
 def gather_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -28,7 +30,7 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return out
 
 
-def text_steps(batch: pa.RecordBatch, column: str = "text", step_bytes: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
+def text_steps(batch: pa.RecordBatch, column: str | int = "text", step_bytes: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of a batch that hold about ``step_bytes`` of text each, at least one row."""
     sizes = np.diff(text_bytes(batch.column(column))[1])
     step = np.cumsum(sizes) // step_bytes
@@ -50,3 +52,21 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + n + 1]
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def add_columns(df: DataFrame, source: str, fields: list[StructField], compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+    """Add columns that ``compute`` makes from column ``source``, a few megabytes at a time.
+
+    Columns of ``df`` that already have one of these names are replaced;
+    all others pass as they are. Tasks hold one step's results at most.
+    """
+    df = df.drop(*(f.name for f in fields if f.name != source))
+    at, kept = df.columns.index(source), [i for i, c in enumerate(df.columns) if c not in {f.name for f in fields}]
+    schema = StructType([*(df.schema[i] for i in kept), *fields])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for step in text_steps(batch, at):
+                yield pa.record_batch([*(step.column(i) for i in kept), *compute(step.column(at))], schema.names)
+
+    return df.mapInArrow(run, schema)

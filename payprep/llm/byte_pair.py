@@ -17,10 +17,9 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StructField
 
-from payprep.llm.arrays import gather_runs, offsets_of, text_bytes, text_steps
+from payprep.llm.arrays import add_columns, gather_runs, offsets_of, text_bytes
 from payprep.llm.units import UnitEncoder
 
 #: How the public byte-level vocabularies split a text before merging.
@@ -215,30 +214,22 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", to: str = "i
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    @F.arrow_udf(BinaryType())
-    def encode(texts: pa.Array) -> pa.Array:
-        coder, out = _coder(shared.value, pattern), []
-        for step in text_steps(pa.record_batch([texts], ["text"])):
-            ids, offsets = coder.encode(step.column(0).to_pylist())
-            out.append(_binaries(ids.astype("<u4"), offsets))
-        return pa.concat_arrays(out) if out else pa.array([], pa.binary())
+    def encode(texts: pa.Array) -> list[pa.Array]:
+        ids, offsets = _coder(shared.value, pattern).encode(texts.to_pylist())
+        return [_binaries(ids.astype("<u4"), offsets)]
 
-    # Spark then plans one evaluation, however many expressions use the ids.
-    return docs.withColumn(to, encode.asNondeterministic()(F.col(text)))
+    return add_columns(docs, text, [StructField(to, BinaryType())], encode)
 
 
 def decode_ids(encoded: DataFrame, ranks: bytes, ids: str = "ids", to: str = "decoded") -> DataFrame:
     """Add column ``to``: the bytes that the ids of ``encode_texts`` stand for; null ids give none."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
-    @F.arrow_udf(BinaryType())
-    def decode(column: pa.Array) -> pa.Array:
-        coder, out = _coder(shared.value, SPLIT_PATTERN), []
-        for step in text_steps(pa.record_batch([column], ["ids"]), "ids"):
-            data, offsets = text_bytes(step.column(0))
-            tokens = np.frombuffer(data.tobytes(), "<u4").astype(np.int64)
-            ends = offsets_of(coder.decoded_lengths(tokens))
-            out.append(_binaries(coder.decode(tokens), ends[offsets // 4]))
-        return pa.concat_arrays(out) if out else pa.array([], pa.binary())
-
-    return encoded.withColumn(to, decode(F.col(ids)))
+    def decode(column: pa.Array) -> list[pa.Array]:
+        coder = _coder(shared.value, SPLIT_PATTERN)
+        data, offsets = text_bytes(column)
+        tokens = np.frombuffer(data.tobytes(), "<u4").astype(np.int64)
+        ends = offsets_of(coder.decoded_lengths(tokens))
+        return [_binaries(coder.decode(tokens), ends[offsets // 4])]
+
+    return add_columns(encoded, ids, [StructField(to, BinaryType())], decode)

@@ -16,7 +16,7 @@ import numpy as np
 from payprep.llm.arrays import gather_runs, offsets_of
 
 #: Distinct units that a task remembers before it starts afresh.
-REMEMBERED_UNITS = 400_000
+REMEMBERED_UNITS = 200_000
 
 
 class _Numbers(dict):
