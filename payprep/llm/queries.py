@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payprep.llm import byte_pair
+from payprep.llm import byte_pair, token_files
+from payprep.session import scratch_path
 from payprep.sources.tables import read_table
 
 
@@ -21,10 +22,19 @@ def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of every document's ids and of the bytes they decode to."""
     ranks = _vocabulary("byte_bpe_multi_50k.tiktoken")
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    coded = byte_pair.decode_ids(byte_pair.encode_texts(docs, ranks), ranks)
+    coded = byte_pair.decode_ids(byte_pair.encode_texts(docs, ranks).drop("text"), ranks)
     return coded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def write_and_read_token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Position, length and checksum of every document's ids, from token files that this writes."""
+    folder = scratch_path(spark, "token-files")
+    token_files.write_token_files(read_table(spark, root, "documents"), folder, _vocabulary("byte_bpe_50k.json").decode())
+    return token_files.read_token_files(spark, folder).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
