@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payprep.llm import byte_pair, token_files
+from payprep.llm import byte_pair, page_text, token_files
 from payprep.session import scratch_path
 from payprep.sources.tables import read_table
 
@@ -38,3 +38,9 @@ def write_and_read_token_files(spark: SparkSession, root: str) -> DataFrame:
     return token_files.read_token_files(spark, folder).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every stored page and its length in code points."""
+    pages = page_text.extract_main_text(read_table(spark, root, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
