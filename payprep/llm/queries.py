@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payprep.llm import byte_pair, page_text, token_files
+from payprep.llm import byte_pair, decontamination, page_text, token_files
 from payprep.session import scratch_path
 from payprep.sources.tables import read_table
 
@@ -44,3 +44,18 @@ def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every stored page and its length in code points."""
     pages = page_text.extract_main_text(read_table(spark, root, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document benchmark items cover, and which items these are."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    marked = decontamination.mark_benchmark_text(docs, read_table(spark, root, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return marked.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
