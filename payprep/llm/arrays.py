@@ -54,7 +54,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def add_columns(df: DataFrame, source: str, fields: list[StructField], compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+def add_columns(df: DataFrame, source: str, fields: list[StructField], compute: Callable[[pa.Array], list[pa.Array]], step_bytes: int = STEP_BYTES) -> DataFrame:
     """Add columns that ``compute`` makes from column ``source``, a few megabytes at a time.
 
     Columns of ``df`` that already have one of these names are replaced;
@@ -66,7 +66,7 @@ def add_columns(df: DataFrame, source: str, fields: list[StructField], compute:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for step in text_steps(batch, at):
+            for step in text_steps(batch, at, step_bytes):
                 yield pa.record_batch([*(step.column(i) for i in kept), *compute(step.column(at))], schema.names)
 
     return df.mapInArrow(run, schema)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payprep.llm import byte_pair, decontamination, page_text, token_files
+from payprep.llm import byte_pair, decontamination, language_id, page_text, token_files
 from payprep.session import scratch_path
 from payprep.sources.tables import read_table
 
@@ -18,6 +18,11 @@ def _vocabulary(name: str) -> bytes:
         return file.read()
 
 
+def _fold(parts: int) -> Column:
+    """A document's fold, from a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
 def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of every document's ids and of the bytes they decode to."""
     ranks = _vocabulary("byte_bpe_multi_50k.tiktoken")
@@ -59,3 +64,11 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from two of three folds of them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    model = language_id.fit_languages(docs.where(_fold(3) != 1), key=F.col("doc_id"))
+    labelled = language_id.label_languages(docs.drop("lang"), model)
+    return labelled.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
