@@ -30,6 +30,12 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return out
 
 
+def code_points(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all texts, with a line feed before and after each, and where each text begins."""
+    codes = ("\n" + "".join((t or "") + "\n" for t in texts)).encode("utf-32-le", "surrogatepass")
+    return np.frombuffer(codes, "<u4"), 1 + offsets_of(np.array([len(t or "") + 1 for t in texts], np.int64))
+
+
 def text_steps(batch: pa.RecordBatch, column: str | int = "text", step_bytes: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of a batch that hold about ``step_bytes`` of text each, at least one row."""
     sizes = np.diff(text_bytes(batch.column(column))[1])

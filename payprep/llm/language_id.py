@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from payprep.llm.arrays import add_columns, offsets_of
+from payprep.llm.arrays import add_columns, code_points
 
 #: Texts of each language that the model learns from, about; all of them where there are fewer.
 TEXTS_PER_LANGUAGE = 3000
@@ -61,7 +61,7 @@ SPAN = StructType([StructField("lang", StringType()), StructField("start", LongT
 
 
 @lru_cache(maxsize=1)
-def _letters() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def letter_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each code point: whether it is a letter, the script of a letter or mark (else -1), and its lower case."""
     letter, script, lower = np.zeros(0x110000, bool), np.full(0x110000, -1, np.int8), np.arange(0x110000, dtype=np.uint32)
     for code in range(0x32400):
@@ -91,8 +91,8 @@ class _Words:
 
 
 def _words(texts: list[str | None]) -> _Words:
-    letter, script, lower = _letters()
-    codes = np.frombuffer(("\n" + "".join((t or "") + "\n" for t in texts)).encode("utf-32-le", "surrogatepass"), "<u4")
+    letter, script, lower = letter_tables()
+    codes, begins = code_points(texts)
     scripts = script[codes]
     inside = scripts >= 0
     folded = np.where(inside, lower[codes], np.uint32(0))
@@ -100,7 +100,6 @@ def _words(texts: list[str | None]) -> _Words:
     mixed = folded[at - 1] * np.uint32(0x9E3779B1) ^ folded[at] * np.uint32(0x85EBCA77) ^ folded[np.minimum(at + 1, len(codes) - 1)] * np.uint32(0xC2B2AE3D)
     mixed = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x27D4EB2F)
     first = np.flatnonzero(~inside[at - 1])
-    begins = 1 + offsets_of(np.array([len(t or "") + 1 for t in texts], np.int64))
     text = np.searchsorted(begins, at[first], side="right") - 1
     known = np.zeros(len(texts), bool)
     known[np.searchsorted(begins, np.flatnonzero(letter[codes]), side="right") - 1] = True

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payprep.llm import byte_pair, decontamination, language_id, page_text, token_files
+from payprep.llm import byte_pair, decontamination, language_id, page_text, token_files, toxicity
 from payprep.session import scratch_path
 from payprep.sources.tables import read_table
 
@@ -72,3 +72,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language_id.fit_languages(docs.where(_fold(3) != 1), key=F.col("doc_id"))
     labelled = language_id.label_languages(docs.drop("lang"), model)
     return labelled.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labels of two of three folds."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, read_table(spark, root, "labels").where(_fold(3) != 1))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
