@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payprep.llm import byte_pair, decontamination, language_id, page_text, token_files, toxicity
+from payprep.llm import byte_pair, decontamination, language_id, page_text, quality, token_files, toxicity
 from payprep.session import scratch_path
 from payprep.sources.tables import read_table
 
@@ -80,3 +80,11 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, read_table(spark, root, "labels").where(_fold(3) != 1))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document, learned from good texts in three of four folds."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    model = quality.fit_quality(docs.where(_fold(4) != 2), read_table(spark, root, "labels").where(_fold(4) != 2))
+    scored = quality.score_quality(docs, model)
+    return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
