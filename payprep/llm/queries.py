@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payprep.llm import byte_pair, decontamination, language_id, page_text, quality, token_files, toxicity
+from payprep.llm import byte_pair, decontamination, language_id, near_duplicates, page_text, quality, token_files, toxicity
 from payprep.session import scratch_path
 from payprep.sources.tables import read_table
 
@@ -88,3 +88,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     model = quality.fit_quality(docs.where(_fold(4) != 2), read_table(spark, root, "labels").where(_fold(4) != 2))
     scored = quality.score_quality(docs, model)
     return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to, from pairs of words."""
+    return near_duplicates.group_near_duplicates(read_table(spark, root, "documents").select("doc_id", "text"), shingle_words=2)
