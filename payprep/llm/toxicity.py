@@ -3,13 +3,13 @@
 Tokens are runs of five letters, word edges included, so inflected and
 disguised forms of a word share tokens. A token's weight is its log-odds
 between toxic and other texts under a Dirichlet prior that follows its
-overall rate, less twice the standard error; tokens that are not clearly
-toxic cost a little each. One linear scan then finds every maximal segment
+overall rate, less two standard errors; tokens that are not clearly and
+strongly toxic cost a little each. One linear scan then finds every maximal segment
 of positive total. How often chance gives a segment of some total in clean
 text falls off exponentially (an extreme-value law); the rate and the decay
-are estimated from held-back clean texts. A text's evidence is the sum over
-its segments of how far each lies beyond chance for a text of that length,
-and a logistic curve turns it into a probability.
+are estimated from held-back clean texts. A text's evidence is how far its
+strongest segment lies beyond what chance gives in a text of that length, and
+a logistic curve turns it into a probability.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ TRAINING_DOCUMENTS = 24_000
 TOKEN_BITS = 20
 #: Texts that the prior of a token's rates weighs.
 PRIOR_TEXTS = 20.0
+#: Log-odds, after the standard errors are taken off, from which a token has weight.
+LEAST_ODDS = 1.5
 #: Cost of a token without toxic weight.
 DRIFT = 0.05
 #: One document in so many is held back from the weights to calibrate the scores.
@@ -60,24 +62,22 @@ def maximal_segments(at: np.ndarray, weights: np.ndarray, drift: float) -> list[
     other place costs ``drift``. No segment can be made longer or shorter to
     gain, and segments don't touch. Each weight is added and removed once.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, sum before, sum after
+    found: list[tuple[int, int, float, float, int]] = []  # first, last, sum before, sum after, last one with a lower sum before
     total, last = 0.0, -1
     for place, weight in zip(at.tolist(), weights.tolist(), strict=True):
-        before = total - drift * (place - last - 1)
-        total, last = before + weight, place
-        first, low = place, before
+        low = total - drift * (place - last - 1)
+        first, total, last = place, low + weight, place
         i = len(found) - 1
-        while i >= 0:
-            if found[i][2] >= low:
-                i -= 1
-            elif found[i][3] >= total:
+        while True:
+            while i >= 0 and found[i][2] >= low:
+                i = found[i][4]
+            if i < 0 or found[i][3] >= total:
                 break
-            else:
-                first, low = found[i][0], found[i][2]
-                del found[i:]
-                i -= 1
-        found.append((first, place, low, total))
-    return [(first, end, after - low) for first, end, low, after in found]
+            first, _, low, _, before = found[i]
+            del found[i:]
+            i = before
+        found.append((first, place, low, total, i))
+    return [(first, end, after - low) for first, end, low, after, _ in found]
 
 
 @dataclass
@@ -100,9 +100,8 @@ class ToxicityModel:
         return np.bincount(text, minlength=len(texts)), found
 
     def evidence(self, tokens: int, totals: list[float]) -> float:
-        """How far a text's segments lie beyond what chance gives in so many tokens."""
-        chance = np.log1p(self.rate * tokens)
-        return float(np.log1p(sum(max(0.0, self.decay * x - chance) for x in totals)))
+        """How far a text's strongest segment lies beyond what chance gives in so many tokens."""
+        return max(0.0, float(self.decay * max(totals, default=0.0) - np.log1p(self.rate * tokens)))
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.offset, -30, 30)))
@@ -142,7 +141,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key:
         a, b = toxic + prior, clean + prior
         odds = np.log(a / np.maximum(n_toxic + PRIOR_TEXTS - a, 0.5)) - np.log(b / np.maximum(n_clean + PRIOR_TEXTS - b, 0.5))
         sure = odds - 2 * np.sqrt(1 / a + 1 / b)
-        use = ~whole & (sure > 0)
+        use = ~whole & (sure > LEAST_ODDS)
         model.weights[bucket[use]] = sure[use]
     _calibrate(model, sample.where(held_back))
     return model
