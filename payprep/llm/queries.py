@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payprep.llm import byte_pair, decontamination, language_id, near_duplicates, page_text, quality, token_files, toxicity
+from payprep.llm import byte_pair, decontamination, language_id, near_duplicates, page_text, quality, token_files, toxicity, vector_search
 from payprep.session import scratch_path
 from payprep.sources.tables import read_table
 
@@ -93,3 +93,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near duplicates that every document belongs to, from pairs of words."""
     return near_duplicates.group_near_duplicates(read_table(spark, root, "documents").select("doc_id", "text"), shingle_words=2)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten vectors of the highest inner product with every hundredth vector."""
+    return vector_search.top_products(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
