@@ -15,15 +15,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField
 
 from payprep.llm.arrays import add_columns, gather_runs, offsets_of, text_bytes
-from payprep.llm.units import UnitEncoder
-
-#: How the public byte-level vocabularies split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from payprep.llm.units import SPLIT_PATTERN, PieceEncoder
 
 #: Longer pieces merge one by one with a heap, since a matrix costs their length in every round.
 MATRIX_BYTES = 256
@@ -84,7 +80,7 @@ class BytePairCoder:
     """Encodes texts to ids by merge ranks, and decodes ids to bytes."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._whole, self._pattern, self._table = ranks, regex.compile(pattern), PairTable(ranks)
+        self._whole, self._table = ranks, PairTable(ranks)
         self._bytes = np.array([ranks.get(bytes([b]), -1) for b in range(256)], np.int32)
         if (self._bytes < 0).any():
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
@@ -94,7 +90,7 @@ class BytePairCoder:
         self._token_lengths = np.array(list(map(len, tokens)), np.int64)
         self._token_starts = offsets_of(self._token_lengths)[:-1]
         self._token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
-        self.encode = UnitEncoder(self._encode_units)
+        self.encode = PieceEncoder(lambda pieces: self.merge([p.encode() for p in pieces]), pattern)
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """The bytes of all tokens, one after the other."""
@@ -103,15 +99,6 @@ class BytePairCoder:
     def decoded_lengths(self, ids: np.ndarray) -> np.ndarray:
         return self._token_lengths[ids]
 
-    def _encode_units(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        pieces = [self._pattern.findall(u) for u in units]
-        numbers: dict[str, int] = {}
-        of_unit = np.fromiter((numbers.setdefault(p, len(numbers)) for row in pieces for p in row), np.int64)
-        ids, lengths = self.merge([p.encode() for p in numbers])
-        starts, taken = offsets_of(lengths)[:-1], lengths[of_unit]
-        per_unit = offsets_of(np.array(list(map(len, pieces)), np.int64))
-        return gather_runs(ids, starts[of_unit], taken), np.diff(offsets_of(taken)[per_unit])
-
     def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in one array, and the number of ids of each."""
         result: list[np.ndarray | None] = [None] * len(pieces)

@@ -17,8 +17,10 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from payprep.llm.arrays import offsets_of, text_steps
-from payprep.llm.units import UnitEncoder
+from payprep.llm.units import PieceEncoder
 
 #: Ids that one step of reading takes from a file; a longer document is a step of its own.
 READ_IDS = 1_000_000
@@ -137,31 +139,32 @@ class Shard:
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer: str) -> tuple[UnitEncoder | None, object, int]:
-    """Encoder by units, if this tokenizer allows it, the tokenizer, and the bytes of an id."""
+def _encoder(tokenizer: str) -> tuple[Callable[[list[str | None]], tuple[np.ndarray, np.ndarray]], int]:
+    """A function that gives the ids of texts and each text's offsets in them, and the bytes of an id."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores belong to Spark's tasks
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, normalizers
 
     coder = Tokenizer.from_str(tokenizer)
     coder.encode_special_tokens = True
+    width = 2 if coder.get_vocab_size() <= 1 << 16 else 4
 
-    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        rows = [x.ids for x in coder.encode_batch_fast(texts, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, rows), np.int64, len(rows))
-        return np.fromiter((i for row in rows for i in row), np.int32, lengths.sum()), lengths
+    def encode(texts: list[str], coder: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+        coded = coder.encode_batch_fast(texts, add_special_tokens=False)
+        lengths = np.fromiter(map(len, coded), np.int64, len(coded))
+        return np.fromiter(chain.from_iterable(map(attrgetter("ids"), coded)), np.int32, lengths.sum()), lengths
 
     plan = json.loads(tokenizer)
     split = plan.get("pre_tokenizer") or {}
-    by_unit = plan.get("normalizer") is None and split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and split.get("use_regex", True)
-    return UnitEncoder(encode) if by_unit else None, encode, 2 if coder.get_vocab_size() <= 1 << 16 else 4
+    if plan.get("normalizer") is None and split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and split.get("use_regex", True):
+        merger = Tokenizer(coder.model)  # takes pieces that are split already
+        merger.normalizer = normalizers.ByteLevel()
+        return PieceEncoder(lambda pieces: encode(pieces, merger)), width
 
+    def encode_whole(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = encode([t or "" for t in texts], coder)
+        return ids, offsets_of(lengths)
 
-def _encode(tokenizer: str, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    by_unit, encode, _ = _encoder(tokenizer)
-    if by_unit:
-        return by_unit(texts)
-    ids, lengths = encode([t or "" for t in texts])
-    return ids, offsets_of(lengths)
+    return encode_whole, width
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_id", text: str = "text", end_id: int = 0) -> None:
@@ -181,11 +184,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, key: str = "
         name = f"shard-{number:06d}-{uuid.uuid4().hex}"
         files, path = open_folder(folder)
         files.create_dir(path, recursive=True)
-        width = _encoder(shared.value)[2]
+        encode, width = _encoder(shared.value)
         with files.open_output_stream(f"{path}/{name}.ids") as out:
             for batch in batches:
                 for step in text_steps(batch, "text"):
-                    ids, offsets = _encode(shared.value, step.column("text").to_pylist())
+                    ids, offsets = encode(step.column("text").to_pylist())
                     ended = np.insert(ids, offsets[1:], end_id)
                     out.write(ended.astype(f"<u{width}").tobytes())
                     keys.append(step.column("key"))
