@@ -8,10 +8,11 @@ the Jaccard similarity of their full shingle sets links them.
 
 Documents with equal sets are one class and only its first member goes on.
 Classes with a common key aren't paired with each other but with one
-representative: first the smallest of the classes that a class shares most
-keys with; then, while that finds links, a random member of the largest
-component in each key, for the classes that aren't part of it yet. So a
-group of any size costs a bounded number of comparisons for each member.
+representative. First, a class is compared with the smallest class of one of
+its keys, the one that it shares most keys with. Then each key in which
+several components meet offers random members of the largest, and the classes
+outside that component are compared with them. So a group of any size costs a
+bounded number of comparisons for each member.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from payprep.llm.arrays import text_steps
 from payprep.llm.shingles import mix, shingle_sets
-from payprep.llm.tables import components, saved
+from payprep.llm.tables import components, follow, joined_components, saved
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -33,6 +34,10 @@ SIMILARITY = 0.8
 #: similarity 0.8 a pair shares no key in 4 of 10,000 cases, above it in fewer.
 BANDS = 12
 BAND_HASHES = 3
+#: Random members that each key offers in the second turn.
+OFFERED = 3
+#: Classes whose keys one task makes.
+CLASSES_PER_TASK = 10_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -68,6 +73,11 @@ def _signatures(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
     return docs.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInArrow(sign, schema)
 
 
+def _spread(classes: DataFrame) -> DataFrame:
+    """Small tasks, since each class becomes many keys."""
+    return classes.repartition(1 + classes.count() // CLASSES_PER_TASK)
+
+
 def _keys(classes: DataFrame) -> DataFrame:
     """One row for each table key of each class."""
     table = F.transform("left", lambda x, i: F.transform("right", lambda y, j: F.xxhash64(x, y, i, j)))
@@ -84,7 +94,7 @@ def _sets(docs: DataFrame, key: str, text: str, size: int, wanted: DataFrame) ->
                 yield pa.record_batch([step.column("id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes.view(np.int64)))], ["id", "shingles"])
 
     chosen = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
-    return chosen.mapInArrow(collect, f"id {docs.schema[key].dataType.simpleString()}, shingles array<long>").dropDuplicates(["id"])
+    return chosen.mapInArrow(collect, f"id {docs.schema[key].dataType.simpleString()}, shingles array<long>")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -102,42 +112,39 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     ``similarity`` is the least Jaccard similarity of two linked documents'
     sets, in whole hundredths. ``component_id`` is the smallest key that links
     lead to, and the document with that key is kept. A null or wordless text
-    has no shingles and is linked with nothing. Rows with the same key count
-    as one document, the text of any of them, and are kept or not together;
-    rows with a null key are linked to nothing and kept.
+    has no shingles and is linked with nothing. Rows with the same key each
+    follow their own text. Rows with a null key are linked with nothing and
+    kept. Other columns aren't used.
     """
     known = docs.where(F.col(key).isNotNull())
     signed = saved(_signatures(known, key, text, shingle_words), "signatures")
     same = ["n", "check_a", "check_b"]
     classes = signed.where("n > 0").groupBy(*same).agg(F.min("id").alias("id"), F.first("left").alias("left"), F.first("right").alias("right"))
     classes = saved(classes, "classes")
+    banded = classes.select("id", "left", "right")
 
-    keys = _keys(classes.select("id", "left", "right"))
+    keys = _keys(_spread(banded))
     shared = keys.groupBy("key").agg(F.min("id").alias("b"), F.count("*").alias("size")).where("size > 1").drop("size")
     pairs = saved(keys.join(shared, "key").where("id <> b").groupBy(F.col("id").alias("a"), "b").count(), "pairs")
     wanted = saved(pairs.select("a").union(pairs.select("b")).distinct().toDF("id"), "wanted")
     sets = saved(_sets(known, key, text, shingle_words, wanted), "sets")
     first = pairs.groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b").cast("double"))).alias("b"))
-    links = saved(_links(first, sets, similarity), "near")
-    groups = saved(components(links), "groups")
-
-    some = classes.join(wanted, "id", "left_semi").select("id", "left", "right")
-    turn = 0
-    while True:
-        turn += 1
-        members = groups.groupBy("component").count()
-        placed = some.join(groups.join(members, "component"), "id", "left")
-        placed = placed.select("id", "left", "right", F.coalesce("component", "id").alias("component"), F.coalesce("count", F.lit(1)).alias("count"))
-        keys = _keys(placed)
-        order = F.pmod(F.xxhash64("id", "key", F.lit(turn)), F.lit(1 << 31)) - F.col("count") * (1 << 31)
-        chosen = keys.groupBy("key").agg(F.min_by("id", order).alias("b"), F.min_by("component", order).alias("other"), F.min("component").alias("low"), F.max("component").alias("high"))
-        chosen = chosen.where("low <> high").select("key", "b", "other")
-        pairs = keys.join(chosen, "key").where("component <> other").select(F.col("id").alias("a"), "b").distinct()
-        found = saved(_links(pairs, sets, similarity), "near")
-        if found.isEmpty():
-            break
-        links = links.union(found)
-        groups = saved(components(links), "groups")
+    groups = saved(components(_links(first, sets, similarity)), "groups")
+
+    unsettled = saved(joined_components(pairs.select("a", "b"), groups), "unsettled")
+    unsettled = unsettled.select("a").union(unsettled.select("b")).distinct().toDF("component")
+    sized = groups.groupBy("component").count()
+    placed = banded.join(wanted, "id", "left_semi").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = saved(placed.join(unsettled, "component", "left_semi").join(sized, "component", "left").fillna(1, "count"), "placed")
+    keys = _keys(_spread(placed))
+    orders = [F.pmod(F.xxhash64("id", "key", F.lit(turn)), F.lit(1 << 31)) - F.col("count") * (1 << 31) for turn in range(OFFERED)]
+    offers = F.array(*(F.min_by("id", order) for order in orders))
+    offered = keys.groupBy("key").agg(offers.alias("offers"), F.min_by("component", orders[0]).alias("other"), F.min("component").alias("low"), F.max("component").alias("high"))
+    offered = offered.where("low <> high").select("key", "offers", "other")
+    pairs = keys.join(offered, "key").where("component <> other").select(F.col("id").alias("a"), F.explode("offers").alias("b")).distinct()
+    merged = components(joined_components(_links(pairs, sets, similarity), groups))
+    alone = merged.join(groups, "id", "left_anti")
+    groups = saved(follow(groups, merged).union(alone), "groups")
 
     classes = classes.select(*same, "id").join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     out = signed.select("id", *same).join(classes, same, "left")

@@ -22,22 +22,35 @@ def saved(df: DataFrame, label: str) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """Connected components of the links ``a``-``b``: each linked ``id`` with the smallest id of its component.
 
-    Links are bent towards smaller ids in turns: each node's larger
-    neighbours, then its smaller ones, are linked to its smallest neighbour,
-    until every component is a star. A node's smallest neighbour is found
-    with partial aggregates and joined back, so a node that holds a large
-    part of all links is never gathered in one task.
+    Every node that has smaller neighbours points to the smallest of them.
+    These pointers form trees, whose depth halves each time that nodes take
+    over their target's pointer. Links that still join two trees are solved
+    in the same way, between the roots. Pointers come from partial aggregates
+    and are joined, so a node that holds a large part of all links is never
+    gathered in one task.
     """
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    links, before = saved(links, "links"), None
-    while (state := links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != before:
-        before = state
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        links = saved(both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct(), "links")
-        low = links.groupBy("a").agg(F.min("b").alias("low"))
-        links = links.join(low, "a")
-        links = links.select("b", "low").union(links.select("a", "low")).where("b <> low").distinct()
-        links = saved(links.toDF("a", "b"), "links")
-    ids = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
-    return ids.union(links.select("b", "b").distinct())
+    links = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    trees, deep = links.groupBy("a").agg(F.min("b").alias("b")), True
+    while deep:
+        trees = saved(trees.select("a", "b"), "trees")
+        target = trees.toDF("b", "next")
+        trees = saved(trees.join(target, "b", "left").select("a", F.coalesce("next", "b").alias("b"), F.isnotnull("next").alias("moved")), "trees")
+        deep = not trees.where("moved").isEmpty()
+    trees = trees.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    open_ = saved(joined_components(links, trees), "links")
+    if not open_.isEmpty():
+        trees = follow(trees, components(open_))
+    return trees.union(trees.select("component", "component").distinct())
+
+
+def joined_components(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """The links that lead from one component to another, as links between these."""
+    for end in ("a", "b"):
+        links = links.join(groups.toDF(end, "group"), end, "left").withColumn(end, F.coalesce("group", end)).drop("group")
+    return links.where("a <> b").select("a", "b").distinct()
+
+
+def follow(groups: DataFrame, more: DataFrame) -> DataFrame:
+    """Components of components: where ``more`` has joined some, the result of both."""
+    merged = more.toDF("component", "joined")
+    return groups.join(merged, "component", "left").select("id", F.coalesce("joined", "component").alias("component"))
