@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payprep.llm import byte_pair, decontamination, language_id, near_duplicates, page_text, quality, token_files, toxicity, vector_search
+from payprep.llm import byte_pair, decontamination, language_id, near_duplicates, page_text, quality, repeated_text, token_files, toxicity, vector_search
 from payprep.session import scratch_path
 from payprep.sources.tables import read_table
 
@@ -98,3 +98,11 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten vectors of the highest inner product with every hundredth vector."""
     return vector_search.top_products(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What every document loses when all byte strings of 400 that occur twice are removed."""
+    cut = repeated_text.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select("doc_id", size.alias("n_bytes"), removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
