@@ -12,7 +12,7 @@ from payprep.session import scratch_path
 from payprep.sources.tables import read_table
 
 
-def _vocabulary(name: str) -> bytes:
+def read_vocabulary(name: str) -> bytes:
     """A tokenizer's file from the folder that TOKENIZER_DIR names."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
@@ -25,7 +25,7 @@ def _fold(parts: int) -> Column:
 
 def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of every document's ids and of the bytes they decode to."""
-    ranks = _vocabulary("byte_bpe_multi_50k.tiktoken")
+    ranks = read_vocabulary("byte_bpe_multi_50k.tiktoken")
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     coded = byte_pair.decode_ids(byte_pair.encode_texts(docs, ranks).drop("text"), ranks)
     return coded.select(
@@ -39,7 +39,7 @@ def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
 def write_and_read_token_files(spark: SparkSession, root: str) -> DataFrame:
     """Position, length and checksum of every document's ids, from token files that this writes."""
     folder = scratch_path(spark, "token-files")
-    token_files.write_token_files(read_table(spark, root, "documents"), folder, _vocabulary("byte_bpe_50k.json").decode())
+    token_files.write_token_files(read_table(spark, root, "documents"), folder, read_vocabulary("byte_bpe_50k.json").decode())
     return token_files.read_token_files(spark, folder).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )

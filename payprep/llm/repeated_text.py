@@ -128,12 +128,12 @@ def _mapped(texts: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch],
     return texts.mapInArrow(run, schema)
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, to: str = "kept") -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, to: str = "kept", characters: bool = False) -> DataFrame:
     """Add what is left of each text without the strings of ``length`` bytes that occur elsewhere.
 
     ``spans`` are the removed runs of bytes (first, and the one after the
     last) and ``to`` the remaining bytes, which may begin or end inside a
-    character. All occurrences go, overlapping ones too, and those within one
+    character; with ``characters``, one that loses a byte goes as a whole. All occurrences go, overlapping ones too, and those within one
     text. Strings are judged in the original texts, as UTF-8, and never reach
     from one text into the next. Null, empty and shorter texts lose nothing;
     null leaves no bytes. Rows may be repeated or lack any other value; of
@@ -173,6 +173,9 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, to
         gone = found.cover(np.concatenate([found.start[again], found.spot_start[settled]]), np.concatenate([found.end[again], found.spot_end[settled]]))
         whole = np.asarray(step.column("whole")) & (np.diff(found.offsets) >= length)
         gone |= np.repeat(whole, np.diff(found.offsets))
+        if characters and len(gone):
+            begins = np.flatnonzero((found.data & 0xC0) != 0x80)
+            gone = np.repeat(np.logical_or.reduceat(gone, begins), np.diff(begins, append=len(gone)))
         opens, closes, first = gone.copy(), gone.copy(), found.offsets[:-1]
         opens[1:] &= ~gone[:-1]
         closes[:-1] &= ~gone[1:]
