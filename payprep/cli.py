@@ -1,6 +1,6 @@
 """Command line for the batch and incremental jobs.
 
-    python -m payprep clean-files --files s3a://bucket/gateway --out s3a://bucket/clean
+    python -m payprep clean-capped --files s3a://bucket/gateway --out s3a://bucket/clean
     spark-submit --py-files payprep.zip -m payprep clean-capped --files ... --out ...
 
 Every command takes its inputs and outputs as paths (any Hadoop URI).
@@ -26,8 +26,9 @@ def _parser() -> argparse.ArgumentParser:
             cmd.add_argument(f"--{arg}", required=True)
         return cmd
 
-    add("clean-capped", "clean daily files, cap outliers per batch date, write Parquet", "files", "out")
-    add("clean-files", "clean daily files with the file as the batch, write Parquet", "files", "out")
+    add("clean-capped", "clean daily files, cap each file's outliers, write Parquet by date", "files", "out")
+    add("clean-trimmed", "clean all payments batches, drop their outliers, write Parquet by date", "data", "out")
+    add("clean-manifest-files", "clean the daily files that the data folder's manifest names", "data", "files", "out")
     add("clean-manifest", "clean the payments batches a manifest names", "data", "out")
     add("clean-quarantine", "clean payments and write rejected rows beside the clean ones", "data", "out")
     add("trimmed-first", "scheduled job: earliest batch, first rows, trimmed", "data", "out")
@@ -48,8 +49,10 @@ def main(argv: list[str] | None = None) -> None:
     result: object = None
     if args.command == "clean-capped":
         result = jobs.run_clean_capped(spark, args.files, args.out)
-    elif args.command == "clean-files":
-        result = jobs.run_clean_capped_files(spark, args.files, args.out)
+    elif args.command == "clean-trimmed":
+        result = jobs.run_clean_trimmed(spark, args.data, args.out)
+    elif args.command == "clean-manifest-files":
+        result = {"not_delivered": jobs.run_clean_manifest_files(spark, args.files, read_manifest(spark, args.data), args.out)}
     elif args.command == "clean-manifest":
         missing = jobs.run_clean_manifest(spark, args.data, read_manifest(spark, args.data), args.out)
         result = {"not_delivered": [r["file_name"] for r in missing.collect()]}

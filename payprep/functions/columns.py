@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DAILY_FILE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\.txt$"
-SIGNED_DIGITS_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# ``\z`` is the very end of the text; ``$`` would also accept a line end after the match.
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DAILY_FILE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\.txt\z"
+SIGNED_DIGITS_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+BLANK_PATTERN = r"^\s*\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -71,6 +73,11 @@ def datetime_date_part(datetime_text: str | Column) -> Column:
     return F.substring_index(_col(datetime_text), " ", 1)
 
 
+def is_blank(line: str | Column) -> Column:
+    """True for a line of white space only."""
+    return _col(line).rlike(BLANK_PATTERN)
+
+
 def unwrap_quotes(field: str | Column) -> Column:
     """Remove one pair of double quotes that wraps a whole field."""
     f = _col(field)

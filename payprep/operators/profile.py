@@ -190,7 +190,7 @@ def fraud_by_hour(df: DataFrame) -> DataFrame:
     """
     text = F.col("tx_datetime")
     hour = F.when(
-        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
         F.substring(text, 12, 2).try_cast("int"),
     )
     hour = F.when((hour >= 0) & (hour <= 23), hour)
@@ -219,7 +219,7 @@ def scenario_amount_profile(df: DataFrame) -> DataFrame:
     key = ["tx_fraud_scenario"]
     text = F.col("tx_datetime")
     hour = F.when(
-        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
         F.substring(text, 12, 2).try_cast("int"),
     )
     counts = df.groupBy(*key).agg(
@@ -237,3 +237,24 @@ def scenario_amount_profile(df: DataFrame) -> DataFrame:
         "p99_amount",
         F.when(F.col("n_timed") > 0, F.col("n_night") / F.col("n_timed")).alias("night_share"),
     )
+
+
+def customer_velocity(df: DataFrame, by: list[str] = ["batch_date"], span_seconds: int = 3600) -> DataFrame:
+    """Each customer's busiest hour in each batch, to flag bursts of payments.
+
+    Rows of a batch with the same customer, second and id are one payment; each
+    row without an id is one. Payments are counted by second before the window
+    runs, so even the busiest account brings it few more rows than a day has
+    seconds. The window sums the seconds from
+    each payment on; the earliest of the highest sums is ``busiest_from``.
+    """
+    keys, second = [*by, "customer_id"], F.col("tx_time_seconds").cast("long")
+    rows = df.where(F.col("customer_id").isNotNull())
+    taken = F.coalesce(F.col("tx_fraud_scenario") == 3, F.lit(False))
+    payments = rows.groupBy(*keys, "tx_time_seconds", "transaction_id").agg(F.count(F.lit(1)).alias("n"), F.max(taken).alias("taken"))
+    n = F.when(F.col("transaction_id").isNull(), F.col("n")).otherwise(F.lit(1))
+    seconds = payments.groupBy(*keys, "tx_time_seconds").agg(F.sum(n).alias("n"), F.max("taken").alias("taken"))
+    hour = Window.partitionBy(*keys).orderBy(second).rangeBetween(0, span_seconds - 1)
+    busy = F.when(second.isNotNull(), F.struct(F.sum("n").over(hour).alias("n"), (-second).alias("start")))
+    out = seconds.withColumn("busy", busy).groupBy(*keys).agg(F.sum("n").alias("n_payments"), F.max("busy").alias("busy"), F.max("taken").alias("taken_over"))
+    return out.select(*keys, "n_payments", F.coalesce("busy.n", F.lit(0)).alias("busiest_hour"), (-F.col("busy.start")).cast("int").alias("busiest_from"), "taken_over")

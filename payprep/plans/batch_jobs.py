@@ -342,3 +342,13 @@ def fraud_by_hour(spark: SparkSession, root: str) -> DataFrame:
 def scenario_amount_profile(spark: SparkSession, root: str) -> DataFrame:
     """How each labelled fraud scenario differs in amount and time of day."""
     return profile.scenario_amount_profile(_payments(spark, root, batch_date=False))
+
+
+def customer_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's busiest hour per batch, to spot taken-over accounts by bursts of payments."""
+    return profile.customer_velocity(_payments(spark, root))
+
+
+def fraud_kept_by_cleaning(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each fraud scenario the capping and the trimming job keep."""
+    return cleaning.fraud_kept(_payments(spark, root))

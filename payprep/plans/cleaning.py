@@ -146,11 +146,27 @@ def clean_repair_counts(
     )
 
 
+def fraud_kept(df: DataFrame, p: float = DEFAULT_P, by: list[str] = ["batch_date"]) -> DataFrame:
+    """Rows of each fraud scenario before cleaning, after the capping job, with a capped amount, and after the trimming job."""
+    kept = apply_row_rules(df)
+    stats = thresholds_wide(batch_quantiles(kept, ["tx_amount"], p, by), ["tx_amount"], by)
+    capped = F.count_if(cap_flags(kept, ["tx_amount"])["tx_amount"])
+    key, none, n = "tx_fraud_scenario", F.lit(0).cast("long"), F.count(F.lit(1))
+    parts = [
+        df.groupBy(key).agg(n.alias("n_raw")).select(key, "n_raw", none.alias("n_cleaned"), none.alias("n_amount_capped"), none.alias("n_trimmed")),
+        join_stats(kept, stats, by).groupBy(key).agg(n.alias("n"), capped.alias("c")).select(key, none, "n", "c", none),
+        clean_trimmed(df, p, by=by).groupBy(key).agg(n.alias("n")).select(key, none, none, none, "n"),
+    ]
+    counts = parts[0].union(parts[1]).union(parts[2])
+    return counts.groupBy(key).agg(*(F.sum(c).alias(c) for c in counts.columns[1:]))
+
+
 __all__ = [
     "clean_capped",
     "clean_mean_filled",
     "clean_repair_counts",
     "clean_step_counts",
     "clean_trimmed",
+    "fraud_kept",
     "quarantine_rejected",
 ]

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from payprep.operators import sampling
 from payprep.plans import cleaning
 from payprep.plans.batch_jobs import first_batch, select_listed
-from payprep.operators.smalljoin import MAX_BROADCAST_ROWS, small_table
+from payprep.operators.smalljoin import small_table
 from payprep.schema import CLEAN_COLUMNS
 from payprep.session import scratch_path
 from payprep.sources import files, sinks
+from payprep.sources.catalog import daily_files, list_objects
 from payprep.sources.tables import read_payments, with_batch_date
 
 
@@ -31,33 +32,44 @@ class JobResult:
 
 
 def _processed_dates(rows: DataFrame) -> list:
-    """The distinct batch dates of ``rows``: one value per day, checked against the bound."""
-    dates = rows.select("batch_date").distinct()
-    if dates.count() > MAX_BROADCAST_ROWS:
-        raise ValueError("too many batch dates for one run")
-    return [r[0] for r in dates.collect() if r[0] is not None]
+    """The distinct batch dates of ``rows``, one value per day; only the date's source column is read."""
+    return [r[0] for r in rows.select("batch_date").distinct().collect() if r[0] is not None]
+
+
+def _delivered(spark: SparkSession, files_root: str) -> DataFrame:
+    """The daily files under ``files_root``, from the listing alone."""
+    return daily_files(list_objects(spark, files_root))
 
 
 def run_clean_capped(spark: SparkSession, files_root: str, out_root: str, exact: bool = True) -> JobResult:
-    """Clean every daily file under ``files_root``, cap outliers per batch date, write Parquet."""
-    raw = files.read_batches(spark, files_root)
+    """Clean every daily file under ``files_root``, cap each file's outliers, write Parquet by date.
+
+    Each file is a batch of its own. Several files may share a date: they are
+    written in one job into that date's partition, so none replaces another.
+    """
+    dates = _processed_dates(_delivered(spark, files_root))
+    clean = cleaning.clean_capped(files.read_batches(spark, files_root), by=["source_file"], exact=exact)
+    return JobResult(dates, sinks.write_batches(clean.select(*CLEAN_COLUMNS), out_root, batches=dates))
+
+
+def run_clean_trimmed(spark: SparkSession, root: str, out_root: str) -> JobResult:
+    """Clean every batch of the payments table, drop its outliers and write Parquet by date."""
+    raw = read_payments(spark, root)
     dates = _processed_dates(raw)
-    clean = cleaning.clean_capped(raw, exact=exact).select(*CLEAN_COLUMNS)
-    emptied = sinks.write_batches(clean, out_root, batches=dates)
-    return JobResult(dates, emptied)
+    return JobResult(dates, sinks.write_batches(cleaning.clean_trimmed(raw).select(*CLEAN_COLUMNS), out_root, batches=dates))
 
 
-def run_clean_capped_files(spark: SparkSession, files_root: str, out_root: str) -> JobResult:
-    """Clean every daily file with the file as its batch and write all files of a run together.
+def run_clean_manifest_files(spark: SparkSession, files_root: str, names: DataFrame, out_root: str) -> list[str]:
+    """Clean and cap exactly the delivered files whose name the manifest lists, and write them by date.
 
-    Several files may share a date: they are written in the same job into
-    that date's partition, so none replaces another.
+    Returns the listed names that match no daily file. Dates without a listed
+    file keep their earlier output.
     """
-    raw = files.read_batches(spark, files_root)
-    dates = _processed_dates(raw)
-    clean = cleaning.clean_capped(raw, by=["source_file"]).select(*CLEAN_COLUMNS)
-    emptied = sinks.write_batches(clean, out_root, batches=dates)
-    return JobResult(dates, emptied)
+    listed = [r[0] for r in names.select("file_name").distinct().collect()]
+    found = _delivered(spark, files_root).where(F.col("name").isin(listed)).select("name", "batch_date").distinct().collect()
+    clean = cleaning.clean_capped(files.read_batches(spark, files_root, names=listed), by=["source_file"]).select(*CLEAN_COLUMNS)
+    sinks.write_batches(clean, out_root, batches=[r["batch_date"] for r in found])
+    return sorted(set(listed) - {r["name"] for r in found})
 
 
 def run_clean_manifest(spark: SparkSession, root: str, names: DataFrame, out_root: str) -> DataFrame:

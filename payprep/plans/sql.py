@@ -449,3 +449,33 @@ SELECT c.tx_fraud_scenario, c.n_rows, m.q_tx_amount AS median_amount, q.q_tx_amo
        CASE WHEN n_timed > 0 THEN n_night / n_timed END AS night_share
 FROM c LEFT JOIN m ON c.tx_fraud_scenario IS NOT DISTINCT FROM m.tx_fraud_scenario
        LEFT JOIN q ON c.tx_fraud_scenario IS NOT DISTINCT FROM q.tx_fraud_scenario"""
+
+
+CUSTOMER_VELOCITY_SQL = f"""
+WITH p AS (SELECT batch_date, customer_id, tx_time_seconds AS s,
+                  CASE WHEN transaction_id IS NULL THEN count(*) ELSE 1 END AS n,
+                  bool_or(coalesce(tx_fraud_scenario = 3, false)) AS taken
+           FROM ({RAW}) r WHERE customer_id IS NOT NULL
+           GROUP BY batch_date, customer_id, tx_time_seconds, transaction_id),
+h AS (SELECT batch_date, customer_id, s,
+             sum(n) OVER (PARTITION BY batch_date, customer_id ORDER BY s RANGE BETWEEN CURRENT ROW AND 3599 FOLLOWING) AS n
+      FROM p WHERE s IS NOT NULL),
+b AS (SELECT batch_date, customer_id, max(n) AS top FROM h GROUP BY batch_date, customer_id),
+f AS (SELECT h.batch_date, h.customer_id, b.top, min(h.s) AS s
+      FROM h JOIN b ON h.batch_date = b.batch_date AND h.customer_id = b.customer_id AND h.n = b.top
+      GROUP BY h.batch_date, h.customer_id, b.top),
+t AS (SELECT batch_date, customer_id, sum(n) AS n, bool_or(taken) AS taken FROM p GROUP BY batch_date, customer_id)
+SELECT t.batch_date, t.customer_id, CAST(t.n AS BIGINT) AS n_payments, CAST(coalesce(f.top, 0) AS BIGINT) AS busiest_hour,
+       f.s AS busiest_from, t.taken AS taken_over
+FROM t LEFT JOIN f ON t.batch_date = f.batch_date AND t.customer_id = f.customer_id"""
+
+FRAUD_KEPT_SQL = f"""
+WITH raw AS ({RAW}), kept AS {kept_rows('raw')}, q AS {percentiles('kept', ['tx_amount'])},
+trimmed AS ({CLEAN_TRIMMED_ROWS_SQL}),
+c AS (SELECT tx_fraud_scenario, 1 AS r, 0 AS k, 0 AS a, 0 AS t FROM raw
+      UNION ALL SELECT tx_fraud_scenario, 0, 1, CASE WHEN tx_amount > q_tx_amount THEN 1 ELSE 0 END, 0
+                FROM kept LEFT JOIN q ON kept.batch_date = q.batch_date
+      UNION ALL SELECT tx_fraud_scenario, 0, 0, 0, 1 FROM trimmed)
+SELECT tx_fraud_scenario, CAST(sum(r) AS BIGINT) AS n_raw, CAST(sum(k) AS BIGINT) AS n_cleaned,
+       CAST(sum(a) AS BIGINT) AS n_amount_capped, CAST(sum(t) AS BIGINT) AS n_trimmed
+FROM c GROUP BY tx_fraud_scenario"""

@@ -1,25 +1,26 @@
 """Reading delivered transaction files from storage.
 
-Files are read with Spark's CSV source: the header option skips the first
-line of every file, blank lines are dropped, fields bind by position and
-extra fields are ignored. Quoting is switched off and the nine fields are
-read as text, so a line is split on every comma; the strict typed parse of
-``payprep.sources.parsing`` then unwraps quotes and turns bad tokens into
-NULL. Any Hadoop URI works as a root.
+Files are read as lines. The first line of each file is its header and is
+skipped whatever it holds, even nothing; blank lines are dropped, fields bind
+by position and extra fields are ignored. A line is split on every comma; the
+strict typed parse of ``payprep.sources.parsing`` then unwraps quotes and
+turns bad tokens into NULL. Any Hadoop URI works as a root.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from payprep.functions.columns import batch_date_from_name, object_name
-from payprep.schema import RAW_TEXT_SCHEMA, TRANSACTION_COLUMNS
+from payprep.functions.columns import batch_date_from_name, is_blank, is_daily_file_name, object_name
 from payprep.sources.catalog import daily_files, list_objects
 from payprep.sources.parsing import field_columns, split_fields, typed_columns
 
+DAILY_GLOB = "????-??-??.txt"
+
 
 def relative_key(path_col: F.Column, root: str) -> F.Column:
     """The part of a file's URI after ``root`` (its object key), whatever scheme prefixes it."""
@@ -27,16 +28,25 @@ def relative_key(path_col: F.Column, root: str) -> F.Column:
     return F.regexp_extract(path_col, r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?/*" + re.escape(base) + r"/(.*)$", 1)
 
 
-def read_text_fields(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """The nine fields of every data line as text, with the file's URI as ``file_path``."""
-    return (
-        spark.read.schema(RAW_TEXT_SCHEMA)
-        .option("header", "true")
-        .option("quote", "")
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-        .select(*TRANSACTION_COLUMNS, F.col("_metadata.file_path").alias("file_path"))
-    )
+def file_lines(reader: DataFrameReader | DataStreamReader, root: str, glob: str) -> DataFrame:
+    """Every line under ``root`` with its file's key, and the place in the file where its part begins.
+
+    Spark gives paths as URIs; a key is decoded, and a plus sign in it stays one.
+    """
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root)
+    return lines.select(F.col("value").alias("line"), relative_key(path, root).alias("file_key"), F.col("_metadata.file_block_start").alias("part_start"))
+
+
+def data_rows(lines: DataFrame) -> DataFrame:
+    """Typed rows of ``file_lines``: every line but the first of each file, without blank ones.
+
+    A file's first line is the one with the lowest number in its first part.
+    """
+    numbered = lines.withColumn("number", F.monotonically_increasing_id())
+    first = numbered.where("part_start = 0").groupBy("file_key").agg(F.min("number").alias("number"))
+    body = numbered.join(first, ["file_key", "number"], "left_anti").where(~is_blank("line"))
+    return typed_columns(body.select(*field_columns(split_fields(F.col("line"))), "file_key"), keep=["file_key"])
 
 
 def read_csv_typed(spark: SparkSession, root: str, glob: str = "*.txt") -> DataFrame:
@@ -45,16 +55,7 @@ def read_csv_typed(spark: SparkSession, root: str, glob: str = "*.txt") -> DataF
     Line 1 of each file is skipped whatever it holds; no row is rejected
     for a bad field.
     """
-    text = (
-        spark.read.schema(RAW_TEXT_SCHEMA)
-        .option("header", "true")
-        .option("quote", "")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .csv(root)
-        .select(*TRANSACTION_COLUMNS, relative_key(F.col("_metadata.file_path"), root).alias("file_key"))
-    )
-    return typed_columns(text, keep=["file_key"])
+    return data_rows(file_lines(spark.read, root, glob))
 
 
 def read_csv_inferred(spark: SparkSession, paths: list[str] | str) -> DataFrame:
@@ -68,21 +69,15 @@ def read_csv_inferred(spark: SparkSession, paths: list[str] | str) -> DataFrame:
 
 def read_text_split(spark: SparkSession, root: str, glob: str = "*.txt") -> DataFrame:
     """Every line holding a comma, split into nine text fields, headers included."""
-    lines = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .text(root)
-        .select("value", relative_key(F.col("_metadata.file_path"), root).alias("file_key"))
-    )
-    return lines.where(F.col("value").contains(",")).select(
-        *field_columns(split_fields(F.col("value"))), "file_key"
-    )
+    lines = file_lines(spark.read, root, glob).where(F.col("line").contains(","))
+    return lines.select(*field_columns(split_fields(F.col("line"))), "file_key")
 
 
-def batch_paths(spark: SparkSession, root: str) -> list[str]:
-    """URIs of the daily batch files under ``root``, from a metadata-only listing."""
-    listing = daily_files(list_objects(spark, root)).select("path")
-    return [r["path"] for r in listing.collect()]
+def daily_rows(lines: DataFrame) -> DataFrame:
+    """Typed rows of the daily files among ``file_lines``, with ``source_file`` and ``batch_date``."""
+    name = object_name(F.col("source_file"))
+    rows = data_rows(lines.where(is_daily_file_name(object_name(F.col("file_key")))))
+    return rows.withColumnRenamed("file_key", "source_file").withColumn("batch_date", batch_date_from_name(name))
 
 
 def read_batches(
@@ -90,28 +85,19 @@ def read_batches(
 ) -> DataFrame:
     """Typed rows of every daily batch file under ``root`` in one scan.
 
-    The bucket is listed first and only names ``yyyy-MM-dd.txt`` that
-    name a real date (and optionally appear in ``names``) are read, so the
-    training extract, unfinished uploads, impossible dates and empty
-    objects never reach the reader. ``first=n`` keeps only the ``n``
-    files with the smallest names. ``source_file`` is the object key
-    relative to ``root`` and ``batch_date`` the date in its name.
+    Only names of the form ``yyyy-MM-dd.txt`` are listed, and of these only
+    real dates (and those in ``names``, if given) give rows, so the training
+    extract, unfinished uploads and impossible dates never do. ``first=n``
+    keeps only the ``n`` files with the smallest names. ``source_file`` is the
+    object key relative to ``root`` and ``batch_date`` the date in its name.
     """
-    paths = batch_paths(spark, root)
+    lines = file_lines(spark.read, root, DAILY_GLOB)
     if names is not None:
-        wanted = set(names)
-        paths = [p for p in paths if p.rsplit("/", 1)[-1] in wanted]
+        lines = lines.where(object_name(F.col("file_key")).isin(names))
     if first is not None:
-        paths = sorted(paths, key=lambda p: (p.rsplit("/", 1)[-1], p))[:first]
-    schema_cols = TRANSACTION_COLUMNS
-    if not paths:
-        empty = spark.createDataFrame([], RAW_TEXT_SCHEMA).withColumn("file_key", F.lit(None).cast("string"))
-        text = empty
-    else:
-        text = read_text_fields(spark, paths).select(
-            *schema_cols, relative_key(F.col("file_path"), root).alias("file_key")
-        )
-    rows = typed_columns(text, keep=["file_key"])
-    return rows.withColumnRenamed("file_key", "source_file").withColumn(
-        "batch_date", batch_date_from_name(object_name(F.col("source_file")))
-    )
+        listing = daily_files(list_objects(spark, root))
+        if names is not None:
+            listing = listing.where(F.col("name").isin(names))
+        chosen = listing.orderBy("name", "path").limit(first).select(relative_key(F.col("path"), root))
+        lines = lines.where(F.col("file_key").isin([r[0] for r in chosen.collect()]))
+    return daily_rows(lines)

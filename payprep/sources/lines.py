@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payprep.functions.columns import batch_date_from_name, object_name
+from payprep.functions.columns import batch_date_from_name, is_blank, object_name
 from payprep.operators.smalljoin import bounded
 from payprep.schema import STANDARD_HEADER, TRANSACTION_SCHEMA
 from payprep.sources.catalog import daily_files
@@ -22,13 +22,9 @@ from payprep.sources.parsing import any_bad_field, field_columns, split_fields,
 BOM = "\ufeff"
 
 
-def _is_blank(line) -> F.Column:
-    return F.trim(line) == F.lit("")
-
-
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines after line 1 that are not blank."""
-    return lines.where((F.col("line_no") > 1) & ~_is_blank(F.col("line")))
+    return lines.where((F.col("line_no") > 1) & ~is_blank("line"))
 
 
 def restrict_to(lines: DataFrame, keys: DataFrame) -> DataFrame:

@@ -12,11 +12,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from payprep.operators.smalljoin import MAX_BROADCAST_ROWS
-
 
 def _partition_path(root: str, by: str, value) -> str:
     text = value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value)
@@ -33,21 +31,21 @@ def write_batches(
     """Write ``df`` under ``root`` partitioned by ``by``, replacing only the batches written.
 
     ``batches`` lists the processed batch values; any of them without rows
-    in ``df`` is overwritten with an empty partition. By default rows are
-    rebalanced on the batch key: adaptive execution keeps each batch in one
-    task, so an ordinary batch is written as one file, and splits only a
-    batch far larger than the advisory partition size over several tasks.
-    ``files_per_batch=k`` instead salts every batch over ``k`` keys, so
-    each batch is written by up to ``k`` tasks. Returns the emptied batch
-    values.
+    in ``df`` is overwritten with an empty partition. Each batch is one file,
+    written by one task. ``files_per_batch=k`` instead salts every batch over
+    ``k`` keys, so each is written by up to ``k`` tasks, for batches too large
+    for one. ``df`` is computed once; the batches it holds are observed while
+    it is written. Returns the emptied batch values.
     """
+    written = Observation()
+    df = df.observe(written, F.collect_set(by).alias("batches"))
     if files_per_batch:
         spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_batch))
         # An explicit partition count keeps adaptive execution from merging the salted parts.
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         placed = df.repartition(max(n, files_per_batch), F.col(by), spread)
     else:
-        placed = df.hint("rebalance", by)
+        placed = df.repartition(by)
     (
         placed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -56,10 +54,7 @@ def write_batches(
     )
     emptied = []
     if batches:
-        present_df = df.select(by).distinct()
-        if present_df.count() > MAX_BROADCAST_ROWS:
-            raise ValueError("too many batches in one write")
-        present = {r[0] for r in present_df.collect()}
+        present = set(written.get["batches"])
         empty = df.drop(by).limit(0)
         for value in batches:
             if value not in present:

@@ -17,44 +17,22 @@ writes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from payprep.functions.columns import batch_date_from_name, is_daily_file_name, object_name
 from payprep.plans import cleaning
-from payprep.schema import CLEAN_COLUMNS, RAW_TEXT_SCHEMA, TRANSACTION_COLUMNS
-from payprep.sources.files import relative_key
-from payprep.sources.parsing import typed_columns
-
-DAILY_GLOB = "????-??-??.txt"
+from payprep.schema import CLEAN_COLUMNS
+from payprep.sources.files import DAILY_GLOB, daily_rows, file_lines
 
 
 def daily_file_stream(spark: SparkSession, watch_root: str, max_files_per_trigger: int = 100) -> DataFrame:
-    """A stream of the nine text fields of every data line of new daily files under ``watch_root``."""
-    return (
-        spark.readStream.schema(RAW_TEXT_SCHEMA)
-        .option("header", "true")
-        .option("quote", "")
-        .option("pathGlobFilter", DAILY_GLOB)
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("maxFileAge", "36500d")
-        .csv(watch_root)
-        .select(*TRANSACTION_COLUMNS, F.col("_metadata.file_path").alias("file_path"))
-    )
-
-
-def typed_daily_rows(text: DataFrame, watch_root: str) -> DataFrame:
-    """Typed rows with ``source_file`` and ``batch_date``; files whose name is no real date are dropped."""
-    keyed = text.select(*TRANSACTION_COLUMNS, relative_key(F.col("file_path"), watch_root).alias("source_file"))
-    rows = typed_columns(keyed, keep=["source_file"])
-    rows = rows.where(is_daily_file_name(object_name(F.col("source_file"))))
-    return rows.withColumn("batch_date", batch_date_from_name(object_name(F.col("source_file"))))
+    """A stream of the lines of new daily files under ``watch_root``."""
+    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", "36500d")
+    return file_lines(reader, watch_root, DAILY_GLOB)
 
 
 def write_file_partitions(clean: DataFrame, out_root: str) -> None:
     """Write clean rows partitioned by batch date and file, replacing only those files' partitions."""
     (
-        clean.hint("rebalance", "batch_date", "source_file")
+        clean.repartition("batch_date", "source_file")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_date", "source_file")
@@ -62,15 +40,15 @@ def write_file_partitions(clean: DataFrame, out_root: str) -> None:
     )
 
 
-def clean_files_batch(batch: DataFrame, watch_root: str, out_root: str) -> None:
-    """Clean one micro-batch of whole files and write each file's partition."""
-    batch.persist()
+def clean_files_batch(batch: DataFrame, out_root: str) -> int:
+    """Clean one micro-batch of whole files and write each file's partition; returns the rows read."""
+    rows = daily_rows(batch).persist()
     try:
-        rows = typed_daily_rows(batch, watch_root)
         clean = cleaning.clean_capped(rows, by=["source_file"]).select(*CLEAN_COLUMNS)
         write_file_partitions(clean, out_root)
+        return rows.count()
     finally:
-        batch.unpersist()
+        rows.unpersist()
 
 
 def run_incremental(
@@ -85,15 +63,16 @@ def run_incremental(
     Runs with an ``availableNow`` trigger, so each call processes what has
     arrived since the previous call and ends.
     """
+    rows_read = []
     stream = daily_file_stream(spark, watch_root, max_files_per_trigger)
     query = (
-        stream.writeStream.foreachBatch(lambda df, epoch: clean_files_batch(df, watch_root, out_root))
+        stream.writeStream.foreachBatch(lambda df, epoch: rows_read.append(clean_files_batch(df, out_root)))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return sum(p.get("numInputRows", 0) for p in query.recentProgress)
+    return sum(rows_read)
 
 
 def read_incremental_output(spark: SparkSession, out_root: str) -> DataFrame:

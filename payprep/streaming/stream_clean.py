@@ -5,18 +5,21 @@ micro-batch therefore lands its rows in a staging table partitioned by
 batch date and micro-batch id (dynamic overwrite, so a replayed
 micro-batch rewrites its own partition and nothing is counted twice).
 The dates each micro-batch carried go to a small arrivals table, so
-deciding completeness never reads the staged rows. A batch date is
-emitted - cleaned, capped over all its staged rows (read by partition)
-and written with dynamic partition overwrite - once it is complete: when the
-stream has seen rows ``lateness_days`` past it, or when the caller
-declares the input finished. A date that receives rows after it was
-emitted is emitted again, replacing its partition, so the final output
-equals the batch job on the whole table.
+finding the dates to emit never reads the staged rows. Rows arrive in any
+order, so they never show that a date is complete; only the sender knows. A
+batch date is emitted - cleaned, capped over all its staged rows (read by
+partition) and written with dynamic partition overwrite - once the caller
+names it as closed, or declares the whole input finished. Each date is cleaned
+once, unless rows for it arrive after it was closed: then it is emitted again,
+replacing its partition. So the final output equals the batch job on the whole
+table.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -78,8 +81,8 @@ def stage_rows(batch: DataFrame, epoch_id: int, rows_root: str, arrivals_root: s
         rows.unpersist()
 
 
-def emit_complete(spark: SparkSession, state_root: str, out_root: str, lateness_days: int = 2, finished: bool = False) -> list:
-    """Clean and write every complete batch date whose staged rows changed since it was emitted."""
+def emit_complete(spark: SparkSession, state_root: str, out_root: str, closed: Iterable[dt.date] = (), finished: bool = False) -> list:
+    """Clean and write the ``closed`` batch dates, or all if ``finished``, whose staged rows changed since they were emitted."""
     paths = _paths(state_root)
     arrivals = _read_if_present(spark, paths["arrivals"])
     if arrivals is None:
@@ -93,8 +96,7 @@ def emit_complete(spark: SparkSession, state_root: str, out_root: str, lateness_
         latest = latest.withColumn("done", F.lit(None).cast("long"))
     pending = latest.where(F.col("done").isNull() | (F.col("through") > F.col("done")))
     if not finished:
-        horizon = arrivals.agg(F.max("batch_date")).first()[0]
-        pending = pending.where(F.col("batch_date") <= F.date_sub(F.lit(horizon), lateness_days))
+        pending = pending.where(F.col("batch_date").isin(list(closed)))
     todo = pending.select("batch_date", "through").collect()
     if not todo:
         return []
@@ -117,21 +119,19 @@ def run_stream_clean(
     rows: DataFrame,
     state_root: str,
     out_root: str,
-    lateness_days: int = 2,
+    closed: Iterable[dt.date] = (),
     finished: bool = False,
 ) -> list:
-    """Consume what is available of a payments row stream, emitting complete batches.
+    """Consume what is available of a payments row stream, then emit the complete batches.
 
     ``rows`` is a streaming DataFrame with the nine schema columns and
-    ``source_file``. With ``finished=True`` every staged batch is treated
-    as complete once the available input is consumed. Returns the dates
-    emitted by the final step.
+    ``source_file``. ``closed`` names the batch dates whose rows have all been
+    sent; with ``finished=True`` that is every date. Returns the dates emitted.
     """
     paths = _paths(state_root)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         stage_rows(batch, epoch_id, paths["rows"], paths["arrivals"])
-        emit_complete(spark, state_root, out_root, lateness_days)
 
     query = (
         rows.writeStream.foreachBatch(process)
@@ -140,4 +140,4 @@ def run_stream_clean(
         .start()
     )
     query.awaitTermination()
-    return emit_complete(spark, state_root, out_root, lateness_days, finished=finished)
+    return emit_complete(spark, state_root, out_root, closed, finished)

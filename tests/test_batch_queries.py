@@ -54,6 +54,8 @@ CASES = {
     "terminal_activity": (q.terminal_activity, sql.TERMINAL_ACTIVITY_SQL),
     "fraud_by_hour": (q.fraud_by_hour, sql.FRAUD_BY_HOUR_SQL),
     "scenario_amount_profile": (q.scenario_amount_profile, sql.SCENARIO_AMOUNT_PROFILE_SQL),
+    "customer_velocity": (q.customer_velocity, sql.CUSTOMER_VELOCITY_SQL),
+    "fraud_kept_by_cleaning": (q.fraud_kept_by_cleaning, sql.FRAUD_KEPT_SQL),
 }
 
 

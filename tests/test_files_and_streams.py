@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payprep.operators import audit
-from payprep.plans import cleaning
+from payprep.plans import cleaning, jobs
 from payprep.schema import CLEAN_COLUMNS, TRANSACTION_SCHEMA
 from payprep.sources import catalog, files, sinks
 from payprep.streaming import incremental, stream_audit, stream_clean
@@ -117,11 +117,14 @@ def test_stream_clean_equals_batch_job(spark, scratch):
     for p in parts[:2]:
         shutil.copy(p, watch)
     source = spark.readStream.schema(PAYMENT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(watch)
-    stream_clean.run_stream_clean(spark, source, state, out)
+    assert stream_clean.run_stream_clean(spark, source, state, out) == []
+    assert not os.path.exists(out)  # half of every day has arrived, though later days have too
     for p in parts[2:]:
         shutil.copy(p, watch)
     source = spark.readStream.schema(PAYMENT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(watch)
-    stream_clean.run_stream_clean(spark, source, state, out, finished=True)
+    closed = [dt.date(2021, 6, 2)]
+    assert stream_clean.run_stream_clean(spark, source, state, out, closed=closed) == closed
+    assert sorted(stream_clean.run_stream_clean(spark, source, state, out, finished=True)) == [dt.date(2021, 6, 1), dt.date(2021, 6, 5)]
     result = sinks.read_written(spark, out, CLEAN_COLUMNS)
     from payprep.sources.tables import with_batch_date
 
@@ -187,9 +190,50 @@ def test_replayed_micro_batches_change_nothing(spark, scratch):
 def test_replayed_file_batch_changes_nothing(spark, scratch):
     watch, out = os.path.join(scratch, "watch"), os.path.join(scratch, "out")
     write_file(watch, "gw/2021-06-01.txt", day_lines("2021-06-01", 10, 1))
-    text = files.read_text_fields(spark, [os.path.join(watch, "gw/2021-06-01.txt")])
-    incremental.clean_files_batch(text, watch, out)
-    incremental.clean_files_batch(text, watch, out)
+    lines = files.file_lines(spark.read, watch, files.DAILY_GLOB)
+    assert incremental.clean_files_batch(lines, out) == 10
+    incremental.clean_files_batch(lines, out)
     result = incremental.read_incremental_output(spark, out)
     expected = cleaning.clean_capped(files.read_batches(spark, watch), by=["source_file"]).select(*CLEAN_COLUMNS)
     assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
+
+
+def test_every_line_after_the_first_and_exact_keys(spark, scratch):
+    """Line 1 may be blank or data, and keys may hold characters that URIs encode."""
+    day = day_lines("2021-06-01", 6, 1).splitlines(keepends=True)
+    watch, out, cp = (os.path.join(scratch, x) for x in ("watch", "out", "cp"))
+    keys = {"gw 1+a%20/2021-06-01.txt": "".join(["\n", *day[1:]]), "gw/2021-06-01.txt": "".join(day[1:]), "gw/2021-06-02.txt": "".join([*day[:2], " \t\n", *day[2:]])}
+    for key, text in keys.items():
+        write_file(watch, key, text)
+    counts = {r["source_file"]: r["count"] for r in files.read_batches(spark, watch).groupBy("source_file").count().collect()}
+    assert counts == dict(zip(keys, (6, 5, 6), strict=True))
+    typed = {r["file_key"] for r in files.read_csv_typed(spark, watch).select("file_key").distinct().collect()}
+    assert typed == set(keys)
+    assert incremental.run_incremental(spark, watch, out, cp, max_files_per_trigger=1) == 17
+    assert {r["source_file"] for r in incremental.read_incremental_output(spark, out).collect()} == set(keys) - {"gw/2021-06-02.txt"}
+
+
+def test_jobs_over_files_that_share_a_date(spark, scratch):
+    src, out, some = (os.path.join(scratch, x) for x in ("in", "out", "some"))
+    for gateway, factor in (("gw-a", "1"), ("gw-b", "9")):  # the amounts of one gateway are far above the other's
+        write_file(src, f"{gateway}/2021-06-01.txt", day_lines("2021-06-01", 30, 1).replace(",10:", f",{factor}0:").replace(".0,", f"{factor}.0,"))
+    write_file(src, "gw-a/2021-06-02.txt", day_lines("2021-06-02", 8, 500))
+    write_file(src, "gw-a/2021-06-03.txt", HEADER + "\n")
+    result = jobs.run_clean_capped(spark, src, out)
+    assert len(result.batches) == 3 and result.emptied == [dt.date(2021, 6, 3)]
+    expected = cleaning.clean_capped(files.read_batches(spark, src), by=["source_file"]).select(*CLEAN_COLUMNS)
+    written = sinks.read_written(spark, out, CLEAN_COLUMNS)
+    assert written.exceptAll(expected).count() == 0 and expected.exceptAll(written).count() == 0
+
+    names = spark.createDataFrame([("2021-06-02.txt",), ("2021-06-02.txt",), ("2021-06-01.txt ",), ("2021-08-01.txt",)], "file_name string")
+    assert jobs.run_clean_manifest_files(spark, src, names, some) == ["2021-06-01.txt ", "2021-08-01.txt"]
+    assert {r["source_file"] for r in sinks.read_written(spark, some, CLEAN_COLUMNS).collect()} == {"gw-a/2021-06-02.txt"}
+
+
+def test_chosen_files_only(spark, scratch):
+    for day in ("2021-06-01", "2021-06-02", "2021-06-03"):
+        write_file(scratch, f"gw/{day}.txt", day_lines(day, 4, 1))
+    read = lambda **chosen: {r["source_file"][3:13] for r in files.read_batches(spark, scratch, **chosen).collect()}
+    assert read(names=["2021-06-02.txt", " 2021-06-01.txt", "2021-07-01.txt"]) == {"2021-06-02"}
+    assert read(first=2) == {"2021-06-01", "2021-06-02"}
+    assert read(names=["2021-06-02.txt", "2021-06-03.txt"], first=1) == {"2021-06-02"}

@@ -40,6 +40,12 @@ def test_manifest_job_reports_missing_names(spark, scratch):
     assert same(written, batch_jobs.clean_manifest_batches(spark, root))
 
 
+def test_trimming_job_writes_all_batches(spark, scratch):
+    root = data_dir("sf0.001")
+    jobs.run_clean_trimmed(spark, root, scratch)
+    assert same(sinks.read_written(spark, scratch, CLEAN_COLUMNS), batch_jobs.clean_trimmed_batches(spark, root))
+
+
 def test_scheduled_job_can_be_retried(spark, scratch):
     root = data_dir("sf0.001")
     jobs.run_trimmed_first_batch(spark, root, scratch)
