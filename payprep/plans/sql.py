@@ -479,3 +479,19 @@ c AS (SELECT tx_fraud_scenario, 1 AS r, 0 AS k, 0 AS a, 0 AS t FROM raw
 SELECT tx_fraud_scenario, CAST(sum(r) AS BIGINT) AS n_raw, CAST(sum(k) AS BIGINT) AS n_cleaned,
        CAST(sum(a) AS BIGINT) AS n_amount_capped, CAST(sum(t) AS BIGINT) AS n_trimmed
 FROM c GROUP BY tx_fraud_scenario"""
+
+CLEAN_MANIFEST_FILES_SQL = f"""
+SELECT * FROM ({CLEAN_CAPPED_FILE_ROWS_SQL}) c
+WHERE split_part(source_file, '/', -1) IN (SELECT file_name FROM batch_manifest)"""
+
+TRANSACTION_HISTORY_SQL = """
+WITH v AS (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY source_file DESC, tx_datetime DESC NULLS LAST,
+             customer_id DESC NULLS LAST, terminal_id DESC NULLS LAST, tx_amount DESC NULLS LAST, tx_time_seconds DESC NULLS LAST,
+             tx_time_days DESC NULLS LAST, tx_fraud DESC NULLS LAST, tx_fraud_scenario DESC NULLS LAST) AS place
+           FROM payments WHERE transaction_id IS NOT NULL)
+SELECT transaction_id, tx_datetime, customer_id, terminal_id, tx_amount, tx_time_seconds, tx_time_days, tx_fraud, tx_fraud_scenario,
+       source_file,
+       coalesce(CASE WHEN regexp_full_match(split_part(tx_datetime, ' ', 1), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                     THEN TRY_CAST(split_part(tx_datetime, ' ', 1) AS DATE) END,
+                TRY_CAST(substr(source_file, 1, 10) AS DATE)) AS event_date
+FROM v WHERE place = 1"""

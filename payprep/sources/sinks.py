@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,6 +70,16 @@ def read_written(spark: SparkSession, root: str, columns: list[str] | None = Non
     return df.select(*columns) if columns else df
 
 
+def read_if_present(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame | None:
+    """The written table, or None when nothing has been written there yet."""
+    try:
+        return read_written(spark, root, columns)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def compare_batches(expected: DataFrame, actual: DataFrame, by: str = "batch_date") -> DataFrame:
     """Per batch: expected rows, rows read, and whether both are equal as multisets.
 
