@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from payprep.llm.arrays import add_columns, code_points
+from payprep.llm.arrays import add_columns, code_points, text_steps
 
 #: Texts of each language that the model learns from, about; all of them where there are fewer.
 TEXTS_PER_LANGUAGE = 3000
@@ -183,9 +183,9 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key:
 
     def count(batches):
         sums = {}
-        for batch in batches:
-            for name in batch.column("lang").unique().to_pylist():
-                words = _words(batch.filter(pa.compute.equal(batch.column("lang"), name)).column("text").to_pylist())
+        for step in (step for batch in batches for step in text_steps(batch)):
+            for name in step.column("lang").unique().to_pylist():
+                words = _words(step.filter(pa.compute.equal(step.column("lang"), name)).column("text").to_pylist())
                 found = np.bincount(words.triples, minlength=BUCKETS), np.bincount(words.script, words.length, len(SCRIPTS) + 1).astype(np.int64)
                 sums[name] = sums.get(name, 0) + np.concatenate(found)
         for name, n in sums.items():

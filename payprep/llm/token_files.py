@@ -36,6 +36,8 @@ from payprep.llm.units import PieceEncoder
 
 #: Ids that one step of reading takes from a file; a longer document is a step of its own.
 READ_IDS = 1_000_000
+#: Distinct units and pieces that a task remembers; encoding one anew costs more here than in numpy.
+REMEMBERED = 700_000
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -158,7 +160,7 @@ def _encoder(tokenizer: str) -> tuple[Callable[[list[str | None]], tuple[np.ndar
     if plan.get("normalizer") is None and split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and split.get("use_regex", True):
         merger = Tokenizer(coder.model)  # takes pieces that are split already
         merger.normalizer = normalizers.ByteLevel()
-        return PieceEncoder(lambda pieces: encode(pieces, merger)), width
+        return PieceEncoder(lambda pieces: encode(pieces, merger), remembered=REMEMBERED), width
 
     def encode_whole(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = encode([t or "" for t in texts], coder)

@@ -21,7 +21,7 @@ from payprep.llm.arrays import gather_runs, offsets_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Distinct units and pieces that a task remembers before it starts afresh.
-REMEMBERED = 700_000
+REMEMBERED = 200_000
 
 
 #: Marks that often end a word, and their keys as pieces.
@@ -56,7 +56,8 @@ class PieceEncoder:
     that word; a key with one stands for the text after it.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], pattern: str = SPLIT_PATTERN):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], pattern: str = SPLIT_PATTERN, remembered: int = REMEMBERED):
+        self._remembered = remembered
         self._encode, self._pattern, self._plain = encode, regex.compile(pattern), pattern == SPLIT_PATTERN
         self._reset()
 
@@ -123,7 +124,7 @@ class PieceEncoder:
 
     def __call__(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's offsets in it."""
-        if len(self._numbers) > REMEMBERED:
+        if len(self._numbers) > self._remembered:
             self._reset()
         units, ends = self._number(texts)
         if self._rough[units].any():
