@@ -7,13 +7,13 @@ shorter string of lowest fingerprint is its anchor. Equal windows have equal
 anchors, so a window whose anchor occurs in no other text is settled.
 
 1. Texts send their anchors, each with a fingerprint of its surroundings, as
-   far as a window with that anchor can reach. If an anchor occurs in several
-   texts and its surroundings are the same everywhere, all of them are
-   repeated, and nothing more needs to be compared. So it is inside copies.
-2. Of the other shared anchors, which lie where copies begin and end, all texts
-   send the fingerprints of their windows, and get back those that other texts
-   have too.
-3. Each text loses the settled surroundings, its shared windows, and the
+   far as a window with that anchor can reach. Surroundings that occur in
+   several texts are repeated as a whole, and need no closer look. So it is
+   inside copies.
+2. Where an anchor has different surroundings, as where copies begin and end,
+   one text for each kind sends the fingerprints of the windows in them. Texts
+   whose surroundings are theirs alone get back those that other texts sent.
+3. Each text loses its repeated surroundings, its shared windows, and the
    windows that occur twice in itself.
 
 Equal texts count as one text with copies, which is removed altogether if it
@@ -30,13 +30,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from payprep.llm.arrays import offsets_of, text_bytes, text_steps
+from payprep.llm.arrays import gather_runs, offsets_of, text_bytes, text_steps
 from payprep.llm.shingles import mix
 from payprep.llm.tables import saved
 
 LENGTH = 400
 #: Share of a window's length that its anchor has.
-ANCHOR_SHARE = 0.4
+ANCHOR_SHARE = 0.5
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(1).integers(1, 2**63, 256, np.uint64)
@@ -57,6 +57,7 @@ class Windows:
 
     def __init__(self, column: pa.Array, length: int):
         self.data, self.offsets = text_bytes(column)
+        self.length = length
         n, size = len(self.data), max(1, int(length * ANCHOR_SHARE))
         width = length - size + 1
         counts = np.maximum(np.diff(self.offsets) - length + 1, 0)
@@ -83,6 +84,12 @@ class Windows:
         self.spot_row, self.spot_anchor, self.spot_start, self.spot_end = row[whole], short[spot[whole]], start[whole], end[whole]
         self.spot_print = mix((sums[self.spot_end] - sums[self.spot_start]) * inverse[self.spot_start])
 
+    def within(self, start: np.ndarray, end: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+        """The windows inside some spots' surroundings that have the spot's anchor."""
+        first, last = np.searchsorted(self.start, start), np.searchsorted(self.start, end - self.length, side="right")
+        inside = gather_runs(np.arange(len(self.start)), first, last - first)
+        return np.unique(inside[self.anchor[inside] == np.repeat(anchor, last - first)])
+
     def cover(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Marks the bytes of some runs."""
         n = len(self.data) + 1
@@ -152,24 +159,32 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, to
         return _rows(step, found.spot_row, found.spot_anchor, found.spot_print)
 
     anchors = _mapped(texts, sample, "id long, print long, around long")
-    common = anchors.groupBy("print").agg(*(f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("id", "around")))
-    common = common.where("min_id <> max_id").select("print", (F.col("min_around") == F.col("max_around")).alias("same"))
-    mine = anchors.select("id", "print").distinct().join(common, "print").groupBy("id")
-    inner = saved(mine.agg(F.collect_list(F.when(F.col("same"), F.col("print"))).alias("settled"), F.collect_list(F.when(~F.col("same"), F.col("print"))).alias("open")), "anchors")
+    kinds = saved(anchors.groupBy("print", "around").agg(F.min("id").alias("low"), F.max("id").alias("high")), "kinds")
+    mixed = kinds.groupBy("print").count().where("count > 1").select("print", F.lit(True).alias("mixed"))
+    kinds = kinds.join(mixed, "print", "left").where("mixed or low <> high")
+    repeated = kinds.where("low <> high").select("print", "around")
+    repeated = anchors.join(repeated, ["print", "around"]).select("id", "around").distinct().groupBy("id").agg(F.collect_list("around").alias("settled"))
+    senders = kinds.where("mixed").groupBy(F.col("low").alias("id")).agg(
+        F.collect_list(F.when(F.col("low") == F.col("high"), F.col("around"))).alias("alone"), F.collect_list(F.when(F.col("low") != F.col("high"), F.col("around"))).alias("common")
+    )
 
     def compare(step: pa.RecordBatch) -> pa.RecordBatch:
-        found = Windows(step.column("text"), length)
-        asked = _among(found.anchor, found.row, step.column("open"))
-        return _rows(step, found.row[asked], found.print[asked])
-
-    prints = saved(_mapped(texts.join(inner.where(F.size("open") > 0), "id"), compare, "id long, print long").distinct(), "windows")
-    common = prints.groupBy("print").count().where("count > 1").select("print")
-    outer = prints.join(common, "print").groupBy("id").agg(F.collect_list("print").alias("shared"))
+        found, parts = Windows(step.column("text"), length), []
+        for kind in ("common", "alone"):
+            spot = _among(found.spot_print, found.spot_row, step.column(kind))
+            inside = found.within(found.spot_start[spot], found.spot_end[spot], found.spot_anchor[spot])
+            part = _rows(step, found.row[inside], found.print[inside])
+            parts.append(part.append_column("asks", pa.array(np.full(part.num_rows, kind == "alone"))))
+        return pa.Table.from_batches(parts).combine_chunks().to_batches()[0] if sum(p.num_rows for p in parts) else parts[0]
+
+    prints = saved(_mapped(texts.join(senders, "id"), compare, "id long, print long, asks boolean"), "windows")
+    common = prints.groupBy("print").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high").select("print")
+    outer = prints.where("asks").join(common, "print").select("id", "print").distinct().groupBy("id").agg(F.collect_list("print").alias("shared"))
 
     def cut(step: pa.RecordBatch) -> pa.RecordBatch:
         found = Windows(step.column("text"), length)
         again = found.repeated_within() | _among(found.print, found.row, step.column("shared"))
-        settled = _among(found.spot_anchor, found.spot_row, step.column("settled"))
+        settled = _among(found.spot_print, found.spot_row, step.column("settled"))
         gone = found.cover(np.concatenate([found.start[again], found.spot_start[settled]]), np.concatenate([found.end[again], found.spot_end[settled]]))
         whole = np.asarray(step.column("whole")) & (np.diff(found.offsets) >= length)
         gone |= np.repeat(whole, np.diff(found.offsets))
@@ -193,7 +208,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, to
 
     passed = [i for i in range(len(fields)) if fields[i].name != to]
     out = StructType([*(fields[i] for i in passed), StructField("spans", SPANS), StructField(to, BinaryType())])
-    known = inner.select("id", "settled").join(outer, "id", "left").join(copies, "id", "full")
+    known = repeated.join(outer, "id", "full").join(copies, "id", "full")
     final = named.join(known, "id", "left")
     final = final.withColumn("whole", F.coalesce(F.col("check") == F.col("copied"), F.lit(False))).drop("id", "check", "copied").withColumnRenamed(f"c{at}", "text")
     return _mapped(final, cut, out)
