@@ -37,10 +37,12 @@ def components(links: DataFrame) -> DataFrame:
         trees = saved(trees.join(target, "b", "left").select("a", F.coalesce("next", "b").alias("b"), F.isnotnull("next").alias("moved")), "trees")
         deep = not trees.where("moved").isEmpty()
     trees = trees.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    roots = links.select(F.col("b").alias("id")).distinct().join(trees, "id", "left_anti")
+    trees = trees.union(roots.select("id", F.col("id").alias("component")))
     open_ = saved(joined_components(links, trees), "links")
     if not open_.isEmpty():
         trees = follow(trees, components(open_))
-    return trees.union(trees.select("component", "component").distinct())
+    return trees
 
 
 def joined_components(links: DataFrame, groups: DataFrame) -> DataFrame:
