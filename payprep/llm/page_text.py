@@ -6,7 +6,8 @@ blocks are added up and divided by the number of blocks: long sentences mark
 content, short links mark menus. Both ratios are fused into one score, which
 is smoothed over neighbouring blocks, so that a heading shares in the text
 below it. Paths whose mean score reaches a share of the page's best are
-content. Elements that are furniture by their tag, role or class never are.
+content, and so is all text in an article or main element, however short its
+lines. Elements that are furniture by their tag, role or class never are.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql.types import StringType, StructField
 
 from payprep.llm.arrays import add_columns
 
-#: A path is content from this share of the best path's score.
+#: Outside landmarks, a path is content from this share of the best path's score.
 CONTENT_SHARE = 0.05
 #: Blocks of a page's article or main element count so many times.
 LANDMARK_WEIGHT = 20.0
@@ -107,7 +108,7 @@ def main_text(page: str | None) -> str:
     for i, (path, _, _) in enumerate(blocks):
         smooth[path] += (scores[i] / 4 + scores[i + 1] / 2 + scores[i + 2] / 4) / sums[path][0]
     least = CONTENT_SHARE * max(smooth.values(), default=0.0)
-    return " ".join(text for path, _, text in blocks if smooth[path] >= least)
+    return " ".join(text for path, landmark, text in blocks if landmark or smooth[path] >= least)
 
 
 def extract_main_text(pages: DataFrame, page: str = "html", to: str = "text") -> DataFrame:

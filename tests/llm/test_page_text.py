@@ -27,6 +27,15 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+def test_article_keeps_lists_and_tables_of_short_entries():
+    story = " ".join([STORY] * 12)
+    items = [f"Item {i}" for i in range(20)]
+    listed = "".join(f"<li>{i}</li>" for i in items)
+    cells = "".join(f"<tr><td>{i}</td></tr>" for i in items)
+    page = f"<body>{MENU}<article>{f'<p>{story}</p>' * 10}<ul>{listed}</ul><table>{cells}</table>{f'<p>{story}</p>' * 10}</article>"
+    assert main_text(page) == " ".join([story] * 10 + items * 2 + [story] * 10)
+
+
 def test_pages_with_odd_rows(spark):
     rows = [(1, None, "old"), (2, f"<p>{STORY}</p>" * 3000, None), (2, "<p>x</p>", None), (None, "<p>x</p>", None)]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")
