@@ -11,8 +11,12 @@ Classes with a common key aren't paired with each other but with one
 representative. First, a class is compared with the smallest class of one of
 its keys, the one that it shares most keys with. Then each key in which
 several components meet offers random members of the largest, and the classes
-outside that component are compared with them. So a group of any size costs a
-bounded number of comparisons for each member.
+outside that component are compared with them. These two turns join most
+groups at a bounded cost for each member. Last, all candidates that are still
+in different components are compared, so no link between them is left out.
+Sketches rule out most of these pairs: each bit tells whether an odd number of
+shingles falls on it, so two sets differ in at least as many shingles as their
+sketches do in bits.
 """
 
 from __future__ import annotations
@@ -36,6 +40,10 @@ BANDS = 12
 BAND_HASHES = 3
 #: Random members that each key offers in the second turn.
 OFFERED = 3
+#: Numbers of 64 bits in a sketch.
+SKETCH = 8
+#: Members of a key that are compared in one block in the last turn.
+BLOCK = 1000
 #: Classes whose keys one task makes.
 CLASSES_PER_TASK = 10_000
 
@@ -55,8 +63,15 @@ def _bands(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def _sketches(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each set and bit, whether an odd number of shingles falls on the bit."""
+    n, bits = len(offsets) - 1, 64 * SKETCH
+    place = np.repeat(np.arange(n), np.diff(offsets)) * bits + (mix(hashes) % np.uint64(bits)).astype(np.int64)
+    return np.packbits((np.bincount(place, minlength=n * bits) & 1).astype(bool)).view(np.int64)
+
+
 def _signatures(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
-    """Each document's number of shingles, a 128-bit checksum of its set, and its bands."""
+    """Each document's number of shingles, a 128-bit checksum of its set, its bands and its sketch."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,10 +81,11 @@ def _signatures(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
                 checks = [(x[offsets[1:]] - x[offsets[:-1]]).view(np.int64) for x in sums]
                 bands = _bands(hashes, offsets).view(np.int64)
                 sides = [pa.FixedSizeListArray.from_arrays(pa.array(bands[:, side].ravel()), BANDS).cast(pa.list_(pa.int64())) for side in (slice(0, BANDS), slice(BANDS, None))]
-                yield pa.record_batch([step.column("id"), np.diff(offsets), *checks, *sides], ["id", "n", "check_a", "check_b", "left", "right"])
+                sketch = pa.FixedSizeListArray.from_arrays(pa.array(_sketches(hashes, offsets)), SKETCH).cast(pa.list_(pa.int64()))
+                yield pa.record_batch([step.column("id"), np.diff(offsets), *checks, *sides, sketch], ["id", "n", "check_a", "check_b", "left", "right", "sketch"])
 
     kind = docs.schema[key].dataType.simpleString()
-    schema = f"id {kind}, n long, check_a long, check_b long, left array<long>, right array<long>"
+    schema = f"id {kind}, n long, check_a long, check_b long, left array<long>, right array<long>, sketch array<long>"
     return docs.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInArrow(sign, schema)
 
 
@@ -106,6 +122,35 @@ def _links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return pairs.where(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
 
 
+def _open_pairs(placed: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``a``-``b`` with a common key and different components that can be similar enough.
+
+    In each key, the members outside its largest component meet all others.
+    These are dealt out in blocks, so that no task holds all pairs of a key.
+    """
+    keys = _keys(_spread(placed))
+    sizes = keys.groupBy("key", "component").count().groupBy("key")
+    mixed = sizes.agg(F.max_by("component", "count").alias("main"), F.sum("count").alias("size"), F.count("*").alias("parts")).where("parts > 1")
+    mixed = mixed.select("key", "main", F.ceil(F.col("size") / BLOCK).alias("blocks"))
+    members = saved(keys.join(mixed, "key").join(sketches, "id"), "members")
+    columns = ["id", "component", "n", "sketch"]
+    one = members.where("component <> main").select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), *(F.col(c).alias(f"{c}_a") for c in columns))
+    two = members.select("key", F.pmod(F.xxhash64("id"), "blocks").alias("block"), "main", *(F.col(c).alias(f"{c}_b") for c in columns))
+    percent = round(100 * similarity)
+    differ = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH)), F.lit(0))
+    once = (F.col("component_b") == F.col("main")) | (F.col("id_a") < F.col("id_b"))
+    sized = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    near = (100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    pairs = one.join(two, ["key", "block"]).where((F.col("component_a") != F.col("component_b")) & once & sized & near)
+    return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after more links between them."""
+    merged = components(joined_components(links, groups))
+    return saved(follow(groups, merged).union(merged.join(groups, "id", "left_anti")), "groups")
+
+
 def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """Each document's ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
@@ -119,7 +164,7 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     known = docs.where(F.col(key).isNotNull())
     signed = saved(_signatures(known, key, text, shingle_words), "signatures")
     same = ["n", "check_a", "check_b"]
-    classes = signed.where("n > 0").groupBy(*same).agg(F.min("id").alias("id"), F.first("left").alias("left"), F.first("right").alias("right"))
+    classes = signed.where("n > 0").groupBy(*same).agg(F.min("id").alias("id"), F.first("left").alias("left"), F.first("right").alias("right"), F.first("sketch").alias("sketch"))
     classes = saved(classes, "classes")
     banded = classes.select("id", "left", "right")
 
@@ -142,9 +187,11 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     offered = keys.groupBy("key").agg(offers.alias("offers"), F.min_by("component", orders[0]).alias("other"), F.min("component").alias("low"), F.max("component").alias("high"))
     offered = offered.where("low <> high").select("key", "offers", "other")
     pairs = keys.join(offered, "key").where("component <> other").select(F.col("id").alias("a"), F.explode("offers").alias("b")).distinct()
-    merged = components(joined_components(_links(pairs, sets, similarity), groups))
-    alone = merged.join(groups, "id", "left_anti")
-    groups = saved(follow(groups, merged).union(alone), "groups")
+    groups = _merged(groups, _links(pairs, sets, similarity))
+
+    placed = placed.select("id", "left", "right").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    pairs = saved(_open_pairs(placed, classes.select("id", "n", "sketch"), similarity), "pairs")
+    groups = _merged(groups, _links(pairs, sets, similarity))
 
     classes = classes.select(*same, "id").join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     out = signed.select("id", *same).join(classes, same, "left")

@@ -52,6 +52,21 @@ def test_groups_equal_all_pairs(spark):
     assert group_near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_copies_that_only_link_to_their_original(spark):
+    rng = np.random.default_rng(2)
+    words = [f"w{i}" for i in range(200)]
+    texts = []
+    for number, edits in enumerate([5] * 2000 + [10] * 200 + [0]):  # made-up copies; the original comes last
+        copy = list(words)
+        for at in rng.choice(np.arange(1, 199, 2), edits, replace=False):
+            copy[at] = f"x{number}-{at}"
+        texts.append(" ".join(copy))
+    original = _set(texts[-1], 2)
+    assert all(100 * len(original & s) >= 80 * len(original | s) for s in (_set(t, 2) for t in texts))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.component_id for r in group_near_duplicates(docs, shingle_words=2).collect()} == {0}
+
+
 def test_components_of_chains_and_stars(spark):
     rng = np.random.default_rng(9)
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(200, 230)] + [(int(a), int(b)) for a, b in rng.integers(300, 400, (70, 2))]
