@@ -26,9 +26,18 @@ def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    copies = near_duplicates.group_near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates, that with the smallest doc_id; null ids come last.
+
+    Ids may be null or repeated, so rows are told apart by id and text. Rows
+    without a text all stay.
+    """
+    named = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    texts = named.where(F.col("text").isNotNull())
+    groups = near_duplicates.group_near_duplicates(texts, key="row").select("row", "component_id").distinct()
+    order = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row")
+    first = groups.join(texts.select("row", "doc_id").distinct(), "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    kept = texts.join(first.select("first.row"), "row", "left_semi").dropDuplicates(["row"])
+    return kept.unionByName(named.where(F.col("text").isNull())).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -39,3 +39,13 @@ def test_stages_take_effect(spark, scratch):
     final = corpus_pipeline.run(spark, scratch)
     assert {r.doc_id for r in final.collect()} == ids[3]
     assert final.where("not intact or n_tokens = 0").isEmpty()
+
+
+def test_one_row_stays_of_repeated_rows_and_null_ids(spark, scratch):
+    rng = np.random.default_rng(5)
+    a, b, c, d = (" ".join(f"w{i}" for i in rng.integers(0, 10**6, 100)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, b), (None, b), (3, c), (4, c + " more"), (4, d), (5, None), (5, None)]
+    docs = spark.createDataFrame([(i, t, "en", "src", None if t is None else len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeated_passages):
+        docs = stage(spark, docs, scratch)
+        assert sorted(((r.doc_id, r.text or None) for r in docs.collect()), key=str) == sorted([(1, a), (None, b), (3, c), (4, d), (5, None), (5, None)], key=str)
