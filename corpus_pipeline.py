@@ -16,6 +16,8 @@ from payprep.llm.tables import saved
 from payprep.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+#: Repeated passages of so many words are cut.
+PASSAGE_WORDS = 51
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -41,9 +43,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut passages that occur more than once; documents of which nothing is left go."""
-    cut = repeated_text.remove_repeats(docs, characters=True).withColumn("text", F.col("kept").cast("string"))
-    cut = cut.where((F.size("spans") == 0) | (F.trim("text") != ""))
+    """Cut passages of over 50 words that occur more than once; documents of which nothing is left go."""
+    cut = repeated_text.remove_repeats(docs, length=PASSAGE_WORDS, words=True).withColumn("text", F.col("kept").cast("string"))
+    cut = cut.where((F.size("spans") == 0) | F.col("text").rlike(r"\S"))
     return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

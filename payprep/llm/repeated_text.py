@@ -18,6 +18,9 @@ anchors, so a window whose anchor occurs in no other text is settled.
 
 Equal texts count as one text with copies, which is removed altogether if it
 is long enough.
+
+Strings can also be runs of whole words: then each word takes the place of a
+byte, by its fingerprint.
 """
 
 from __future__ import annotations
@@ -44,6 +47,30 @@ _LAST = np.uint64(2**64 - 1)
 SPANS = ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())]))
 
 
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the words of some texts begin.
+
+    Words lie between ASCII white space. Kana and Chinese characters, which
+    are written without spaces, begin a word each.
+    """
+    inside = (data != 32) & ((data < 9) | (data > 13))
+    opens = inside.copy()
+    opens[1:] &= ~inside[:-1]
+    edge = offsets[:-1][offsets[:-1] < len(data)]
+    opens[edge] = inside[edge]
+    return np.flatnonzero(opens | ((data >= 0xE3) & (data <= 0xE9)))
+
+
+def _word_prints(data: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A fingerprint of each word, without the white space after it."""
+    if not len(first):
+        return np.zeros(0, np.uint64)
+    place = np.arange(len(data)) - np.repeat(np.append(0, first), np.diff(first, prepend=0, append=len(data)))
+    letters = mix((place.astype(np.uint64) + np.uint64(1)) * np.uint64(_BASE) + data)
+    letters[(data == 32) | ((data >= 9) & (data <= 13))] = 0
+    return mix(np.add.reduceat(letters, first))
+
+
 def _extremes(values: np.ndarray, width: int, combine: np.ufunc, blank: np.uint64) -> np.ndarray:
     """``combine`` over each run of ``width`` values, from prefixes and suffixes of blocks."""
     n = len(values)
@@ -53,10 +80,13 @@ def _extremes(values: np.ndarray, width: int, combine: np.ufunc, blank: np.uint6
 
 
 class Windows:
-    """Fingerprints of all windows of some texts, their anchors, and where these are."""
+    """Fingerprints of all windows of some texts, their anchors, and where these are, in bytes or in words."""
 
-    def __init__(self, column: pa.Array, length: int):
+    def __init__(self, column: pa.Array, length: int, words: bool = False):
         self.data, self.offsets = text_bytes(column)
+        if words:
+            first = word_starts(self.data, self.offsets)
+            self.data, self.offsets = _word_prints(self.data, first), np.searchsorted(first, self.offsets)
         self.length = length
         n, size = len(self.data), max(1, int(length * ANCHOR_SHARE))
         width = length - size + 1
@@ -71,7 +101,7 @@ class Windows:
         power = np.multiply.accumulate(np.full(n, _BASE, np.uint64))
         inverse = np.multiply.accumulate(np.full(n, pow(_BASE, -1, 2**64), np.uint64))
         sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTES[self.data] * power, out=sums[1:])
+        np.cumsum((self.data if words else _BYTES[self.data]) * power, out=sums[1:])
         self.print = mix((sums[self.end] - sums[self.start]) * inverse[self.start])
         short = mix((sums[size:] - sums[:-size]) * inverse[: n + 1 - size])
         self.anchor = _extremes(short, width, np.minimum, _LAST)[self.start]
@@ -135,9 +165,12 @@ def _mapped(texts: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch],
     return texts.mapInArrow(run, schema)
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, to: str = "kept", characters: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, to: str = "kept", characters: bool = False, words: bool = False) -> DataFrame:
     """Add what is left of each text without the strings of ``length`` bytes that occur elsewhere.
 
+    With ``words``, strings are runs of ``length`` whole words, whatever white
+    space lies between them, and each word goes with the white space after it.
+
     ``spans`` are the removed runs of bytes (first, and the one after the
     last) and ``to`` the remaining bytes, which may begin or end inside a
     character; with ``characters``, one that loses a byte goes as a whole. All occurrences go, overlapping ones too, and those within one
@@ -155,7 +188,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, to
     copies = named.where(F.octet_length(f"c{at}") >= length).groupBy("id", "check").count().where("count > 1").groupBy("id").agg(F.max("check").alias("copied"))
 
     def sample(step: pa.RecordBatch) -> pa.RecordBatch:
-        found = Windows(step.column("text"), length)
+        found = Windows(step.column("text"), length, words)
         return _rows(step, found.spot_row, found.spot_anchor, found.spot_print)
 
     anchors = _mapped(texts, sample, "id long, print long, around long")
@@ -169,7 +202,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, to
     )
 
     def compare(step: pa.RecordBatch) -> pa.RecordBatch:
-        found, parts = Windows(step.column("text"), length), []
+        found, parts = Windows(step.column("text"), length, words), []
         for kind in ("common", "alone"):
             spot = _among(found.spot_print, found.spot_row, step.column(kind))
             inside = found.within(found.spot_start[spot], found.spot_end[spot], found.spot_anchor[spot])
@@ -182,26 +215,34 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, to
     outer = prints.where("asks").join(common, "print").select("id", "print").distinct().groupBy("id").agg(F.collect_list("print").alias("shared"))
 
     def cut(step: pa.RecordBatch) -> pa.RecordBatch:
-        found = Windows(step.column("text"), length)
+        found = Windows(step.column("text"), length, words)
         again = found.repeated_within() | _among(found.print, found.row, step.column("shared"))
         settled = _among(found.spot_print, found.spot_row, step.column("settled"))
         gone = found.cover(np.concatenate([found.start[again], found.spot_start[settled]]), np.concatenate([found.end[again], found.spot_end[settled]]))
         whole = np.asarray(step.column("whole")) & (np.diff(found.offsets) >= length)
         gone |= np.repeat(whole, np.diff(found.offsets))
+        data, offsets = text_bytes(step.column("text"))
+        if words:
+            begins = np.append(word_starts(data, offsets), len(data))
+            lengths = np.diff(begins)
+            gone = np.concatenate([np.zeros(len(data) - lengths.sum(), bool), np.repeat(gone, lengths)])
+            # White space before a text's first word isn't part of the text before it.
+            lead = np.minimum(begins[found.offsets[:-1]], offsets[1:]) - offsets[:-1]
+            gone[gather_runs(np.arange(len(data)), offsets[:-1], lead)] = False
         if characters and len(gone):
-            begins = np.flatnonzero((found.data & 0xC0) != 0x80)
+            begins = np.flatnonzero((data & 0xC0) != 0x80)
             gone = np.repeat(np.logical_or.reduceat(gone, begins), np.diff(begins, append=len(gone)))
-        opens, closes, first = gone.copy(), gone.copy(), found.offsets[:-1]
+        opens, closes, first = gone.copy(), gone.copy(), offsets[:-1]
         opens[1:] &= ~gone[:-1]
         closes[:-1] &= ~gone[1:]
         edge = first[(first > 0) & (first < len(gone))]  # a run ends with its text
         opens[edge], closes[edge - 1] = gone[edge], gone[edge - 1]
         start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-        row = np.searchsorted(found.offsets, start, side="right") - 1
+        row = np.searchsorted(offsets, start, side="right") - 1
         spans = pa.StructArray.from_arrays([pa.array(start - first[row]), pa.array(end - first[row])], ["start", "end"])
-        spans = pa.ListArray.from_arrays(pa.array(np.searchsorted(start, found.offsets), pa.int32()), spans)
-        cuts = offsets_of(~gone)[found.offsets]
-        kept = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(found.data[~gone])]).cast(pa.binary())
+        spans = pa.ListArray.from_arrays(pa.array(np.searchsorted(start, offsets), pa.int32()), spans)
+        cuts = offsets_of(~gone)[offsets]
+        kept = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data[~gone])]).cast(pa.binary())
         columns = [step.column(f"c{i}") if i != at else step.column("text") for i in range(len(fields))]
         names = [f.name for f in out]
         return pa.record_batch([*(c for i, c in enumerate(columns) if i in passed), spans, kept], names)

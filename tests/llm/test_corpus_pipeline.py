@@ -49,3 +49,17 @@ def test_one_row_stays_of_repeated_rows_and_null_ids(spark, scratch):
     for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeated_passages):
         docs = stage(spark, docs, scratch)
         assert sorted(((r.doc_id, r.text or None) for r in docs.collect()), key=str) == sorted([(1, a), (None, b), (3, c), (4, d), (5, None), (5, None)], key=str)
+
+
+def test_passages_of_over_50_words_are_cut(spark, scratch):
+    rng = np.random.default_rng(6)
+
+    def prose(n):
+        return " ".join(f"w{i}" for i in rng.integers(0, 1000, n))
+
+    long, short = prose(51), prose(50)
+    parts = [(prose(60), prose(60)) for _ in range(4)]
+    texts = [f"{x} {p} {y}" for (x, y), p in zip(parts, [long, long, short, short], strict=True)]
+    docs = spark.createDataFrame([(i, t, "en", "src", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    found = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, scratch).collect()}
+    assert found == {0: " ".join(parts[0]), 1: " ".join(parts[1]), 2: texts[2], 3: texts[3]}

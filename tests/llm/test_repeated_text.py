@@ -42,6 +42,27 @@ def test_equals_plain_search(spark, length):
         assert b"".join(data[a:b] for a, b in zip([0, *(s.end for s in row.spans)], [*(s.start for s in row.spans), len(data)], strict=True)) == bytes(row.kept)
 
 
+def test_runs_of_words_equal_plain_search(spark):
+    rng = np.random.default_rng(3)
+    passages = [[str(w) for w in rng.choice(["a", "bé", "cd", "e,"], rng.integers(8, 30))] for _ in range(9)]
+    lists = []
+    for _ in range(120):
+        parts = [passages[rng.integers(9)] if rng.random() < 0.5 else [str(w) for w in rng.choice(["a", "bé", "cd", "e,"], rng.integers(0, 20))] for _ in range(4)]
+        lists.append([w for p in parts for w in p])
+    lists += [[], ["a"] * 9, ["a"] * 10, ["x"] * 30, lists[0], list("中文字没有空格的长句子也算")]
+    texts = [" \n" * (i % 2) + "".join(w + str(rng.choice([" ", "\n", "  "])) for w in words) for i, words in enumerate(lists[:-1])] + ["".join(lists[-1]), None]
+    lists.append([])
+    counts = Counter(tuple(t[i : i + 10]) for t in lists for i in range(len(t) - 9))
+    expected = []
+    for t in lists:
+        gone = {j for i in range(len(t) - 9) if counts[tuple(t[i : i + 10])] > 1 for j in range(i, i + 10)}
+        expected.append([w for i, w in enumerate(t) if i not in gone])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    rows = remove_repeats(docs, length=10, words=True).orderBy("doc_id").collect()
+    assert [bytes(r.kept).decode().split() for r in rows[:-2]] == expected[:-2]
+    assert [bytes(r.kept).decode() for r in rows[-2:]] == [texts[-2], ""]
+
+
 def test_empty_table_and_rows_without_id(spark):
     docs = spark.createDataFrame([(None, "w" * 30), (None, None)], "doc_id long, text string")
     assert remove_repeats(docs.limit(0), length=10).collect() == []
