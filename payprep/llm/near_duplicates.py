@@ -44,6 +44,8 @@ OFFERED = 3
 SKETCH = 8
 #: Members of a key that are compared in one block in the last turn.
 BLOCK = 1000
+#: Text bytes that are signed at a time; hashes take many times their memory.
+STEP_BYTES = 500_000
 #: Classes whose keys one task makes.
 CLASSES_PER_TASK = 10_000
 
@@ -75,7 +77,7 @@ def _signatures(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for step in text_steps(batch):
+            for step in text_steps(batch, step_bytes=STEP_BYTES):
                 hashes, offsets = shingle_sets(step.column("text"), size)
                 sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes * s))]) for s in (_STEP, np.uint64(0xC2B2AE3D27D4EB4F))]
                 checks = [(x[offsets[1:]] - x[offsets[:-1]]).view(np.int64) for x in sums]
