@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payprep.llm import byte_pair, decontamination, language_id, near_duplicates, page_text, quality, repeated_text, token_files, toxicity, vector_search
+from payprep.llm import byte_pair, decontamination, importance, language_id, mixing, near_duplicates, page_text, quality, repeated_text, token_files, toxicity, vector_search
 from payprep.session import scratch_path
 from payprep.sources.tables import read_table
 
@@ -106,3 +106,15 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return cut.select("doc_id", size.alias("n_bytes"), removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Importance of every document for the benchmark's word frequencies, and a draw of a tenth by it."""
+    docs, target = read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
+    return importance.draw_like_target(docs, target, percent=10, longest=1)
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix of one and a half times the corpus takes, by source weights."""
+    mix = mixing.mix_sources(read_table(spark, root, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.size("places") * F.col("size")).alias("taken"))
