@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from payprep.operators import audit
 from payprep.plans import cleaning
 from payprep.schema import CLEAN_COLUMNS, TRANSACTION_COLUMNS
-from payprep.sources import catalog, files, lines
+from payprep.sources import catalog, files, inference, lines
 from payprep.sources.tables import read_lines, read_listing
 
 FILE_KEY = ["source_file", "batch_date"]
@@ -79,6 +79,12 @@ def read_csv_typed(spark: SparkSession, files_root: str) -> DataFrame:
     return files.read_csv_typed(spark, files_root).select(*TRANSACTION_COLUMNS, "file_key")
 
 
+def infer_file_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Column names and types that each daily file gives by its own header and values."""
+    daily = lines.restrict_to(read_lines(spark, root), lines.daily_file_keys(_listing(spark, root)))
+    return inference.infer_columns(daily)
+
+
 def read_text_split(spark: SparkSession, files_root: str) -> DataFrame:
     """Lines holding a comma in every ``.txt`` file, as nine text fields."""
     return files.read_text_split(spark, files_root)

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from payprep.functions.columns import batch_date_from_name, is_blank, is_daily_file_name, object_name
 from payprep.sources.catalog import daily_files, list_objects
+from payprep.sources.inference import infer_columns
 from payprep.sources.parsing import field_columns, split_fields, typed_columns
 
 DAILY_GLOB = "????-??-??.txt"
@@ -58,13 +59,12 @@ def read_csv_typed(spark: SparkSession, root: str, glob: str = "*.txt") -> DataF
     return data_rows(file_lines(spark.read, root, glob))
 
 
-def read_csv_inferred(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Comma-separated files with a header, column types inferred from the data.
-
-    Inference reads the files an extra time and types depend on the data
-    seen, so the typed readers with the fixed schema are preferred for jobs.
-    """
-    return spark.read.option("header", "true").option("inferSchema", "true").csv(paths)
+def read_csv_inferred(spark: SparkSession, root: str, glob: str = DAILY_GLOB) -> DataFrame:
+    """Column names and types that each file under ``root`` gives by its own header and values."""
+    lines = file_lines(spark.read, root, glob).withColumn("number", F.monotonically_increasing_id())
+    first = lines.where("part_start = 0").groupBy("file_key").agg(F.min("number").alias("first"))
+    numbered = lines.join(first, "file_key").withColumn("line_no", F.when(F.col("number") == F.col("first"), 1).otherwise(2))
+    return infer_columns(numbered)
 
 
 def read_text_split(spark: SparkSession, root: str, glob: str = "*.txt") -> DataFrame:

@@ -82,7 +82,9 @@ def split_text_lines(lines: DataFrame, suffix: str = ".txt") -> DataFrame:
     """Every line holding a comma of the files whose key ends in ``suffix``, as nine text fields.
 
     Headers are included; empty fields stay ``''``, quotes and spaces are
-    kept, fields beyond the last are NULL and extra ones are ignored.
+    kept, fields beyond the last are NULL and extra ones are ignored. A
+    byte-order mark that starts a file is not part of its text.
     """
     chosen = lines.where(F.col("file_key").endswith(suffix) & F.col("line").contains(","))
-    return chosen.select(*field_columns(split_fields(F.col("line"))), "file_key")
+    text = F.when(F.col("line_no") == 1, F.regexp_replace("line", f"^{BOM}", "")).otherwise(F.col("line"))
+    return chosen.select(*field_columns(split_fields(text)), "file_key")

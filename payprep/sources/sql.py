@@ -60,8 +60,28 @@ FROM (SELECT file_key, string_split(line, ',') AS f FROM payment_lines
 TEXT_SPLIT_ROWS_SQL = """
 SELECT f[1] AS transaction_id, f[2] AS tx_datetime, f[3] AS customer_id, f[4] AS terminal_id, f[5] AS tx_amount,
        f[6] AS tx_time_seconds, f[7] AS tx_time_days, f[8] AS tx_fraud, f[9] AS tx_fraud_scenario, file_key
-FROM (SELECT file_key, string_split(line, ',') AS f FROM payment_lines
-      WHERE file_key LIKE '%.txt' AND contains(line, ',')) x"""
+FROM (SELECT file_key, string_split(CASE WHEN line_no = 1 THEN regexp_replace(line, '^' || chr(65279), '') ELSE line END, ',') AS f
+      FROM payment_lines WHERE file_key LIKE '%.txt' AND contains(line, ',')) x"""
+
+_DIGITS = "regexp_full_match(v, '[+-]?[0-9]+')"
+INFERRED_COLUMNS_SQL = f"""
+WITH daily AS (SELECT * FROM payment_lines WHERE file_key IN (SELECT file_key FROM batch_files WHERE {DAILY})),
+header AS (SELECT file_key, string_split(regexp_replace(line, '^' || chr(65279), ''), ',') AS f FROM daily WHERE line_no = 1),
+named AS (SELECT file_key, unnest(range(1, len(f) + 1)) AS pos, unnest(f) AS name FROM header),
+fields AS (SELECT file_key, string_split(line, ',') AS f FROM daily WHERE line_no > 1 AND trim(line) <> ''),
+cells AS (SELECT file_key, unnest(range(1, len(f) + 1)) AS pos, unnest(f) AS v FROM fields),
+vals AS (SELECT file_key, pos, regexp_replace(v, '^"(.*)"$', '\\1') AS v FROM cells),
+types AS (SELECT file_key, pos,
+   bool_and({_DIGITS} AND try_cast(v AS INTEGER) IS NOT NULL) AS is_int,
+   bool_and({_DIGITS} AND try_cast(v AS BIGINT) IS NOT NULL) AS is_bigint,
+   bool_and(v = 'NaN' OR regexp_full_match(v, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')) AS is_double,
+   bool_and(regexp_full_match(v, ' *[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+            AND NOT contains(v, ' 24:') AND try_cast(ltrim(v) AS TIMESTAMP) IS NOT NULL) AS is_timestamp
+   FROM vals WHERE v <> '' GROUP BY file_key, pos)
+SELECT file_key, CAST(pos AS INTEGER) AS position, regexp_replace(name, '^"(.*)"$', '\\1') AS column_name,
+       CASE WHEN is_int THEN 'int' WHEN is_bigint THEN 'bigint' WHEN is_double THEN 'double'
+            WHEN is_timestamp THEN 'timestamp' ELSE 'string' END AS column_type
+FROM named LEFT JOIN types USING (file_key, pos)"""
 
 FILE_HEADERS_SQL = f"""
 SELECT file_key,

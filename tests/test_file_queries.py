@@ -19,6 +19,7 @@ CASES = {
     "read_batches_from_lines": (q.read_batches_from_lines, sql.DAILY_BATCH_ROWS_SQL),
     "lines_of_txt_files": (q.lines_of_txt_files, sql.TXT_FILE_ROWS_SQL),
     "read_text_split_lines": (q.read_text_split_lines, sql.TEXT_SPLIT_ROWS_SQL),
+    "infer_file_columns": (q.infer_file_columns, sql.INFERRED_COLUMNS_SQL),
     "gateway_arrival_delay": (q.gateway_arrival_delay, sql.ARRIVAL_DELAY_SQL),
 }
 
