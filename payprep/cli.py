@@ -11,6 +11,7 @@ as ``spark.checkpoint.dir`` come from ``spark-submit`` as usual.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import json
 
 from payprep.session import build_session
@@ -35,12 +36,15 @@ def _parser() -> argparse.ArgumentParser:
     add("incremental", "clean daily files not processed before", "files", "out", "checkpoint")
     add("audit", "write the failing checks of the payments batches", "data", "out")
     add("audit-files", "write the failing checks of each delivered daily file", "files", "out")
+    score = add("score-fraud", "score the payments batches from a date on, learned from those before", "data", "out")
+    score.add_argument("--since", required=True, type=dt.date.fromisoformat)
     add("verify", "write the main job's output and compare it with what is read back", "data", "out")
     return parser
 
 
 def main(argv: list[str] | None = None) -> None:
-    from payprep.plans import jobs
+    from payprep.plans import fraud_jobs, jobs, scoring
+    from payprep.sources import sinks
     from payprep.sources.tables import read_manifest
     from payprep.streaming import incremental
 
@@ -66,6 +70,10 @@ def main(argv: list[str] | None = None) -> None:
         jobs.run_audit_report(spark, args.data, args.out)
     elif args.command == "audit-files":
         jobs.run_audit_files(spark, args.files, args.out)
+    elif args.command == "score-fraud":
+        scored = fraud_jobs.score_fraud(spark, args.data, args.since)
+        sinks.write_batches(scored, args.out)
+        result = {r["measure"]: {"share": r["share"], "target": r["target"]} for r in scoring.error_rates(scored).collect()}
     elif args.command == "verify":
         checks = jobs.verify_written_batches(spark, args.data, args.out)
         result = {"batches": checks.count(), "mismatched": checks.where("NOT matches").count()}

@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from payprep.session import scratch_path
+
 
 def _partition_path(root: str, by: str, value) -> str:
     text = value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value)
@@ -64,6 +66,13 @@ def write_batches(
     return emptied
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` computed once into a new folder that all machines share, and read from there."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_written(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     """The written table, with its partition column typed by discovery."""
     df = spark.read.parquet(root)
