@@ -9,14 +9,14 @@ the Jaccard similarity of their full shingle sets links them.
 Documents with equal sets are one class and only its first member goes on.
 Classes with a common key aren't paired with each other but with one
 representative. First, a class is compared with the smallest class of one of
-its keys, the one that it shares most keys with. Then each key in which
-several components meet offers random members of the largest, and the classes
-outside that component are compared with them. These two turns join most
-groups at a bounded cost for each member. Last, all candidates that are still
-in different components are compared, so no link between them is left out.
-Sketches rule out most of these pairs: each bit tells whether an odd number of
-shingles falls on it, so two sets differ in at least as many shingles as their
-sketches do in bits.
+its keys, the one that it shares most keys with. Components that keys still
+connect form a family. In further turns, the classes outside a family's largest
+component are compared with a few random members of that, as long as many of
+them join it. So most groups are joined at a bounded cost for each class.
+
+Last, the classes that stay outside are compared with all others of their
+family. Tasks hold blocks of full sets and give back only the links that join
+components, so no pairs are written, and no link between candidates is left out.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payprep.llm.arrays import text_steps
+from payprep.llm.arrays import offsets_of, text_steps
 from payprep.llm.shingles import mix, shingle_sets
 from payprep.llm.tables import components, follow, joined_components, saved
 
@@ -38,12 +38,10 @@ SIMILARITY = 0.8
 #: similarity 0.8 a pair shares no key in 4 of 10,000 cases, above it in fewer.
 BANDS = 12
 BAND_HASHES = 3
-#: Random members that each key offers in the second turn.
+#: Random members of a family's largest component that the others are compared with in each turn.
 OFFERED = 3
-#: Numbers of 64 bits in a sketch.
-SKETCH = 8
-#: Members of a key that are compared in one block in the last turn.
-BLOCK = 1000
+#: Shingles in a block of sets that one task compares with another block.
+BLOCK = 1_000_000
 #: Text bytes that are signed at a time; hashes take many times their memory.
 STEP_BYTES = 500_000
 #: Classes whose keys one task makes.
@@ -65,15 +63,8 @@ def _bands(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
-def _sketches(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each set and bit, whether an odd number of shingles falls on the bit."""
-    n, bits = len(offsets) - 1, 64 * SKETCH
-    place = np.repeat(np.arange(n), np.diff(offsets)) * bits + (mix(hashes) % np.uint64(bits)).astype(np.int64)
-    return np.packbits((np.bincount(place, minlength=n * bits) & 1).astype(bool)).view(np.int64)
-
-
 def _signatures(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
-    """Each document's number of shingles, a 128-bit checksum of its set, its bands and its sketch."""
+    """Each document's number of shingles, a 128-bit checksum of its set, and its bands."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,11 +74,10 @@ def _signatures(docs: DataFrame, key: str, text: str, size: int) -> DataFrame:
                 checks = [(x[offsets[1:]] - x[offsets[:-1]]).view(np.int64) for x in sums]
                 bands = _bands(hashes, offsets).view(np.int64)
                 sides = [pa.FixedSizeListArray.from_arrays(pa.array(bands[:, side].ravel()), BANDS).cast(pa.list_(pa.int64())) for side in (slice(0, BANDS), slice(BANDS, None))]
-                sketch = pa.FixedSizeListArray.from_arrays(pa.array(_sketches(hashes, offsets)), SKETCH).cast(pa.list_(pa.int64()))
-                yield pa.record_batch([step.column("id"), np.diff(offsets), *checks, *sides, sketch], ["id", "n", "check_a", "check_b", "left", "right", "sketch"])
+                yield pa.record_batch([step.column("id"), np.diff(offsets), *checks, *sides], ["id", "n", "check_a", "check_b", "left", "right"])
 
     kind = docs.schema[key].dataType.simpleString()
-    schema = f"id {kind}, n long, check_a long, check_b long, left array<long>, right array<long>, sketch array<long>"
+    schema = f"id {kind}, n long, check_a long, check_b long, left array<long>, right array<long>"
     return docs.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInArrow(sign, schema)
 
 
@@ -124,27 +114,76 @@ def _links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return pairs.where(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
 
 
-def _open_pairs(placed: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """All pairs ``a``-``b`` with a common key and different components that can be similar enough.
+def _families(pairs: DataFrame, groups: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The classes whose component shares keys with others: their ``component``, ``family``, and whether they are ``outside`` its largest one."""
+    families = components(joined_components(pairs.select("a", "b"), groups)).toDF("component", "family")
+    placed = wanted.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = saved(placed.join(families, "component"), "families")
+    sizes = placed.groupBy("family", "component").count()
+    largest = sizes.groupBy("family").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+    return saved(placed.join(largest, "family").select("id", "component", "family", (F.col("component") != F.col("largest")).alias("outside")), "families")
+
+
+def _offered_pairs(families: DataFrame, turn: int) -> DataFrame:
+    """Each class outside its family's largest component with a few random members of that."""
+    offers = F.array_distinct(F.array(*(F.min_by("id", F.xxhash64("id", F.lit(turn), F.lit(n))) for n in range(OFFERED))))
+    offered = families.where("not outside").groupBy("family").agg(offers.alias("offers"))
+    return families.where("outside").join(offered, "family").select(F.col("id").alias("a"), F.explode("offers").alias("b"))
+
 
-    In each key, the members outside its largest component meet all others.
-    These are dealt out in blocks, so that no task holds all pairs of a key.
+def block_links(table: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links between components, enough to join all that a block's sets link.
+
+    Rows that ``ask`` are compared with the others.
+    """
+    asks = np.asarray(table["asks"])
+    told, asked = (table.filter(pa.array(x)).combine_chunks() for x in (~asks, asks))
+    if not len(told) or not len(asked):
+        return (table["component"].to_numpy()[:0],) * 2
+    names, label = np.unique(np.concatenate([told["component"].to_numpy(), asked["component"].to_numpy()]), return_inverse=True)
+    group = np.arange(len(names))
+    label, own = label[: len(told)], label[len(told) :]
+    lists = told["shingles"].combine_chunks()
+    sizes = pa.compute.list_value_length(lists).to_numpy()
+    known, place = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    starts, marked, ones, twos = offsets_of(sizes)[:-1], np.zeros(len(known) + 1, bool), [], []
+    for at, shingles in enumerate(asked["shingles"].combine_chunks()):
+        shingles = shingles.values.to_numpy()
+        found = np.searchsorted(known, shingles)
+        found = found[known[np.minimum(found, len(known) - 1)] == shingles]
+        marked[found] = True
+        both = np.add.reduceat(marked[place], starts, dtype=np.int64)
+        marked[found] = False
+        linked = np.unique(group[label[100 * both >= percent * (sizes + len(shingles) - both)]])
+        for other in linked[linked != group[own[at]]]:
+            ones.append(own[at])
+            twos.append(other)
+            group[group == other] = group[own[at]]
+    return names[np.array(ones, int)], names[np.array(twos, int)]
+
+
+def _block_links(families: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between the components of each family, from all sets that are similar enough.
+
+    Sets that differ too much in size cannot be, so a class only meets those of its own and the
+    neighbouring size classes. Both sides of a family are dealt out in blocks.
     """
-    keys = _keys(_spread(placed))
-    sizes = keys.groupBy("key", "component").count().groupBy("key")
-    mixed = sizes.agg(F.max_by("component", "count").alias("main"), F.sum("count").alias("size"), F.count("*").alias("parts")).where("parts > 1")
-    mixed = mixed.select("key", "main", F.ceil(F.col("size") / BLOCK).alias("blocks"))
-    members = saved(keys.join(mixed, "key").join(sketches, "id"), "members")
-    columns = ["id", "component", "n", "sketch"]
-    one = members.where("component <> main").select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), *(F.col(c).alias(f"{c}_a") for c in columns))
-    two = members.select("key", F.pmod(F.xxhash64("id"), "blocks").alias("block"), "main", *(F.col(c).alias(f"{c}_b") for c in columns))
-    percent = round(100 * similarity)
-    differ = sum((F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH)), F.lit(0))
-    once = (F.col("component_b") == F.col("main")) | (F.col("id_a") < F.col("id_b"))
-    sized = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    near = (100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
-    pairs = one.join(two, ["key", "block"]).where((F.col("component_a") != F.col("component_b")) & once & sized & near)
-    return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+    n, percent = F.size("shingles"), round(100 * similarity)
+    placed = saved(families.join(sets, "id").withColumn("size", F.floor(F.log(n.cast("double")) / float(-np.log(similarity)) if similarity < 1 else F.lit(0))), "members")
+    outside = placed.where("outside").groupBy("family").agg(F.ceil(F.sum(n) / BLOCK).alias("askers"))
+    blocks = placed.groupBy("family", "size").agg(F.ceil(F.sum(n) / BLOCK).alias("blocks"))
+    columns = ["family", "size", "asker", "block", "component", "shingles"]
+    spread = placed.join(outside, "family")
+    asks = spread.where("outside").withColumn("asker", F.pmod(F.xxhash64("id"), "askers")).withColumn("size", F.explode(F.array(*(F.col("size") + d for d in (-1, 0, 1)))))
+    asks = asks.join(blocks, ["family", "size"]).withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    tells = spread.join(blocks, ["family", "size"]).withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).withColumn("asker", F.explode(F.sequence(F.lit(0).cast("long"), F.col("askers") - 1)))
+    both = asks.select(*columns, F.lit(True).alias("asks")).union(tells.select(*columns, F.lit(False)))
+    kind = families.schema["component"].dataType.simpleString()
+
+    def compare(table: pa.Table) -> pa.Table:
+        return pa.table(list(block_links(table, percent)), ["a", "b"])
+
+    return both.groupBy("family", "size", "asker", "block").applyInArrow(compare, f"a {kind}, b {kind}")
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -166,11 +205,10 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     known = docs.where(F.col(key).isNotNull())
     signed = saved(_signatures(known, key, text, shingle_words), "signatures")
     same = ["n", "check_a", "check_b"]
-    classes = signed.where("n > 0").groupBy(*same).agg(F.min("id").alias("id"), F.first("left").alias("left"), F.first("right").alias("right"), F.first("sketch").alias("sketch"))
+    classes = signed.where("n > 0").groupBy(*same).agg(F.min("id").alias("id"), F.first("left").alias("left"), F.first("right").alias("right"))
     classes = saved(classes, "classes")
-    banded = classes.select("id", "left", "right")
 
-    keys = _keys(_spread(banded))
+    keys = _keys(_spread(classes.select("id", "left", "right")))
     shared = keys.groupBy("key").agg(F.min("id").alias("b"), F.count("*").alias("size")).where("size > 1").drop("size")
     pairs = saved(keys.join(shared, "key").where("id <> b").groupBy(F.col("id").alias("a"), "b").count(), "pairs")
     wanted = saved(pairs.select("a").union(pairs.select("b")).distinct().toDF("id"), "wanted")
@@ -178,22 +216,13 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     first = pairs.groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b").cast("double"))).alias("b"))
     groups = saved(components(_links(first, sets, similarity)), "groups")
 
-    unsettled = saved(joined_components(pairs.select("a", "b"), groups), "unsettled")
-    unsettled = unsettled.select("a").union(unsettled.select("b")).distinct().toDF("component")
-    sized = groups.groupBy("component").count()
-    placed = banded.join(wanted, "id", "left_semi").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    placed = saved(placed.join(unsettled, "component", "left_semi").join(sized, "component", "left").fillna(1, "count"), "placed")
-    keys = _keys(_spread(placed))
-    orders = [F.pmod(F.xxhash64("id", "key", F.lit(turn)), F.lit(1 << 31)) - F.col("count") * (1 << 31) for turn in range(OFFERED)]
-    offers = F.array(*(F.min_by("id", order) for order in orders))
-    offered = keys.groupBy("key").agg(offers.alias("offers"), F.min_by("component", orders[0]).alias("other"), F.min("component").alias("low"), F.max("component").alias("high"))
-    offered = offered.where("low <> high").select("key", "offers", "other")
-    pairs = keys.join(offered, "key").where("component <> other").select(F.col("id").alias("a"), F.explode("offers").alias("b")).distinct()
-    groups = _merged(groups, _links(pairs, sets, similarity))
-
-    placed = placed.select("id", "left", "right").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    pairs = saved(_open_pairs(placed, classes.select("id", "n", "sketch"), similarity), "pairs")
-    groups = _merged(groups, _links(pairs, sets, similarity))
+    families = _families(pairs, groups, wanted)
+    outside = [families.where("outside").count()]
+    while len(outside) == 1 or 2 * outside[-1] < outside[-2]:
+        groups = _merged(groups, _links(_offered_pairs(families, len(outside)), sets, similarity))
+        families = _families(pairs, groups, wanted)
+        outside.append(families.where("outside").count())
+    groups = _merged(groups, _block_links(families, sets, similarity))
 
     classes = classes.select(*same, "id").join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     out = signed.select("id", *same).join(classes, same, "left")
