@@ -2,11 +2,16 @@
 
 Each stage takes ``(spark, docs, root)``, where ``root`` is the data folder,
 and works on what the stage before it kept. All but the last return the
-columns of ``documents``.
+columns they got: those of ``documents`` and any others, which stages neither
+read nor change, whatever their names. Every column may hold nulls, and rows may
+repeat; each stage says what it does with them. An empty table stays one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +23,37 @@ from payprep.sources.tables import read_table
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: Repeated passages of so many words are cut.
 PASSAGE_WORDS = 51
+#: Benchmark items of fewer words are no evidence of a leak: any document may hold them.
+LEAK_WORDS = 10
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """Give the columns that aren't those of ``documents`` neutral names while ``stage`` runs."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        aside = [c if c in DOCUMENT_COLUMNS else f"extra_{n}" for n, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*aside), root).select(aside).toDF(*docs.columns)
 
+    return run
 
+
+@keeps_columns
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Set each document's language; documents without a letter in any language go."""
+    """Set each document's language; documents without a letter in any language go.
+
+    So do those with a null text. Rows that repeat get the same language and stay.
+    """
     model = language_id.fit_languages(docs, key=F.col("doc_id"))
     labelled = language_id.label_languages(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
     return labelled.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
+@keeps_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one row of each group of near duplicates, that with the smallest doc_id; null ids come last.
 
@@ -42,21 +69,27 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     return kept.unionByName(named.where(F.col("text").isNull())).select(docs.columns)
 
 
+@keeps_columns
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Cut passages of over 50 words that occur more than once; documents of which nothing is left go."""
+    """Cut passages of over 50 words that occur more than once; documents of which nothing is left go.
+
+    Rows with equal texts of that length lose them all. Null and empty texts stay as they are.
+    """
     cut = repeated_text.remove_repeats(docs, length=PASSAGE_WORDS, words=True).withColumn("text", F.col("kept").cast("string"))
     cut = cut.where((F.size("spans") == 0) | F.col("text").rlike(r"\S"))
     return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
+@keeps_columns
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    marked = decontamination.mark_benchmark_text(docs, read_table(spark, root, "benchmark"))
+    """Drop documents that hold ten consecutive words of a benchmark item; null and empty texts stay."""
+    items = read_table(spark, root, "benchmark").where(F.regexp_count("text", F.lit(WORD)) >= LEAK_WORDS)
+    marked = decontamination.mark_benchmark_text(docs, items)
     return marked.where(F.size("spans") == 0).select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text."""
+    """Token ids of each document, and whether they decode to its text; null counts as empty, and other columns end here."""
     ranks = read_vocabulary(VOCABULARY)
     coded = byte_pair.decode_ids(byte_pair.encode_texts(docs, ranks), ranks)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
