@@ -63,3 +63,27 @@ def test_passages_of_over_50_words_are_cut(spark, scratch):
     docs = spark.createDataFrame([(i, t, "en", "src", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
     found = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, scratch).collect()}
     assert found == {0: " ".join(parts[0]), 1: " ".join(parts[1]), 2: texts[2], 3: texts[3]}
+
+
+def test_other_columns_and_short_benchmark_items_change_nothing(spark, scratch):
+    rng = np.random.default_rng(7)
+    names = ["score", "row", "kept", "n_words", "lang_pred", "spans", "items", "id"]
+    texts = [" ".join(["Paris", *(f"w{i}" for i in rng.integers(0, 10**6, 60))]) for _ in range(8)] + ["x " * 30_000]
+    rows = [(i, t, "en", None, len(t), *(f"{name} {i}" for name in names)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, source string, n_chars long, {', '.join(f'{n} string' for n in names)}")
+    spark.createDataFrame([(1, "Paris"), (2, None)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch)
+        assert docs.columns[5:] == names
+    found = {r.doc_id: r for r in docs.collect()}
+    assert set(range(8)) <= set(found)
+    assert all(r[name] == f"{name} {i}" for i, r in found.items() for name in names)
+    assert corpus_pipeline.encode_tokens(spark, docs, scratch).count() == len(found)
+
+
+def test_empty_tables(spark, scratch):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, scratch)
+        assert docs.isEmpty()
