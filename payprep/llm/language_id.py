@@ -130,7 +130,8 @@ class LanguageModel:
         total = np.cumsum(gain, axis=0)
         drop = (np.abs(gain).sum(axis=0) + 1) * (row[:, None] + 1)  # keeps each text's running minimum apart from those before it
         least = np.minimum.accumulate(total - gain - drop, axis=0)
-        mixed = np.maximum.reduceat((total - drop - least).max(axis=1), begins) > SWITCH_PENALTY
+        # With k switches there are k + 1 stretches, so one must gain more than k / (k + 1) of the penalty to pay for them.
+        mixed = np.maximum.reduceat((total - drop - least).max(axis=1), begins) > SWITCH_PENALTY / 2
         for i, path in self._paths(scores, begins[mixed], counts[mixed]):
             labels[begins[mixed][i] : begins[mixed][i] + len(path)] = path
         return words, labels

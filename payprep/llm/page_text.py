@@ -7,7 +7,8 @@ content, short links mark menus. Both ratios are fused into one score, which
 is smoothed over neighbouring blocks, so that a heading shares in the text
 below it. Paths whose mean score reaches a share of the page's best are
 content, and so is all text in an article or main element, however short its
-lines. Elements that are furniture by their tag, role or class never are.
+lines. Elements that are furniture by their tag, role or class never are; those
+of running text only if that is their whole name.
 """
 
 from __future__ import annotations
@@ -37,16 +38,23 @@ RAW = frozenset("script style textarea title iframe noscript template".split())
 LANDMARKS = frozenset("article main".split())
 #: Elements whose class tells about the page's layout, not about themselves.
 WHOLE_PAGE = LANDMARKS | {"html", "body"}
-#: Names in class, id or role that mark furniture.
-FURNITURE_NAME = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|masthead|menu|nav|navbar|navigation|newsletter|notices?|popup|promo|related|replies|search|share|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])",
-    re.IGNORECASE,
-)
+#: Elements of running text; a name like "market-share" says what they are about.
+PROSE = frozenset("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td th tr ul".split())
+_NAMES = "ads?|advert\\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|masthead|menu|nav|navbar|navigation|newsletter|notices?|popup|promo|related|replies|search|share|sidebar|social|sponsor\\w*|subscribe|widget"
+#: Names in class, id or role that mark furniture: as a part of a name, and as a whole one.
+FURNITURE_NAME = re.compile(rf"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:{_NAMES})(?![a-z])", re.IGNORECASE)
+FURNITURE_WHOLE_NAME = re.compile(rf"(?:class|id|role)\s*=\s*[\"']?(?:[^\"'>]*\s)?(?:{_NAMES})(?=[\s\"'>]|\Z)", re.IGNORECASE)
 #: A comment, a declaration, or a tag with its name and attributes; an unclosed one runs to the end.
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|\Z)", re.DOTALL)
 PUNCTUATION = re.compile(r"[.,;:!?¡¿…、。，！？；：]")
 
 
+def _is_furniture(tag: str, attributes: str) -> bool:
+    """Whether an element's own names mark it as furniture."""
+    name = FURNITURE_WHOLE_NAME if tag in PROSE or tag in INLINE else FURNITURE_NAME
+    return tag not in WHOLE_PAGE and name.search(attributes) is not None
+
+
 def _text_blocks(page: str) -> list[tuple[str, bool, str]]:
     """The page's text blocks in order: path, whether it is in a landmark, text. Furniture is left out."""
     blocks: list[tuple[str, bool, str]] = []
@@ -70,7 +78,7 @@ def _text_blocks(page: str) -> list[tuple[str, bool, str]]:
             break
         at = found.end()
         end, tag = found[1], (found[2] or "").lower()
-        if not tag or (tag in INLINE and (end or not FURNITURE_NAME.search(found[3]))):
+        if not tag or (tag in INLINE and (end or not _is_furniture(tag, found[3]))):
             continue
         close()
         if end:
@@ -82,7 +90,7 @@ def _text_blocks(page: str) -> list[tuple[str, bool, str]]:
             if tag in ("p", "li") and stack and stack[-1][0] == tag:  # their end tag may be left out
                 stack.pop()
             parent = stack[-1] if stack else ("", "", False, False)
-            dropped = parent[2] or tag in FURNITURE or (tag not in WHOLE_PAGE and FURNITURE_NAME.search(found[3]) is not None)
+            dropped = parent[2] or tag in FURNITURE or _is_furniture(tag, found[3])
             stack.append((tag, f"{parent[1]}/{tag}", dropped, parent[3] or tag in LANDMARKS))
             if tag in RAW:
                 stop = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)

@@ -39,6 +39,16 @@ def test_labels_are_best_paths():
             assert _gain(own, labels[words.text == row]) == pytest.approx(best.max())
 
 
+def test_two_halves_win_over_a_language_that_fits_both():
+    half = language_id.SWITCH_PENALTY * 0.9
+    model = LanguageModel(["a", "b", "c"], np.zeros((BUCKETS, 3), np.float32), np.ones((len(SCRIPTS) + 1, 3), bool))
+    first, second = (np.unique(model.label([word])[0].triples) for word in ("xyz", "uvw"))
+    assert not set(first) & set(second)
+    model.scores[first] = np.array([half, -3 * half, 0], np.float32) / 3
+    model.scores[second] = np.array([-3 * half, half, 0], np.float32) / 3
+    assert list(model.label(["xyz uvw"])[1]) == [0, 1]
+
+
 def test_mixed_text_has_a_span_of_each_language(spark, model):
     parts = [TEXTS["en"][0] + ". ", TEXTS["de"][1] + ". ", TEXTS["ru"][1]]
     row = label_languages(spark.createDataFrame([("".join(parts),)], "text string"), model).first()

@@ -2,6 +2,7 @@
 
 import pytest
 
+from payprep.llm import page_text
 from payprep.llm.page_text import extract_main_text, main_text
 
 MENU = '<nav><ul><li><a href="/a">Home</a></li><li><a href="/b">All news, today.</a></li></ul></nav>'
@@ -36,6 +37,22 @@ def test_article_keeps_lists_and_tables_of_short_entries():
     assert main_text(page) == " ".join([story] * 10 + items * 2 + [story] * 10)
 
 
+def test_a_word_in_its_class_does_not_remove_a_paragraph():
+    names = ["market-share", "search-tips", "notice-board wide", "Comments-on-law"]
+    kept = "".join(f'<p class="{name}">{STORY} {i}</p>' for i, name in enumerate(names))
+    page = f'<article>{kept}<p class="notice">Cookies, please.</p><div class="share-buttons">Post it.</div><ul class="big related"><li>More</li></ul></article>'
+    assert main_text(page) == " ".join(f"{STORY} {i}" for i in range(4))
+
+
+def test_tag_paths_select_the_text_of_pages_without_landmarks(monkeypatch):
+    links = "".join(f"<li><a href='/{i}'>Go {i}</a></li>" for i in range(30))
+    page = f"<body><div><ul>{links}</ul></div><section><h2>Head</h2>{f'<p>{STORY * 5}</p>' * 8}</section><div><ul>{links}</ul></div></body>"
+    text = " ".join(["Head", *[STORY * 5] * 8])
+    assert main_text(page) == text
+    monkeypatch.setattr(page_text, "CONTENT_SHARE", 0.0)
+    assert main_text(page) != text and text in main_text(page)
+
+
 def test_pages_with_odd_rows(spark):
     rows = [(1, None, "old"), (2, f"<p>{STORY}</p>" * 3000, None), (2, "<p>x</p>", None), (None, "<p>x</p>", None)]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")
