@@ -39,7 +39,7 @@ from payprep.llm.tables import saved
 
 LENGTH = 400
 #: Share of a window's length that its anchor has.
-ANCHOR_SHARE = 0.5
+ANCHOR_SHARE = 0.75
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(1).integers(1, 2**63, 256, np.uint64)
@@ -191,8 +191,9 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, to
         found = Windows(step.column("text"), length, words)
         return _rows(step, found.spot_row, found.spot_anchor, found.spot_print)
 
-    anchors = _mapped(texts, sample, "id long, print long, around long")
-    kinds = saved(anchors.groupBy("print", "around").agg(F.min("id").alias("low"), F.max("id").alias("high")), "kinds")
+    anchors = saved(_mapped(texts, sample, "id long, print long, around long"), "anchors")
+    shared = anchors.groupBy("print").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
+    kinds = saved(anchors.join(shared, "print", "left_semi").groupBy("print", "around").agg(F.min("id").alias("low"), F.max("id").alias("high")), "kinds")
     mixed = kinds.groupBy("print").count().where("count > 1").select("print", F.lit(True).alias("mixed"))
     kinds = kinds.join(mixed, "print", "left").where("mixed or low <> high")
     repeated = kinds.where("low <> high").select("print", "around")
@@ -249,7 +250,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, to
 
     passed = [i for i in range(len(fields)) if fields[i].name != to]
     out = StructType([*(fields[i] for i in passed), StructField("spans", SPANS), StructField(to, BinaryType())])
-    known = repeated.join(outer, "id", "full").join(copies, "id", "full")
+    known = saved(repeated.join(outer, "id", "full").join(copies, "id", "full"), "repeats")
     final = named.join(known, "id", "left")
     final = final.withColumn("whole", F.coalesce(F.col("check") == F.col("copied"), F.lit(False))).drop("id", "check", "copied").withColumnRenamed(f"c{at}", "text")
     return _mapped(final, cut, out)

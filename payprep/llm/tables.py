@@ -8,15 +8,26 @@ from pyspark.sql import functions as F
 from payprep.session import scratch_path
 
 
+#: Whether Spark deletes a query's shuffle files as soon as the query has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Compute a table once, into a new folder of the shared checkpoint folder, and read it from there.
 
     Later steps then depend on files that all machines see, not on the
-    executors that computed them.
+    executors that computed them. So the shuffle files of the computation are of
+    no more use; they go at once, since those of all steps together can fill
+    the executors' disks.
     """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = scratch_path(spark, label), spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def components(links: DataFrame) -> DataFrame:
