@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,6 +63,14 @@ def cap_flags(df: DataFrame, cols: list[str], thresholds_prefix: str = "q__") ->
     return flags
 
 
+def below_threshold(df: DataFrame, col: str) -> Column:
+    """Whether trimming keeps a row's ``col``: strictly below the threshold joined as ``q__<col>``."""
+    keep = F.col(col) < F.col(f"q__{col}").cast(df.schema[col].dataType)
+    if _is_float(df, col):
+        keep = keep & ~F.isnan(F.col(col))
+    return F.coalesce(keep, F.lit(False))
+
+
 def trim_outliers(
     df: DataFrame,
     cols: list[str] = TRIM_COLUMNS,
@@ -82,12 +90,7 @@ def trim_outliers(
     out = df
     for c in cols:
         stats = thresholds_wide(batch_quantiles(out, [c], p, by, exact, accuracy), [c], by)
-        joined = join_stats(out, stats, by)
-        q = F.col(f"q__{c}").cast(df.schema[c].dataType)
-        keep = F.col(c) < q
-        if _is_float(df, c):
-            keep = keep & ~F.isnan(F.col(c))
-        out = joined.where(F.coalesce(keep, F.lit(False))).select(*df.columns)
+        out = join_stats(out, stats, by).where(below_threshold(df, c)).select(*df.columns)
     return out
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payprep.operators.outliers import cap_flags, cap_outliers, fill_mean, trim_outliers
+from payprep.operators.outliers import below_threshold, cap_flags, cap_outliers, fill_mean, trim_outliers
 from payprep.operators.quantiles import DEFAULT_ACCURACY, DEFAULT_P, batch_quantiles, thresholds_wide
 from payprep.operators.rules import (
     apply_row_rules,
@@ -147,18 +147,27 @@ def clean_repair_counts(
 
 
 def fraud_kept(df: DataFrame, p: float = DEFAULT_P, by: list[str] = ["batch_date"]) -> DataFrame:
-    """Rows of each fraud scenario before cleaning, after the capping job, with a capped amount, and after the trimming job."""
+    """Rows of each fraud scenario before cleaning, after the capping job, with a capped amount, and after the trimming job.
+
+    Both jobs take the amount's threshold from the same rows, so it is found
+    once. With that and the trimming job's threshold of seconds joined to every
+    raw row, one aggregate gives all counts.
+    """
+    first, second = TRIM_COLUMNS
     kept = apply_row_rules(df)
-    stats = thresholds_wide(batch_quantiles(kept, ["tx_amount"], p, by), ["tx_amount"], by)
-    capped = F.count_if(cap_flags(kept, ["tx_amount"])["tx_amount"])
-    key, none, n = "tx_fraud_scenario", F.lit(0).cast("long"), F.count(F.lit(1))
-    parts = [
-        df.groupBy(key).agg(n.alias("n_raw")).select(key, "n_raw", none.alias("n_cleaned"), none.alias("n_amount_capped"), none.alias("n_trimmed")),
-        join_stats(kept, stats, by).groupBy(key).agg(n.alias("n"), capped.alias("c")).select(key, none, "n", "c", none),
-        clean_trimmed(df, p, by=by).groupBy(key).agg(n.alias("n")).select(key, none, none, none, "n"),
-    ]
-    counts = parts[0].union(parts[1]).union(parts[2])
-    return counts.groupBy(key).agg(*(F.sum(c).alias(c) for c in counts.columns[1:]))
+    amounts = thresholds_wide(batch_quantiles(kept, [first], p, by), [first], by)
+    low = join_stats(kept, amounts, by).where(below_threshold(kept, first)).select(*kept.columns)
+    seconds = thresholds_wide(batch_quantiles(low, [second], p, by), [second], by)
+
+    passed = df.withColumn("__kept", reject_reason().isNull()).transform(fill_days_from_seconds).transform(fill_seconds_from_days)
+    joined = join_stats(join_stats(passed, amounts, by), seconds, by)
+    capped = cap_flags(df, [first])[first]
+    return joined.groupBy("tx_fraud_scenario").agg(
+        F.count(F.lit(1)).alias("n_raw"),
+        F.count_if("__kept").alias("n_cleaned"),
+        F.count_if(F.col("__kept") & capped).alias("n_amount_capped"),
+        F.count_if(F.col("__kept") & below_threshold(df, first) & below_threshold(df, second)).alias("n_trimmed"),
+    )
 
 
 __all__ = [

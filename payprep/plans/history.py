@@ -26,7 +26,7 @@ def current_versions(rows: DataFrame) -> DataFrame:
     """One row per transaction id: the current one of its versions, with its ``event_date``.
 
     The event date is the date that ``tx_datetime`` begins with, or the file's
-    where it begins with none.
+    where it begins with none; null if the file's name holds none either.
     """
     order = ["source_file", *(c for c in TRANSACTION_COLUMNS if c != "transaction_id")]
     newest = rows.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(F.max(F.struct(*order)).alias("v"))
@@ -50,7 +50,8 @@ def update_history(spark: SparkSession, rows: DataFrame, root: str) -> list:
         days = days.union(known.join(fresh, "transaction_id", "left_semi").select("event_date"))
     days = [r[0] for r in days.distinct().collect()]
     if known is not None:
-        fresh = fresh.union(known.where(F.col("event_date").isin(days)))
+        undated = F.isnull("event_date") & F.lit(None in days)
+        fresh = fresh.union(known.where(undated | F.col("event_date").isin([day for day in days if day])))
     staged = scratch_path(spark, "history")
     current_versions(fresh).write.parquet(staged)
     sinks.write_batches(spark.read.parquet(staged), f"{root}/current", batches=days, by="event_date")

@@ -21,6 +21,8 @@ from payprep.session import scratch_path
 
 def _partition_path(root: str, by: str, value) -> str:
     text = value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value)
+    if value is None:
+        text = "__HIVE_DEFAULT_PARTITION__"  # where Spark puts rows without a value
     return os.path.join(root, f"{by}={text}")
 
 
@@ -41,7 +43,7 @@ def write_batches(
     it is written. Returns the emptied batch values.
     """
     written = Observation()
-    df = df.observe(written, F.collect_set(by).alias("batches"))
+    df = df.observe(written, F.collect_set(by).alias("batches"), F.max(F.isnull(by)).alias("unnamed"))
     if files_per_batch:
         spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_batch))
         # An explicit partition count keeps adaptive execution from merging the salted parts.
@@ -57,7 +59,7 @@ def write_batches(
     )
     emptied = []
     if batches:
-        present = set(written.get["batches"])
+        present = {*written.get["batches"], *([None] if written.get["unnamed"] else [])}
         empty = df.drop(by).limit(0)
         for value in batches:
             if value not in present:

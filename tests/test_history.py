@@ -31,3 +31,12 @@ def test_any_order_gives_the_same_history(spark, scratch):
         results.append([(r.transaction_id, str(r.tx_amount), str(r.event_date)) for r in rows])
         assert spark.read.parquet(f"{root}/unidentified").count() == 1
     assert results[0] == results[1] == [(1, "6.0", "2021-05-31"), (2, "1.0", "2021-06-01"), (3, "nan", "2021-06-02")]
+
+
+def test_payments_without_any_date_stay(spark, scratch):
+    for number in (1, 2):
+        history.update_history(spark, spark.createDataFrame([_row(number, None, 1.0, "resent")], SCHEMA), scratch)
+    assert [(r.transaction_id, r.event_date) for r in history.read_history(spark, scratch).orderBy("transaction_id").collect()] == [(1, None), (2, None)]
+    # Both get a date, so nothing is left among the undated ones.
+    history.update_history(spark, spark.createDataFrame([_row(n, "2021-06-03 10:00:00", 2.0, "resent2") for n in (1, 2)], SCHEMA), scratch)
+    assert [(r.transaction_id, str(r.event_date)) for r in history.read_history(spark, scratch).orderBy("transaction_id").collect()] == [(1, "2021-06-03"), (2, "2021-06-03")]
