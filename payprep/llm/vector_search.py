@@ -6,8 +6,8 @@ a query's k-th best score so far, a bucket's longest vector tells how large
 the cosine must be there: the local threshold. Above 1 no vector of the
 bucket can qualify, and as later buckets are shorter, the query is done. Is
 it high, the query's largest coordinate leaves a narrow range for the same
-coordinate of a candidate; is it low, only the candidates' own lengths are
-compared. What remains is verified with full products.
+coordinate of a candidate; is it low, the candidates that are too short for
+the score are left out. What remains is verified with full products.
 """
 
 from __future__ import annotations
@@ -44,20 +44,25 @@ class _Best:
             self.least[query] = scores[order[-1]]
 
 
-def search_bucket(best: _Best, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray) -> None:
-    """Add the candidates of one bucket that are among the best of any query."""
+def search_bucket(best: _Best, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray) -> int:
+    """Add the candidates of one bucket that are among the best of any query; returns the number of products it took."""
     lengths, sizes = np.linalg.norm(vectors, axis=1), np.linalg.norm(queries, axis=1)
     longest, slack = lengths.max(), 1 - 1e-9  # keeps ties in spite of rounding
     with np.errstate(divide="ignore", invalid="ignore"):
         local = best.least * slack / (sizes * longest)
+        needed = np.where(best.least > 0, best.least * slack / sizes, 0.0)
     local = np.where(best.least <= 0, -1.0, np.where(sizes * longest == 0, 2.0, local))
     live = np.flatnonzero(local <= 1)
     wide = live[local[live] < COORDINATE_FROM]
+    wide, taken = wide[np.argsort(needed[wide])], 0
     exact = sizes.max(initial=0) * longest < _EXACT
     for part in np.array_split(wide, len(wide) // 256 + 1) if len(wide) else ():
-        products = queries[part] @ vectors.T if exact else (queries[part].astype(np.int64) @ vectors.T.astype(np.int64))
+        near = np.flatnonzero(lengths >= needed[part[0]])
+        some = vectors if len(near) == len(vectors) else vectors[near]
+        products = queries[part] @ some.T if exact else (queries[part].astype(np.int64) @ some.T.astype(np.int64))
+        taken += products.size
         for query, row in zip(part, products, strict=True):
-            _take(best, query, ids, row.astype(np.int64), query_ids)
+            _take(best, query, ids[near], row.astype(np.int64), query_ids)
     for query in live[local[live] >= COORDINATE_FROM]:
         unit, cosine = queries[query] / sizes[query], local[query]
         axis = int(np.abs(unit).argmax())
@@ -68,6 +73,8 @@ def search_bucket(best: _Best, ids: np.ndarray, vectors: np.ndarray, query_ids:
         if len(near):
             row = vectors[near] @ queries[query] if exact else vectors[near].astype(np.int64) @ queries[query].astype(np.int64)
             _take(best, query, ids[near], row.astype(np.int64), query_ids)
+            taken += len(near)
+    return taken
 
 
 def _take(best: _Best, query: int, ids: np.ndarray, scores: np.ndarray, query_ids: np.ndarray) -> None:

@@ -38,3 +38,11 @@ def test_few_rows(spark):
     table = spark.createDataFrame([(0, [1.0, 2.0]), (1, [0.5, 0.5])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in top_products(table, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 512 * 1024 + 512 * 2048)]
     assert top_products(table.limit(0), F.col("vec_id") == 0).collect() == []
+
+
+def test_short_candidates_cost_no_products():
+    best, query = vector_search._Best(1, 1), (np.array([0]), np.array([[1.0, 0.0]]))
+    assert vector_search.search_bucket(best, np.array([1]), np.array([[10.0, 99.0]]), *query) == 1
+    shorter = np.array([[12.0, 48.0], [5.0, 0.0], [0.0, 5.0], [3.0, 4.0]])
+    assert vector_search.search_bucket(best, np.arange(2, 6), shorter, *query) == 1  # only one is as long as the best score
+    assert (best.ids[0].tolist(), best.scores[0].tolist()) == ([2], [12])
