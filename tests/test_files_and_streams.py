@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import shutil
+import time
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -237,3 +238,17 @@ def test_chosen_files_only(spark, scratch):
     assert read(names=["2021-06-02.txt", " 2021-06-01.txt", "2021-07-01.txt"]) == {"2021-06-02"}
     assert read(first=2) == {"2021-06-01", "2021-06-02"}
     assert read(names=["2021-06-02.txt", "2021-06-03.txt"], first=1) == {"2021-06-02"}
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffled():
+        found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(found.length()) if (name := found.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffled()
+    assert sinks.stored(spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count(), "counts").count() == 10
+    ends = time.monotonic() + 20
+    while any(name.endswith(".data") for name in shuffled() - before) and time.monotonic() < ends:
+        time.sleep(0.2)
+    # Counting the stored rows shuffles one number per task, in a shuffle of its own.
+    assert len({name.split("_")[1] for name in shuffled() - before}) <= 1

@@ -64,9 +64,10 @@ def test_planted_changes_are_found_and_quiet_terminals_are_not(spark):
     assert [tuple(r) for r in found] == [(i, *days[i], 4 * (8 - i), 4 * (8 - i)) for i in range(3)]
 
 
-@pytest.mark.parametrize("slot", [50, 3600])
-def test_trailing_totals_equal_a_plain_search(spark, monkeypatch, slot):
+@pytest.mark.parametrize(("slot", "busy"), [(50, 1), (3600, 1), (3600, 1000), (3600, 10**9)])
+def test_trailing_totals_equal_a_plain_search(spark, monkeypatch, slot, busy):
     monkeypatch.setattr(trailing, "SLOT_SECONDS", slot)
+    monkeypatch.setattr(trailing, "BUSY_KEY", busy)
     rng = random.Random(slot)
     rows = [(1 if rng.random() < 0.5 else rng.randrange(2, 40), rng.randrange(-500, 400_000), i) for i in range(1200)]
     table = spark.createDataFrame(rows, "k int, t long, n long")
