@@ -19,6 +19,7 @@ from payprep.functions.columns import batch_date_from_name, is_blank, is_daily_f
 from payprep.sources.catalog import daily_files, list_objects
 from payprep.sources.inference import infer_columns
 from payprep.sources.parsing import field_columns, split_fields, typed_columns
+from payprep.sources.sinks import stored
 
 DAILY_GLOB = "????-??-??.txt"
 
@@ -39,12 +40,16 @@ def file_lines(reader: DataFrameReader | DataStreamReader, root: str, glob: str)
     return lines.select(F.col("value").alias("line"), relative_key(path, root).alias("file_key"), F.col("_metadata.file_block_start").alias("part_start"))
 
 
-def data_rows(lines: DataFrame) -> DataFrame:
-    """Typed rows of ``file_lines``: every line but the first of each file, without blank ones.
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """``file_lines`` with a ``number`` that grows along each part of a file."""
+    return lines.withColumn("number", F.monotonically_increasing_id())
+
+
+def data_rows(numbered: DataFrame) -> DataFrame:
+    """Typed rows of ``numbered_lines``: every line but the first of each file, without blank ones.
 
     A file's first line is the one with the lowest number in its first part.
     """
-    numbered = lines.withColumn("number", F.monotonically_increasing_id())
     first = numbered.where("part_start = 0").groupBy("file_key").agg(F.min("number").alias("number"))
     body = numbered.join(first, ["file_key", "number"], "left_anti").where(~is_blank("line"))
     return typed_columns(body.select(*field_columns(split_fields(F.col("line"))), "file_key"), keep=["file_key"])
@@ -56,12 +61,12 @@ def read_csv_typed(spark: SparkSession, root: str, glob: str = "*.txt") -> DataF
     Line 1 of each file is skipped whatever it holds; no row is rejected
     for a bad field.
     """
-    return data_rows(file_lines(spark.read, root, glob))
+    return data_rows(numbered_lines(file_lines(spark.read, root, glob)))
 
 
 def read_csv_inferred(spark: SparkSession, root: str, glob: str = DAILY_GLOB) -> DataFrame:
     """Column names and types that each file under ``root`` gives by its own header and values."""
-    lines = file_lines(spark.read, root, glob).withColumn("number", F.monotonically_increasing_id())
+    lines = numbered_lines(file_lines(spark.read, root, glob))
     first = lines.where("part_start = 0").groupBy("file_key").agg(F.min("number").alias("first"))
     numbered = lines.join(first, "file_key").withColumn("line_no", F.when(F.col("number") == F.col("first"), 1).otherwise(2))
     return infer_columns(numbered)
@@ -74,16 +79,21 @@ def read_text_split(spark: SparkSession, root: str, glob: str = "*.txt") -> Data
 
 
 def daily_rows(lines: DataFrame) -> DataFrame:
-    """Typed rows of the daily files among ``file_lines``, with ``source_file`` and ``batch_date``."""
+    """Typed rows of the daily files among ``file_lines``, with ``source_file`` and ``batch_date``.
+
+    The files are opened once, and their lines parsed once: cleaning and audits
+    read the rows several times, and opening many small files takes longer than reading them.
+    """
     name = object_name(F.col("source_file"))
+    lines = stored(numbered_lines(lines), "lines")
     rows = data_rows(lines.where(is_daily_file_name(object_name(F.col("file_key")))))
-    return rows.withColumnRenamed("file_key", "source_file").withColumn("batch_date", batch_date_from_name(name))
+    return stored(rows.withColumnRenamed("file_key", "source_file").withColumn("batch_date", batch_date_from_name(name)), "rows")
 
 
 def read_batches(
     spark: SparkSession, root: str, names: list[str] | None = None, first: int | None = None
 ) -> DataFrame:
-    """Typed rows of every daily batch file under ``root`` in one scan.
+    """Typed rows of every daily batch file under ``root``, read once.
 
     Only names of the form ``yyyy-MM-dd.txt`` are listed, and of these only
     real dates (and those in ``names``, if given) give rows, so the training

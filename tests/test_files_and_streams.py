@@ -240,6 +240,14 @@ def test_chosen_files_only(spark, scratch):
     assert read(names=["2021-06-02.txt", "2021-06-03.txt"], first=1) == {"2021-06-02"}
 
 
+def test_daily_files_are_read_once(spark, scratch):
+    """Later reads of the rows don't open the files again."""
+    write_file(scratch, "2021-06-01.txt", day_lines("2021-06-01", 6, 1))
+    rows = files.read_batches(spark, scratch)
+    write_file(scratch, "2021-06-01.txt", day_lines("2021-06-01", 9, 1))
+    assert rows.count() == 6
+
+
 def test_stored_tables_leave_no_shuffle_files(spark):
     def shuffled():
         found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
