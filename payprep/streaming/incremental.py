@@ -23,10 +23,17 @@ from payprep.schema import CLEAN_COLUMNS
 from payprep.sources.files import DAILY_GLOB, daily_rows, file_lines
 
 
-def daily_file_stream(spark: SparkSession, watch_root: str, max_files_per_trigger: int = 100) -> DataFrame:
-    """A stream of the lines of new daily files under ``watch_root``."""
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", "36500d")
-    return file_lines(reader, watch_root, DAILY_GLOB)
+#: Bytes of files that a micro-batch takes in, if their number isn't limited.
+BATCH_BYTES = 1 << 30
+
+
+def daily_file_stream(spark: SparkSession, watch_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the lines of new daily files under ``watch_root``.
+
+    Every micro-batch has fixed costs, so by default its size is limited, not its number of files.
+    """
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    return file_lines(spark.readStream.option(*limit).option("maxFileAge", "36500d"), watch_root, DAILY_GLOB)
 
 
 def write_file_partitions(clean: DataFrame, out_root: str) -> None:
@@ -42,13 +49,9 @@ def write_file_partitions(clean: DataFrame, out_root: str) -> None:
 
 def clean_files_batch(batch: DataFrame, out_root: str) -> int:
     """Clean one micro-batch of whole files and write each file's partition; returns the rows read."""
-    rows = daily_rows(batch).persist()
-    try:
-        clean = cleaning.clean_capped(rows, by=["source_file"]).select(*CLEAN_COLUMNS)
-        write_file_partitions(clean, out_root)
-        return rows.count()
-    finally:
-        rows.unpersist()
+    rows = daily_rows(batch)
+    write_file_partitions(cleaning.clean_capped(rows, by=["source_file"]).select(*CLEAN_COLUMNS), out_root)
+    return rows.count()
 
 
 def run_incremental(
@@ -56,7 +59,7 @@ def run_incremental(
     watch_root: str,
     out_root: str,
     checkpoint: str,
-    max_files_per_trigger: int = 100,
+    max_files_per_trigger: int | None = None,
 ) -> int:
     """Clean every daily file not processed before, then stop; returns the rows read.
 

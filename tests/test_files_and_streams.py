@@ -248,6 +248,14 @@ def test_daily_files_are_read_once(spark, scratch):
     assert rows.count() == 6
 
 
+def test_many_small_files_share_a_micro_batch(spark, scratch):
+    watch, out, cp = (os.path.join(scratch, x) for x in ("watch", "out", "cp"))
+    for i in range(101):
+        write_file(watch, f"gw{i}/2021-06-01.txt", day_lines("2021-06-01", 1, i))
+    assert incremental.run_incremental(spark, watch, out, cp) == 101
+    assert [n for n in os.listdir(os.path.join(cp, "commits")) if n.isdigit()] == ["0"]
+
+
 def test_stored_tables_leave_no_shuffle_files(spark):
     def shuffled():
         found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
