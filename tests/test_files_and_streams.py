@@ -256,6 +256,19 @@ def test_many_small_files_share_a_micro_batch(spark, scratch):
     assert [n for n in os.listdir(os.path.join(cp, "commits")) if n.isdigit()] == ["0"]
 
 
+def test_a_large_batch_is_written_by_several_tasks(spark, scratch):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "100k")
+    try:
+        rows = spark.range(0, 200_000, 1, 8).select(F.xxhash64("id").alias("value"), F.lit("a").alias("batch"))
+        sinks.write_batches(rows, scratch, by="batch")
+    finally:
+        spark.conf.set(name, before)
+    assert len([n for n in os.listdir(os.path.join(scratch, "batch=a")) if n.endswith(".parquet")]) > 1
+    assert sinks.read_written(spark, scratch).distinct().count() == 200_000
+
+
 def test_stored_tables_leave_no_shuffle_files(spark):
     def shuffled():
         found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
