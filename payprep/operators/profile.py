@@ -239,19 +239,25 @@ def scenario_amount_profile(df: DataFrame) -> DataFrame:
     )
 
 
+#: Payments that one task groups by second at most, about; it holds them in memory.
+ROWS_PER_TASK = 500_000
+
+
 def customer_velocity(df: DataFrame, by: list[str] = ["batch_date"], span_seconds: int = 3600) -> DataFrame:
     """Each customer's busiest hour in each batch, to flag bursts of payments.
 
     Rows of a batch with the same customer, second and id are one payment; each
     row without an id is one. Payments are counted by second before the window
     runs, so even the busiest account brings it few more rows than a day has
-    seconds. The window sums the seconds from
+    seconds. Few payments repeat, so rows are brought together before they are
+    grouped: grouping each task's input first would hold nearly all of it in memory. The window sums the seconds from
     each payment on; the earliest of the highest sums is ``busiest_from``.
     """
     keys, second = [*by, "customer_id"], F.col("tx_time_seconds").cast("long")
-    rows = df.where(F.col("customer_id").isNotNull())
     taken = F.coalesce(F.col("tx_fraud_scenario") == 3, F.lit(False))
-    payments = rows.groupBy(*keys, "tx_time_seconds", "transaction_id").agg(F.count(F.lit(1)).alias("n"), F.max(taken).alias("taken"))
+    rows = df.where(F.col("customer_id").isNotNull()).select(*keys, "tx_time_seconds", "transaction_id", taken.alias("taken"))
+    together = rows.repartition(rows.count() // ROWS_PER_TASK + 1, *keys, "tx_time_seconds")
+    payments = together.groupBy(*keys, "tx_time_seconds", "transaction_id").agg(F.count(F.lit(1)).alias("n"), F.max("taken").alias("taken"))
     n = F.when(F.col("transaction_id").isNull(), F.col("n")).otherwise(F.lit(1))
     seconds = payments.groupBy(*keys, "tx_time_seconds").agg(F.sum(n).alias("n"), F.max("taken").alias("taken"))
     hour = Window.partitionBy(*keys).orderBy(second).rangeBetween(0, span_seconds - 1)

@@ -1,8 +1,20 @@
 """Steps that keep a task's share of a large table small."""
 
+import datetime as dt
 import random
 
-from payprep.operators import sampling
+from payprep.operators import profile, sampling
+from payprep.schema import TRANSACTION_SCHEMA
+from payprep.sources.tables import with_batch_date
+
+DAY0 = dt.date(2021, 6, 1)
+
+
+def _delivered(spark, n=40, name="2021-06-01.txt"):
+    """Made-up payments of one file."""
+    rows = [(i, f"{DAY0} 10:00:00", i % 7, i % 3, float(i), 5_270_400 + i, 61, 0, 0, name) for i in range(n)]
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TRANSACTION_SCHEMA)
+    return spark.createDataFrame(rows, f"{fields}, source_file string")
 
 
 def test_first_rows_are_found_without_ranking_the_late_ones(spark):
@@ -15,3 +27,9 @@ def test_first_rows_are_found_without_ranking_the_late_ones(spark):
     want = [r for batch in [*ids, "small", None] for r in [r for r in ordered if r[0] == batch][:100]]
     assert sorted(map(tuple, found), key=str) == sorted(want, key=str)
     assert sampling._leading_rows(table, 100, ["batch"], "id").where("batch = 'ids'").count() < 600
+
+
+def test_busiest_hours_group_no_rows_before_these_are_together(spark):
+    found = profile.customer_velocity(with_batch_date(_delivered(spark)))
+    text = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in text and "Aggregate" not in text[text.rindex("Exchange"):]
