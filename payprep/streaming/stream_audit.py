@@ -120,9 +120,12 @@ def counted_checks() -> list:
 
 
 def audit_partials(batch: DataFrame, epoch_id: int, state_root: str) -> None:
-    """Write one micro-batch's check counts and value histogram."""
+    """Write one micro-batch's check counts and value histogram.
+
+    Few tasks read the rows of a micro-batch of few files, however many are planned, so these are spread over all cores first.
+    """
     paths = _paths(state_root)
-    rows = with_batch_date(batch)
+    rows = with_batch_date(batch.repartition(batch.sparkSession.sparkContext.defaultParallelism))
     rows.persist()
     try:
         _write_partial(audit.run_checks(rows, counted_checks()), epoch_id, paths["counts"])

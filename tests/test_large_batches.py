@@ -6,6 +6,7 @@ import random
 from payprep.operators import profile, sampling
 from payprep.schema import TRANSACTION_SCHEMA
 from payprep.sources.tables import with_batch_date
+from payprep.streaming import stream_audit
 
 DAY0 = dt.date(2021, 6, 1)
 
@@ -33,3 +34,10 @@ def test_busiest_hours_group_no_rows_before_these_are_together(spark):
     found = profile.customer_velocity(with_batch_date(_delivered(spark)))
     text = found._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" in text and "Aggregate" not in text[text.rindex("Exchange"):]
+
+
+def test_a_micro_batch_of_one_file_is_audited_on_all_cores(spark, scratch, monkeypatch):
+    parts, run_checks = [], stream_audit.audit.run_checks
+    monkeypatch.setattr(stream_audit.audit, "run_checks", lambda rows, checks: parts.append(rows.rdd.getNumPartitions()) or run_checks(rows, checks))
+    stream_audit.audit_partials(_delivered(spark).coalesce(1), 0, scratch)
+    assert parts == [spark.sparkContext.defaultParallelism]
