@@ -21,7 +21,7 @@ import datetime as dt
 import os
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -55,30 +55,29 @@ def stage_rows(batch: DataFrame, epoch_id: int, rows_root: str, arrivals_root: s
 
     The batch dates the micro-batch carried are recorded in a small
     arrivals table, so deciding which dates are complete never reads the
-    staged rows.
+    staged rows. They are observed while the rows are written, so these are
+    read once and never held in memory.
     """
+    seen = Observation()
     rows = with_batch_date(batch).withColumn(EPOCH, F.lit(int(epoch_id)))
-    rows.persist()
-    try:
-        (
-            rows.hint("rebalance", "batch_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_date", EPOCH)
-            .parquet(rows_root)
-        )
-        arrivals_root = arrivals_root or os.path.join(os.path.dirname(rows_root.rstrip("/")), "arrivals")
-        (
-            rows.select("batch_date", EPOCH)
-            .distinct()
-            .coalesce(1)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(EPOCH)
-            .parquet(arrivals_root)
-        )
-    finally:
-        rows.unpersist()
+    (
+        rows.observe(seen, F.collect_set("batch_date").alias("dates"), F.max(F.isnull("batch_date")).alias("undated"))
+        .hint("rebalance", "batch_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_date", EPOCH)
+        .parquet(rows_root)
+    )
+    arrivals_root = arrivals_root or os.path.join(os.path.dirname(rows_root.rstrip("/")), "arrivals")
+    dates = [*seen.get["dates"], *([None] if seen.get["undated"] else [])]
+    (
+        batch.sparkSession.createDataFrame([(date, int(epoch_id)) for date in dates], f"batch_date date, {EPOCH} int")
+        .coalesce(1)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(EPOCH)
+        .parquet(arrivals_root)
+    )
 
 
 def emit_complete(spark: SparkSession, state_root: str, out_root: str, closed: Iterable[dt.date] = (), finished: bool = False) -> list:

@@ -6,7 +6,7 @@ import random
 from payprep.operators import profile, sampling
 from payprep.schema import TRANSACTION_SCHEMA
 from payprep.sources.tables import with_batch_date
-from payprep.streaming import stream_audit
+from payprep.streaming import stream_audit, stream_clean
 
 DAY0 = dt.date(2021, 6, 1)
 
@@ -41,3 +41,13 @@ def test_a_micro_batch_of_one_file_is_audited_on_all_cores(spark, scratch, monke
     monkeypatch.setattr(stream_audit.audit, "run_checks", lambda rows, checks: parts.append(rows.rdd.getNumPartitions()) or run_checks(rows, checks))
     stream_audit.audit_partials(_delivered(spark).coalesce(1), 0, scratch)
     assert parts == [spark.sparkContext.defaultParallelism]
+
+
+def test_a_micro_batch_is_staged_without_being_held(spark, scratch, monkeypatch):
+    rows = _delivered(spark).union(_delivered(spark, 3, "no date"))
+    held = []
+    monkeypatch.setattr(type(rows), "persist", lambda self, *_: held.append(self) or self)
+    stream_clean.stage_rows(rows, 4, f"{scratch}/rows", f"{scratch}/arrivals")
+    assert not held and spark.read.parquet(f"{scratch}/rows").count() == 43
+    found = {tuple(r) for r in spark.read.parquet(f"{scratch}/arrivals").select("batch_date", stream_clean.EPOCH).collect()}
+    assert found == {(DAY0, 4), (None, 4)}
