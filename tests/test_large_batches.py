@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 from payprep.operators import profile, sampling
+from payprep.plans import patterns
 from payprep.schema import TRANSACTION_SCHEMA
 from payprep.sources.tables import with_batch_date
 from payprep.streaming import stream_audit, stream_clean
@@ -51,3 +52,12 @@ def test_a_micro_batch_is_staged_without_being_held(spark, scratch, monkeypatch)
     assert not held and spark.read.parquet(f"{scratch}/rows").count() == 43
     found = {tuple(r) for r in spark.read.parquet(f"{scratch}/arrivals").select("batch_date", stream_clean.EPOCH).collect()}
     assert found == {(DAY0, 4), (None, 4)}
+
+
+def test_patterns_grow_only_to_those_whose_parts_are_frequent(spark):
+    def grown(*found):
+        table = spark.createDataFrame([(p,) for p in found], "pattern string")
+        return {tuple(r) for r in patterns._growth(table).collect()}
+
+    assert grown("-1", "10") == {("-1", "-1"), ("-1", "10"), ("10", "-1"), ("10", "10")}
+    assert grown("-1,10", "10,2", "0,2") == {("-1,10", "2")}
