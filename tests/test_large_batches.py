@@ -3,8 +3,10 @@
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from payprep.operators import profile, sampling
-from payprep.plans import patterns
+from payprep.plans import features, patterns
 from payprep.schema import TRANSACTION_SCHEMA
 from payprep.sources.tables import with_batch_date
 from payprep.streaming import stream_audit, stream_clean
@@ -61,3 +63,10 @@ def test_patterns_grow_only_to_those_whose_parts_are_frequent(spark):
 
     assert grown("-1", "10") == {("-1", "-1"), ("-1", "10"), ("10", "-1"), ("10", "10")}
     assert grown("-1,10", "10,2", "0,2") == {("-1,10", "2")}
+
+
+def test_payment_features_store_no_texts(spark, monkeypatch):
+    saved, stored = [], features.stored
+    monkeypatch.setattr(features, "stored", lambda df, label: saved.append(df) or stored(df, label))
+    assert features.payment_features(with_batch_date(_delivered(spark))).agg(F.count("*")).first()[0] == 40
+    assert saved and not any(kind == "string" for df in saved for _, kind in df.dtypes)
