@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from payprep.functions.columns import batch_date_from_name, is_blank, is_daily_file_name, object_name
+from payprep.operators.smalljoin import small_table
 from payprep.sources.catalog import daily_files, list_objects
 from payprep.sources.inference import infer_columns
-from payprep.sources.parsing import field_columns, split_fields, typed_columns
+from payprep.sources.parsing import field_columns, split_fields, typed_rows
 from payprep.sources.sinks import stored
 
 DAILY_GLOB = "????-??-??.txt"
@@ -45,14 +46,19 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("number", F.monotonically_increasing_id())
 
 
-def data_rows(numbered: DataFrame) -> DataFrame:
-    """Typed rows of ``numbered_lines``: every line but the first of each file, without blank ones.
+def first_lines(numbered: DataFrame) -> DataFrame:
+    """One row per file of ``numbered_lines``: its key and the number of its ``first`` line, the lowest in its first part."""
+    return numbered.where("part_start = 0").groupBy("file_key").agg(F.min("number").alias("first"))
 
-    A file's first line is the one with the lowest number in its first part.
+
+def data_rows(numbered: DataFrame, files: DataFrame, keep: list[str] = ["file_key"]) -> DataFrame:
+    """Typed rows of ``numbered_lines``: every line but the first of each file in ``files``, without blank ones.
+
+    ``files`` are ``first_lines``. They go to every task, as they take less room
+    than the listing that Spark holds anyway, so the lines are not shuffled.
     """
-    first = numbered.where("part_start = 0").groupBy("file_key").agg(F.min("number").alias("number"))
-    body = numbered.join(first, ["file_key", "number"], "left_anti").where(~is_blank("line"))
-    return typed_columns(body.select(*field_columns(split_fields(F.col("line"))), "file_key"), keep=["file_key"])
+    body = numbered.join(F.broadcast(files), "file_key").where((F.col("number") != F.col("first")) & ~is_blank("line"))
+    return typed_rows(body, keep=keep)
 
 
 def read_csv_typed(spark: SparkSession, root: str, glob: str = "*.txt") -> DataFrame:
@@ -61,14 +67,14 @@ def read_csv_typed(spark: SparkSession, root: str, glob: str = "*.txt") -> DataF
     Line 1 of each file is skipped whatever it holds; no row is rejected
     for a bad field.
     """
-    return data_rows(numbered_lines(file_lines(spark.read, root, glob)))
+    lines = numbered_lines(file_lines(spark.read, root, glob))
+    return data_rows(lines, first_lines(lines))
 
 
 def read_csv_inferred(spark: SparkSession, root: str, glob: str = DAILY_GLOB) -> DataFrame:
     """Column names and types that each file under ``root`` gives by its own header and values."""
     lines = numbered_lines(file_lines(spark.read, root, glob))
-    first = lines.where("part_start = 0").groupBy("file_key").agg(F.min("number").alias("first"))
-    numbered = lines.join(first, "file_key").withColumn("line_no", F.when(F.col("number") == F.col("first"), 1).otherwise(2))
+    numbered = lines.join(first_lines(lines), "file_key").withColumn("line_no", F.when(F.col("number") == F.col("first"), 1).otherwise(2))
     return infer_columns(numbered)
 
 
@@ -83,11 +89,13 @@ def daily_rows(lines: DataFrame) -> DataFrame:
 
     The files are opened once, and their lines parsed once: cleaning and audits
     read the rows several times, and opening many small files takes longer than reading them.
+    A name is checked and its date read once per file, not for every line.
     """
-    name = object_name(F.col("source_file"))
     lines = stored(numbered_lines(lines), "lines")
-    rows = data_rows(lines.where(is_daily_file_name(object_name(F.col("file_key")))))
-    return stored(rows.withColumnRenamed("file_key", "source_file").withColumn("batch_date", batch_date_from_name(name)), "rows")
+    name = object_name(F.col("file_key"))
+    dated = first_lines(lines).withColumn("batch_date", F.when(is_daily_file_name(name), batch_date_from_name(name)))
+    rows = data_rows(lines, small_table(dated)[0].where("batch_date IS NOT NULL"), keep=["file_key", "batch_date"])
+    return stored(rows.withColumnRenamed("file_key", "source_file"), "rows")
 
 
 def read_batches(

@@ -17,7 +17,7 @@ from payprep.functions.columns import batch_date_from_name, is_blank, object_nam
 from payprep.operators.smalljoin import bounded
 from payprep.schema import STANDARD_HEADER, TRANSACTION_SCHEMA
 from payprep.sources.catalog import daily_files
-from payprep.sources.parsing import any_bad_field, field_columns, split_fields, typed_columns
+from payprep.sources.parsing import any_bad_field, field_columns, split_fields, typed_rows
 
 BOM = "\ufeff"
 
@@ -39,8 +39,7 @@ def daily_file_keys(listing: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Typed rows of every file's data lines, tagged with ``file_key``."""
-    text = data_lines(lines).select(*field_columns(split_fields(F.col("line"))), "file_key")
-    return typed_columns(text, keep=["file_key"])
+    return typed_rows(data_lines(lines), keep=["file_key"])
 
 
 def read_batches_from_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:

@@ -21,16 +21,20 @@ def clean_field(field: Column) -> Column:
     return F.nullif(unwrap_quotes(field), F.lit(""))
 
 
-def typed_field(field: Column, data_type: T.DataType) -> Column:
-    """A cleaned text field parsed strictly into ``data_type``."""
-    v = clean_field(field)
+def typed_value(value: Column, data_type: T.DataType) -> Column:
+    """A text field without wrapping quotes, parsed strictly into ``data_type``; NULL when empty."""
     if isinstance(data_type, T.LongType):
-        return parse_digits(v, "bigint")
+        return parse_digits(value, "bigint")
     if isinstance(data_type, T.IntegerType):
-        return parse_digits(v, "int")
+        return parse_digits(value, "int")
     if isinstance(data_type, T.DoubleType):
-        return parse_decimal(v)
-    return v
+        return parse_decimal(value)
+    return F.nullif(value, F.lit(""))
+
+
+def typed_field(field: Column, data_type: T.DataType) -> Column:
+    """A text field parsed strictly into ``data_type``."""
+    return typed_value(unwrap_quotes(field), data_type)
 
 
 def bad_field(field: Column, data_type: T.DataType) -> Column:
@@ -70,9 +74,16 @@ def field_columns(fields: Column) -> list[Column]:
     return [F.get(fields, i).alias(name) for i, name in enumerate(TRANSACTION_COLUMNS)]
 
 
-def typed_columns(text: DataFrame, keep: list[str] = ()) -> DataFrame:
-    """Parse the nine text columns of ``text`` into the typed transaction schema."""
-    return text.select(
-        *[typed_field(F.col(f.name), f.dataType).alias(f.name) for f in TRANSACTION_SCHEMA.fields],
+def typed_rows(lines: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Parse each ``line`` into the typed transaction schema.
+
+    Quotes are removed from all fields at once, and only where a line has any:
+    with that repeated for each column, the generated code grows too large for
+    the JVM to compile, and parsing takes twice as long.
+    """
+    line = F.col("line")
+    fields = F.when(line.contains('"'), F.transform(split_fields(line), unwrap_quotes)).otherwise(split_fields(line))
+    return lines.select(fields.alias("fields"), *keep).select(
+        *[typed_value(F.get("fields", F.lit(i)), f.dataType).alias(f.name) for i, f in enumerate(TRANSACTION_SCHEMA.fields)],
         *keep,
     )

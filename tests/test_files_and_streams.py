@@ -12,6 +12,7 @@ from payprep.operators import audit
 from payprep.plans import cleaning, jobs
 from payprep.schema import CLEAN_COLUMNS, TRANSACTION_SCHEMA
 from payprep.sources import catalog, files, sinks
+from payprep.sources.parsing import typed_rows
 from payprep.streaming import incremental, stream_audit, stream_clean
 
 HEADER = "transaction_id,tx_datetime,customer_id,terminal_id,tx_amount,tx_time_seconds,tx_time_days,tx_fraud,tx_fraud_scenario"
@@ -269,6 +270,29 @@ def test_a_large_batch_is_written_by_several_tasks(spark, scratch):
     assert sinks.read_written(spark, scratch).distinct().count() == 200_000
 
 
+def test_header_lines_are_left_out_without_shuffling_the_lines(spark, scratch):
+    """Also when Spark estimates the files' first lines as too large to send to every task."""
+    write_file(scratch, "2021-06-01.txt", day_lines("2021-06-01", 6, 1))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = files.read_csv_typed(spark, scratch)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.count() == 6
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_parsing_is_compiled_by_the_jvm(spark):
+    """The JVM only interprets methods of more than 8,000 bytes of code."""
+    lines = spark.createDataFrame([("1,2021-06-01 00:00:00,2,3,4.5,6,7,0,0", "a")], "line string, file_key string")
+    plan = typed_rows(lines, keep=["file_key"])._jdf.queryExecution().executedPlan()
+    parts = spark._jvm.org.apache.spark.sql.execution.debug.__getattr__("package").codegenStringSeq(plan)
+    assert parts.size() > 0
+    assert max(parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size())) <= 8000
+
+
 def test_stored_tables_leave_no_shuffle_files(spark):
     def shuffled():
         found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
