@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from payprep.llm.queries import repeated_passages
 from payprep.llm.repeated_text import remove_repeats
 
 
@@ -67,3 +68,13 @@ def test_empty_table_and_rows_without_id(spark):
     docs = spark.createDataFrame([(None, "w" * 30), (None, None)], "doc_id long, text string")
     assert remove_repeats(docs.limit(0), length=10).collect() == []
     assert sorted(bytes(r.kept) for r in remove_repeats(docs, length=10).collect()) == [b"", b""]
+
+
+def test_query_returns_the_text_that_is_left(spark, scratch):
+    passage = "".join(f"{i:04d}" for i in range(100))
+    texts = [f"One {passage}", f"{passage} two", f"\u00e9{passage[1:]}", f"\u0169{passage[1:]}", "three", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    rows = repeated_passages(spark, scratch).orderBy("doc_id").collect()
+    # The third and fourth text share all bytes but the first one of their first letter.
+    assert [r.text for r in rows] == ["One ", " two", "\ufffd", "\ufffd", "three", ""]
+    assert [r.n_removed for r in rows] == [400, 400, 400, 400, 0, 0]
